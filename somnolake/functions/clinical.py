@@ -17,8 +17,15 @@ def _col(c: Column | str) -> Column:
 
 
 def round_half_up(x: Column | str, digits: int = 2) -> Column:
-    """Round to ``digits`` decimals with halves away from zero (Spark's ``round``)."""
-    return F.round(_col(x), digits)
+    """Round a double to ``digits`` decimals, halves away from zero, on its decimal value.
+
+    The double is first taken to 10 decimal places, which removes binary
+    noise such as 16.294999999999998 for a mean that is exactly 16.295, and
+    then rounded half up.  NaN stays NaN.
+    """
+    v = _col(x)
+    exact = F.round(v.try_cast("decimal(38,10)"), digits).cast("double")
+    return F.when(F.isnan(v), v).otherwise(F.coalesce(exact, F.round(v, digits)))
 
 
 def severity_band(
@@ -53,5 +60,5 @@ def event_rate(count: Column | str, minutes: Column | str, digits: int = 2) -> C
     return (
         F.when(n.isNull() | m.isNull(), F.lit(None).cast("double"))
         .when(m == 0, F.lit(0.0))
-        .otherwise(F.round(n.cast("double") * 60.0 / m.cast("double"), digits))
+        .otherwise(round_half_up(n.cast("double") * 60.0 / m.cast("double"), digits))
     )

@@ -112,17 +112,16 @@ def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_sessions_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate, then silver sessions written to their table; returns the table."""
+    """Silver sessions from the clean rows, written to their table; returns the table."""
     lake = run_lake(spark, "silver_sessions")
-    medallion.quality_gate(bronze(spark, data_dir), lake)
-    lake.overwrite(silver_sessions(lake.read(spark, *medallion.CLEAN_TABLE), SALT), *medallion.SILVER_SESSIONS_TABLE)
+    lake.overwrite(silver(spark, data_dir), *medallion.SILVER_SESSIONS_TABLE)
     return lake.read(spark, *medallion.SILVER_SESSIONS_TABLE)
 
 
 def silver_events_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-grain silver rows of every clean record, written to their table."""
     lake = run_lake(spark, "silver_events")
-    medallion.quality_gate(bronze(spark, data_dir), lake)
-    lake.overwrite(silver_events(lake.read(spark, *medallion.CLEAN_TABLE), SALT), *medallion.SILVER_EVENTS_TABLE)
+    lake.overwrite(events(spark, data_dir), *medallion.SILVER_EVENTS_TABLE)
     return lake.read(spark, *medallion.SILVER_EVENTS_TABLE)
 
 
@@ -379,10 +378,14 @@ def identity_map_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _full_lake(spark: SparkSession, data_dir: str, job: str):
-    """Bronze, gate, identity map, silver and gold written into a fresh lake."""
+    """Bronze, quarantine, clean, identity map, silver and gold written into a fresh lake.
+
+    The gate is run without its abort threshold: these jobs work on whatever
+    the clean rows are, and the gate decision itself is the quality gate's.
+    """
     lake = run_lake(spark, job)
     lake.overwrite(bronze(spark, data_dir), *medallion.BRONZE_TABLE)
-    medallion.run_after_ingest(spark, lake, SALT)
+    medallion.run_after_ingest(spark, lake, SALT, threshold=1.0)
     return lake
 
 
@@ -418,3 +421,39 @@ def daily_counts_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _full_lake(spark, data_dir, "daily")
     return medallion.layer_row_counts(spark, lake)
 
+
+
+# --- incremental and streaming jobs over the delivered-record table -----------
+
+
+def late_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver sessions folded in one landing day at a time; equals a full rebuild."""
+    from somnolake.streaming.upsert import SilverUpsert, fold_by_landing_day
+
+    lake = run_lake(spark, "late_upsert")
+    return fold_by_landing_day(clean(spark, data_dir), SilverUpsert(lake, SALT))
+
+
+def _stream_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    from somnolake.sources.exports import read_exports_stream
+    from somnolake.streaming.consumers import start_complete_table
+
+    configure(spark)
+    lake = run_lake(spark, name)
+    path = lake.path("gold", name)
+    start_complete_table(build(read_exports_stream(spark, data_dir)), path, lake.checkpoint(name))
+    return spark.read.parquet(path)
+
+
+def stream_fleet_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-device last session and deliveries, maintained by a streaming aggregation."""
+    from somnolake.streaming.consumers import fleet_last_seen
+
+    return _stream_table(spark, data_dir, "fleet_last_seen", fleet_last_seen)
+
+
+def stream_hourly_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly landed records per model, maintained by a streaming window aggregation."""
+    from somnolake.streaming.consumers import hourly_landing_counts
+
+    return _stream_table(spark, data_dir, "hourly_landing_counts", hourly_landing_counts)

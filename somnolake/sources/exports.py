@@ -39,3 +39,25 @@ def exports_as_bronze(exports: DataFrame) -> DataFrame:
 
 def read_bronze_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports_as_bronze(read_exports(spark, data_dir))
+
+
+def stream_path(path: str) -> str:
+    """A path a file stream source accepts for one table.
+
+    The file source needs a directory or a glob; a single-file table such as
+    ``device_exports.parquet`` is turned into a glob that matches just it.
+    """
+    p = path.rstrip("/")
+    if p.endswith(".parquet") and not any(ch in p for ch in "*?[{"):
+        return p[:-1] + "[" + p[-1] + "]"
+    return p
+
+
+def read_exports_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The delivered-record table as a stream of its files (schema taken from the table)."""
+    path = f"{data_dir.rstrip('/')}/{EXPORTS_TABLE}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(stream_path(path))
