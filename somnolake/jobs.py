@@ -457,3 +457,40 @@ def stream_hourly_landing_counts(spark: SparkSession, data_dir: str) -> DataFram
     from somnolake.streaming.consumers import hourly_landing_counts
 
     return _stream_table(spark, data_dir, "hourly_landing_counts", hourly_landing_counts)
+
+
+# --- models -------------------------------------------------------------------
+
+
+def ahi_forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-7-night mean AHI forecasts for held-out patients."""
+    from somnolake.plans import models
+    from somnolake.plans.gold import TREND_SPAN_SECONDS
+    from pyspark.sql import Window as W
+
+    s = silver(spark, data_dir)
+    w = W.partitionBy("patient_key").orderBy(F.unix_seconds("session_start_utc")).rangeBetween(-TREND_SPAN_SECONDS, 0)
+    from somnolake.functions.clinical import round_half_up
+
+    with_trend = s.withColumn("ahi_7night_avg", round_half_up(F.avg("ahi").over(w), 2))
+    return models.ahi_forecast(with_trend)
+
+
+def nonadherence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from somnolake.plans import models
+
+    return models.nonadherence_risk(silver(spark, data_dir))
+
+
+def patient_phenotype_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from somnolake.plans import models
+
+    c = clean(spark, data_dir)
+    s = silver_sessions(c, SALT)
+    return models.phenotype_clusters(s, ev.surviving_events(silver_events(c, SALT), s))
+
+
+def leak_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from somnolake.plans import models
+
+    return models.leak_anomalies(silver(spark, data_dir))
