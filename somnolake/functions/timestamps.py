@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 # date alone is midnight UTC.  \A and \z anchor the whole string (a trailing
 # newline does not sneak through as it would with '$').
 _ISO_TEXT = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?\z"
-_DATE_ONLY = r"\A\d{4}-\d{2}-\d{2}\z"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,9 +24,13 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     job never fails on device text even with ANSI mode on.
     """
     s = _col(text)
+    # Once the text matches the pattern, its shape follows from its length and
+    # last characters: 10 characters is a date alone; a trailing 'Z' or a
+    # sign six characters from the end is an offset.
+    has_offset = (F.substring(s, -1, 1) == F.lit("Z")) | F.substring(s, -6, 1).isin("+", "-")
     with_zone = (
-        F.when(s.rlike(_DATE_ONLY), F.concat(s, F.lit("T00:00:00Z")))
-        .when(s.rlike(_HAS_OFFSET), s)
+        F.when(F.length(s) == 10, F.concat(s, F.lit("T00:00:00Z")))
+        .when(has_offset, s)
         .otherwise(F.concat(s, F.lit("Z")))
     )
     return F.when(s.rlike(_ISO_TEXT), F.try_to_timestamp(with_zone))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def keep_latest(
@@ -25,9 +26,19 @@ def keep_latest(
     is cut to one row per map partition before it is shuffled.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_desc]
-    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
+    tiebreak = scalar_fingerprint(df)
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(
         *[c.desc_nulls_last() for c in cols], tiebreak.desc()
     )
     rn = "__keep_latest_rn"
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
+
+
+def scalar_fingerprint(df: DataFrame) -> Column:
+    """64-bit hash of a row's atomic-typed columns (arrays, maps and structs left out)."""
+    atomic = [
+        F.col(f.name)
+        for f in df.schema.fields
+        if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
+    ]
+    return F.xxhash64(*atomic) if atomic else F.lit(0).cast("long")

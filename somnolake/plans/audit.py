@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from somnolake.functions.clinical import severity_band
 from somnolake.functions.timestamps import hours_between, parse_iso_timestamp, utc_date
 from somnolake.functions.timezones import is_valid_region_zone
+from somnolake.operators.dedup import scalar_fingerprint
 from somnolake.operators.quality import PASSED, is_clean
 from somnolake.plans.sessions import SESSION_KEY, SESSION_RULES, dedup_order, parse_session_times, plausible_session
 from somnolake.schema import (
@@ -128,7 +129,7 @@ def dedup_outcomes(clean: DataFrame) -> DataFrame:
     """
     parsed = parse_session_times(clean)
     order = dedup_order(parsed)
-    tiebreak = F.xxhash64(*[F.col(c) for c in parsed.columns])
+    tiebreak = scalar_fingerprint(parsed)
     w = Window.partitionBy(*SESSION_KEY).orderBy(*[c.desc_nulls_last() for c in order], tiebreak.desc())
     ranked = parsed.withColumn("_rank", F.row_number().over(w))
     spo2 = F.col("avg_spo2_pct")

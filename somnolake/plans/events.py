@@ -53,11 +53,21 @@ def event_type_weekly_mix(surviving: DataFrame) -> DataFrame:
 def event_clusters(surviving: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
     """Episodes of each record's events: a new one starts after a quiet gap > ``gap_seconds``.
 
-    Gaps-and-islands inside one record (a session's events), so the window
-    partition is bounded by the events of one night.
+    One shuffle by record (a record holds one night's events, so a partition
+    group is bounded): rows are sorted by time and then by every other
+    column, exact duplicates are dropped by comparing each row with its
+    predecessor, and the same ordering drives the gaps-and-islands episode
+    numbering and the per-episode aggregation.
     """
-    ev = surviving.where(F.col("event_timestamp_utc").isNotNull()).distinct()
-    w = Window.partitionBy("record_id").orderBy("event_timestamp_utc", "event_id", "event_type")
+    cols = [c for c in surviving.columns if c != "record_id"]
+    order = ["event_timestamp_utc"] + [c for c in cols if c != "event_timestamp_utc"]
+    w = Window.partitionBy("record_id").orderBy(*order)
+    row = F.struct(*[F.col(c) for c in cols])
+    ev = (
+        surviving.where(F.col("event_timestamp_utc").isNotNull())
+        .withColumn("_dup", F.coalesce(F.lag(row).over(w).eqNullSafe(row), F.lit(False)))
+        .where(~F.col("_dup"))
+    )
     gap = F.unix_micros("event_timestamp_utc") - F.unix_micros(F.lag("event_timestamp_utc").over(w))
     starts = F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
     episodes = ev.withColumn("_new", starts).withColumn(
@@ -69,7 +79,7 @@ def event_clusters(surviving: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS)
         F.max("event_timestamp_utc").alias("episode_end"),
         F.count(F.lit(1)).alias("events"),
         F.array_sort(F.collect_set(normalized_type())).alias("event_types"),
-    ).drop("_episode").select("record_id", "patient_key", "episode_start", "episode_end", "events", "event_types")
+    ).select("record_id", "patient_key", "episode_start", "episode_end", "events", "event_types")
 
 
 def _seconds_between(a: Column, b: Column) -> Column:
@@ -120,7 +130,8 @@ def duplicate_event_ids(exports: DataFrame) -> DataFrame:
     """
     ids = F.filter(F.transform("events", lambda e: e["event_id"]), lambda x: x.isNotNull())
     suspects = exports.where(F.size(F.array_distinct(ids)) < F.size(ids))
-    fp = F.concat_ws(":", F.xxhash64(*[F.col(c) for c in exports.columns]), F.hash(*[F.col(c) for c in exports.columns]))
+    cols = [F.col(c) for c in exports.columns]
+    fp = F.concat_ws(":", F.xxhash64(*cols), F.hash(*cols))
     exploded = suspects.select(
         "record_id", "source_file", fp.alias("_fp"), F.posexplode("events").alias("_pos", "_ev")
     ).where(F.col("_ev.event_id").isNotNull())
