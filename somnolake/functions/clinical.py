@@ -16,6 +16,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_spaces(x: Column | str) -> Column:
+    """Strip leading and trailing whitespace, Unicode space separators (such as no-break space) included."""
+    return F.regexp_replace(_col(x), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def round_half_up(x: Column | str, digits: int = 2) -> Column:
     """Round a double to ``digits`` decimals, halves away from zero, on its decimal value.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnolake.functions.clinical import severity_band
+from somnolake.functions.clinical import severity_band, trim_spaces
 from somnolake.functions.timestamps import hours_between, parse_iso_timestamp, utc_date
 from somnolake.functions.timezones import is_valid_region_zone
 from somnolake.operators.dedup import scalar_fingerprint
@@ -251,7 +251,7 @@ def timezone_validity(exports: DataFrame) -> DataFrame:
 def severity_band_check(exports: DataFrame) -> DataFrame:
     """AHI band per delivered row beside the device's own label."""
     band = severity_band("ahi")
-    label = F.lower(F.trim("severity_label_device"))
+    label = F.lower(trim_spaces("severity_label_device"))
     return exports.select(
         "record_id",
         "source_file",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnolake.functions.clinical import event_count, event_rate
+from somnolake.functions.clinical import event_count, event_rate, trim_spaces
 from somnolake.functions.timestamps import utc_date, week_start
 
 EVENT_FIELDS = ["event_id", "event_type", "event_timestamp_utc", "duration_seconds", "spo2_min_pct"]
@@ -13,9 +13,8 @@ EPISODE_GAP_SECONDS = 120
 
 
 def normalized_type(c: Column | str = "event_type") -> Column:
-    """Event type trimmed of surrounding spaces and lower-cased."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(col))
+    """Event type trimmed of surrounding whitespace (Unicode spaces too) and lower-cased."""
+    return F.lower(trim_spaces(c))
 
 
 def is_placeholder() -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from somnolake.functions.clinical import trim_spaces
 from somnolake.functions.hashing import salted_hash
 from somnolake.functions.timestamps import utc_date
 
@@ -93,7 +94,7 @@ def consent_coverage(silver: DataFrame, consents: DataFrame, salt: str) -> DataF
 
 def normalized_identifier(c: str = "patient_id"):
     """Identifier compared for erasure: trimmed and upper-cased, so every spelling matches."""
-    return F.upper(F.trim(F.col(c)))
+    return F.upper(trim_spaces(c))
 
 
 def erased_identifiers(requests: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ def erased_keys(identity_map: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def without_keys(df: DataFrame, keys: DataFrame, key: str = "patient_key") -> DataFrame:
-    return df.join(keys.select(key), key, "left_anti")
+    """Rows whose ``key`` is not among ``keys`` (column order kept)."""
+    return df.join(keys.select(key), key, "left_anti").select(*df.columns)
 
 
 def without_identifiers(df: DataFrame, requests: DataFrame, id_column: str = "patient_id") -> DataFrame:

@@ -23,6 +23,14 @@ def _ts(c: str) -> str:
     )
 
 
+_SPACE_EDGES = r"'^[\s\p{Z}]+|[\s\p{Z}]+$'"
+
+
+def _trim(x: str) -> str:
+    """Strip leading and trailing whitespace, Unicode space separators included."""
+    return f"regexp_replace({x}, {_SPACE_EDGES}, '', 'g')"
+
+
 def _round2(x: str) -> str:
     """Round half away from zero on the decimal value, NaN kept."""
     return f"(CASE WHEN isnan({x}) THEN {x} ELSE CAST(round(CAST({x} AS DECIMAL(38,10)), 2) AS DOUBLE) END)"
@@ -184,7 +192,7 @@ SELECT *, CAST(row_number() OVER (PARTITION BY patient_key ORDER BY first_sessio
 FROM pairs QUALIFY count(*) OVER (PARTITION BY patient_key) >= 2"""
 
 FLEET_HEALTH_BY_MODEL_SQL = _LAYERS + """
-, dev AS (SELECT device_id, arg_max(device_model, (session_start_utc, record_id)) AS device_model
+, dev AS (SELECT device_id, arg_max_null(device_model, (session_start_utc, record_id)) AS device_model
           FROM silver GROUP BY device_id)
 SELECT dev.device_model, count(DISTINCT s.device_id)::BIGINT AS devices, count(*)::BIGINT AS sessions,
   avg(s.leak_rate_avg_lpm) AS avg_leak_rate_lpm, max(s.session_start_utc) AS last_session_start_utc
@@ -207,7 +215,7 @@ SEVERITY_BAND_SQL = """
 WITH b AS (SELECT record_id, source_file, ahi, severity_label_device,
   CASE WHEN ahi IS NULL OR isnan(ahi) OR ahi < 0 THEN NULL WHEN ahi < 5 THEN 'normal' WHEN ahi < 15 THEN 'mild'
        WHEN ahi < 30 THEN 'moderate' ELSE 'severe' END AS severity_band FROM device_exports)
-SELECT *, lower(trim(severity_label_device)) = severity_band AS label_matches FROM b"""
+SELECT *, lower(""" + _trim("severity_label_device") + """) = severity_band AS label_matches FROM b"""
 
 LATE_ARRIVAL_REPORT_SQL = f"""
 WITH d AS (SELECT timezone('UTC', landed_at_utc) AS landed,
@@ -271,6 +279,308 @@ SELECT outcome, cause, count(*)::BIGINT AS rows, count(*)::DOUBLE / sum(count(*)
 FROM o GROUP BY ALL"""
 
 
+_RANKED = f"""parsed AS (
+  SELECT * REPLACE ({_ts('session_start_utc')} AS session_start_utc,
+                    {_ts('session_end_utc')} AS session_end_utc,
+                    {_ts('source_export_ts_utc')} AS source_export_ts_utc)
+  FROM clean),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id, session_start_utc
+     ORDER BY _ingested_at_utc DESC NULLS LAST, source_export_ts_utc DESC NULLS LAST, record_id DESC NULLS LAST) AS _rn,
+     coalesce(session_end_utc > session_start_utc AND duration_minutes > 0 AND ahi >= 0
+              AND (avg_spo2_pct IS NULL OR avg_spo2_pct BETWEEN 50 AND 100), false) AS _plausible
+  FROM parsed)"""
+
+_HEAD = f"WITH {_BRONZE},\n{_VERDICTS},\n{_CLEAN},\n"
+
+_EVENTS = f"""flat AS (
+  SELECT record_id, sha256(patient_id || 'test-salt') AS patient_key, device_id,
+         {_ts('session_start_utc')} AS session_start_utc,
+         UNNEST(CASE WHEN len(events) > 0 THEN events ELSE [NULL] END) AS e
+  FROM clean),
+silver_events AS (
+  SELECT record_id, patient_key, device_id, session_start_utc, e.event_id AS event_id, e.event_type AS event_type,
+         {_ts('e.event_timestamp_utc')} AS event_timestamp_utc, e.duration_seconds AS duration_seconds,
+         e.spo2_min_pct AS spo2_min_pct
+  FROM flat)"""
+
+_SURVIVING = """surviving AS (SELECT * FROM silver_events WHERE record_id IN (SELECT record_id FROM silver))"""
+
+RULE_VERDICTS_SQL = f"""
+WITH {_BRONZE},
+{_VERDICTS}
+SELECT * FROM verdicts"""
+
+QUARANTINE_APPEND_SQL = f"""
+WITH {_BRONZE},
+{_VERDICTS}
+SELECT * FROM verdicts WHERE _dq_passed IS NOT TRUE"""
+
+CLEAN_WITH_WARNINGS_SQL = f"""
+WITH {_BRONZE},
+{_VERDICTS}
+SELECT * EXCLUDE (_dq_non_null_patient_id, _dq_non_null_device_id, _dq_session_end_after_start,
+                  _dq_ahi_non_negative, _dq_duration_plausible, _dq_passed)
+FROM verdicts WHERE _dq_passed IS TRUE"""
+
+SILVER_EVENTS_SQL = _HEAD + _EVENTS + "\nSELECT * FROM silver_events"
+
+SILVER_EVENTS_SURVIVING_SQL = _LAYERS + ",\n" + _EVENTS + ",\n" + _SURVIVING + "\nSELECT * FROM surviving"
+
+EVENT_TYPE_WEEKLY_MIX_SQL = _LAYERS + ",\n" + _EVENTS + ",\n" + _SURVIVING + """
+, c AS (SELECT patient_key, date_trunc('week', CAST(session_start_utc AS DATE))::DATE AS week_start,
+          lower(""" + _trim("event_type") + """) AS event_type, count(*)::BIGINT AS events
+        FROM surviving WHERE event_type IS NOT NULL GROUP BY ALL)
+SELECT *, events::DOUBLE / sum(events) OVER (PARTITION BY patient_key, week_start) AS share FROM c"""
+
+EVENT_TIMESTAMP_ANOMALIES_SQL = _LAYERS + ",\n" + _EVENTS + ",\n" + _SURVIVING + """
+, j AS (SELECT e.record_id, e.event_id, e.event_timestamp_utc, s.session_start_utc, s.session_end_utc
+        FROM surviving e JOIN silver s ON e.record_id = s.record_id
+        WHERE NOT (e.event_id IS NULL AND e.event_type IS NULL AND e.event_timestamp_utc IS NULL
+                   AND e.duration_seconds IS NULL AND e.spo2_min_pct IS NULL)),
+k AS (SELECT *, CASE WHEN event_timestamp_utc IS NULL THEN 'unreadable'
+                     WHEN event_timestamp_utc < session_start_utc THEN 'before_start'
+                     WHEN event_timestamp_utc > session_end_utc THEN 'after_end' END AS issue FROM j)
+SELECT *, CASE WHEN issue = 'before_start' THEN (epoch_us(event_timestamp_utc) - epoch_us(session_start_utc)) / 1e6
+               WHEN issue = 'after_end' THEN (epoch_us(event_timestamp_utc) - epoch_us(session_end_utc)) / 1e6 END
+          AS offset_seconds
+FROM k WHERE issue IS NOT NULL"""
+
+EVENT_CLUSTERS_SQL = _LAYERS + ",\n" + _EVENTS + ",\n" + _SURVIVING + """
+, d AS (SELECT DISTINCT * FROM surviving WHERE event_timestamp_utc IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(event_timestamp_utc) OVER w IS NULL
+                       OR epoch_us(event_timestamp_utc) - epoch_us(lag(event_timestamp_utc) OVER w) > 120000000
+                     THEN 1 ELSE 0 END AS new_episode
+      FROM d WINDOW w AS (PARTITION BY record_id ORDER BY event_timestamp_utc, patient_key, device_id,
+                          session_start_utc, event_id, event_type, duration_seconds, spo2_min_pct)),
+h AS (SELECT *, sum(new_episode) OVER (PARTITION BY record_id ORDER BY event_timestamp_utc, patient_key, device_id,
+                 session_start_utc, event_id, event_type, duration_seconds, spo2_min_pct
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM g)
+SELECT record_id, min(patient_key) AS patient_key, min(event_timestamp_utc) AS episode_start,
+  max(event_timestamp_utc) AS episode_end, count(*)::BIGINT AS events,
+  list_sort(list_distinct(list(lower(""" + _trim("event_type") + """)))) AS event_types
+FROM h GROUP BY record_id, episode"""
+
+DESATURATION_SUMMARY_SQL = _HEAD + _RANKED + f"""
+, s AS (SELECT record_id, sha256(patient_id || 'test-salt') AS patient_key, duration_minutes, events,
+          list_filter(events, lambda e: lower({_trim('e.event_type')}) = 'desaturation') AS d
+        FROM ranked WHERE _rn = 1 AND _plausible)
+SELECT record_id, patient_key, CAST(coalesce(len(events), 0) AS INTEGER) AS events_total,
+  CAST(coalesce(len(d), 0) AS INTEGER) AS desat_events,
+  list_min(list_transform(d, lambda e: e.spo2_min_pct)) AS lowest_event_spo2,
+  {_round2('coalesce(len(d), 0) * 60.0 / duration_minutes')} AS desat_per_hour
+FROM s"""
+
+ORPHAN_EVENTS_SQL = _HEAD + _RANKED + """
+, r AS (SELECT record_id, bool_or(_rn = 1 AND _plausible) AS kept, bool_or(_rn = 1) AS won,
+          min(device_id) AS device_id, min(session_start_utc) AS session_start_utc,
+          sum(greatest(coalesce(len(events), 0), 1))::BIGINT AS event_rows
+        FROM ranked WHERE record_id IS NOT NULL GROUP BY record_id)
+SELECT record_id, device_id, session_start_utc, CASE WHEN won THEN 'implausible' ELSE 'replaced' END AS reason, event_rows
+FROM r WHERE NOT kept"""
+
+_ALL_NULL = " AND ".join(
+    f"{c} IS NULL"
+    for c in (
+        "record_id", "schema_version", "patient_id", "device_id", "device_model", "mask_type", "patient_timezone",
+        "session_start_utc", "session_end_utc", "duration_minutes", "ahi", "severity_label_device", "avg_spo2_pct",
+        "min_spo2_pct", "leak_rate_avg_lpm", "leak_large_event_count", "mask_off_minutes", "pressure_avg_cmh2o",
+        "pressure_95th_cmh2o", "humidifier_setting", "events", "ingestion_batch_id", "source_export_ts_utc",
+    )
+)
+
+SOURCE_FILE_LINEAGE_SUMMARY_SQL = _LAYERS + f"""
+, f AS (SELECT _source_file AS source_file, max(_ingested_at_utc) AS landed_at_utc, count(*)::BIGINT AS lines,
+          count(*) FILTER (WHERE {_ALL_NULL})::BIGINT AS truncated_lines,
+          count(*) FILTER (WHERE _dq_passed IS NOT TRUE)::BIGINT AS rejected_lines,
+          count(DISTINCT device_id)::BIGINT AS devices
+        FROM verdicts GROUP BY ALL),
+k AS (SELECT _source_file AS source_file, count(*)::BIGINT AS in_silver FROM silver GROUP BY ALL)
+SELECT f.source_file, landed_at_utc, lines, truncated_lines, rejected_lines, coalesce(in_silver, 0)::BIGINT AS in_silver, devices
+FROM f LEFT JOIN k USING (source_file)"""
+
+_RULE_NAMES = [
+    ("non_null_patient_id", "error"),
+    ("non_null_device_id", "error"),
+    ("session_end_after_start", "error"),
+    ("ahi_non_negative", "error"),
+    ("spo2_in_range", "warn"),
+    ("duration_plausible", "error"),
+]
+
+QUARANTINE_REASON_SUMMARY_SQL = (
+    f"WITH {_BRONZE},\n{_VERDICTS},\n"
+    + "d AS (SELECT CAST(_ingested_at_utc AS DATE) AS landed_date, * FROM verdicts),\n"
+    + "rej AS (SELECT landed_date, count(*) FILTER (WHERE _dq_passed IS NOT TRUE)::BIGINT AS rejected_rows FROM d GROUP BY ALL),\n"
+    + "u AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT landed_date, '{n}' AS rule_name, '{sev}' AS severity, "
+        f"count(*) FILTER (WHERE _dq_{n} = false)::BIGINT AS failed_rows, "
+        f"count(*) FILTER (WHERE _dq_{n} IS NULL)::BIGINT AS unknown_rows FROM d GROUP BY landed_date"
+        for n, sev in _RULE_NAMES
+    )
+    + ")\nSELECT u.landed_date, rule_name, severity, failed_rows, unknown_rows, rejected_rows\n"
+    + "FROM u JOIN rej USING (landed_date) WHERE failed_rows > 0 OR unknown_rows > 0"
+)
+
+REQUIRED_FIELD_AUDIT_SQL = f"""
+WITH a AS (SELECT record_id, source_file,
+  list_filter([{", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in ("record_id", "schema_version", "patient_id", "device_id", "session_start_utc", "session_end_utc", "ingestion_batch_id"))}],
+              lambda x: x IS NOT NULL) AS missing_fields,
+  CAST(coalesce(len(list_filter(events, lambda e: e.event_id IS NULL OR e.event_type IS NULL OR e.event_timestamp_utc IS NULL)), 0) AS INTEGER) AS bad_events,
+  coalesce(schema_version = '1.2', false) AS version_expected,
+  ({_ALL_NULL}) AS truncated
+FROM device_exports)
+SELECT * FROM a WHERE len(missing_fields) > 0 OR bad_events > 0 OR NOT version_expected"""
+
+_EXPORT_COLUMNS = (
+    "record_id, schema_version, patient_id, device_id, device_model, mask_type, patient_timezone, "
+    "session_start_utc, session_end_utc, duration_minutes, ahi, severity_label_device, avg_spo2_pct, "
+    "min_spo2_pct, leak_rate_avg_lpm, leak_large_event_count, mask_off_minutes, pressure_avg_cmh2o, "
+    "pressure_95th_cmh2o, humidifier_setting, events, ingestion_batch_id, source_export_ts_utc, "
+    "source_file, landed_at_utc"
+)
+
+EXACT_DUPLICATE_DELIVERIES_SQL = f"""
+SELECT record_id, source_file, timezone('UTC', landed_at_utc) AS landed_at_utc, count(*)::BIGINT AS copies
+FROM device_exports GROUP BY {_EXPORT_COLUMNS} HAVING count(*) > 1"""
+
+DUPLICATE_EVENT_IDS_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, record_id, source_file, events FROM device_exports),
+e AS (SELECT rid, record_id, source_file, UNNEST(events).event_id AS event_id FROM r),
+c AS (SELECT rid, record_id, source_file, event_id, count(*) AS n FROM e WHERE event_id IS NOT NULL GROUP BY ALL)
+SELECT record_id, source_file, event_id, CAST(max(n) AS INTEGER) AS occurrences FROM c WHERE n >= 2
+GROUP BY record_id, source_file, event_id"""
+
+ADHERENCE_ROLLING_30DAY_SQL = _LAYERS + """
+, n AS (SELECT patient_key, CAST(session_start_utc AS DATE) AS d, sum(duration_minutes) AS m FROM silver GROUP BY ALL),
+b AS (SELECT patient_key, min(d) AS lo, max(d) AS hi FROM n GROUP BY ALL),
+spine AS (SELECT patient_key, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b),
+f AS (SELECT s.patient_key, s.d, CASE WHEN n.m >= 240 THEN 1 ELSE 0 END AS used FROM spine s LEFT JOIN n USING (patient_key, d)),
+w AS (SELECT patient_key, d AS as_of_date,
+        CAST(sum(used) OVER (PARTITION BY patient_key ORDER BY d RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS INTEGER) AS nights_4h
+      FROM f)
+SELECT patient_key, as_of_date, nights_4h, nights_4h / 30.0 AS adherence_ratio, nights_4h >= 21 AS adherent FROM w"""
+
+PATIENT_THERAPY_SUMMARY_SQL = _LAYERS + """
+, s AS (SELECT *, CAST(session_start_utc AS DATE) AS d FROM silver),
+p AS (SELECT patient_key, min(d) AS first_date, max(d) AS last_date FROM s GROUP BY ALL),
+n AS (SELECT patient_key, d, sum(duration_minutes) AS m FROM s GROUP BY ALL)
+SELECT p.patient_key, first_date, last_date, CAST(last_date - first_date + 1 AS INTEGER) AS span_nights,
+  count(DISTINCT s.d)::BIGINT AS nights_used, count(*)::BIGINT AS sessions,
+  (SELECT count(*) FROM n WHERE n.patient_key = p.patient_key AND n.m >= 240)::BIGINT AS compliant_nights,
+  avg(s.ahi) FILTER (WHERE s.d <= first_date + 6) AS mean_ahi_first_week,
+  avg(s.ahi) FILTER (WHERE s.d >= last_date - 6) AS mean_ahi_last_week,
+  count(DISTINCT s.device_id)::BIGINT AS devices
+FROM p JOIN s USING (patient_key) GROUP BY p.patient_key, first_date, last_date"""
+
+SEVERITY_TRANSITIONS_SQL = _LAYERS + """
+, w AS (SELECT patient_key, date_trunc('week', CAST(session_start_utc AS DATE))::DATE AS wk, avg(ahi) AS m
+        FROM silver WHERE NOT isnan(ahi) GROUP BY ALL),
+b AS (SELECT *, CASE WHEN m < 5 THEN 'normal' WHEN m < 15 THEN 'mild' WHEN m < 30 THEN 'moderate' ELSE 'severe' END AS band,
+             CASE WHEN m < 5 THEN 0 WHEN m < 15 THEN 1 WHEN m < 30 THEN 2 ELSE 3 END AS r FROM w),
+l AS (SELECT patient_key, lag(wk) OVER x AS from_week, wk AS to_week, lag(band) OVER x AS from_band, band AS to_band,
+             lag(r) OVER x AS fr, r FROM b WINDOW x AS (PARTITION BY patient_key ORDER BY wk))
+SELECT patient_key, from_week, to_week, from_band, to_band, CASE WHEN r > fr THEN 'worse' ELSE 'better' END AS direction
+FROM l WHERE from_week IS NOT NULL AND from_band <> to_band"""
+
+AHI_NIGHT_OVER_NIGHT_CHANGE_SQL = _LAYERS + """
+SELECT patient_key, device_id, session_start_utc, ahi, lag(ahi) OVER w AS prev_ahi, ahi - lag(ahi) OVER w AS ahi_change,
+  (epoch_us(session_start_utc) - epoch_us(lag(session_start_utc) OVER w)) / 3600000000.0 AS hours_since_prev
+FROM silver WINDOW w AS (PARTITION BY patient_key ORDER BY session_start_utc, device_id, record_id)"""
+
+_CONSENT = """c AS (SELECT sha256(patient_id || 'test-salt') AS ck, lower(scope) AS scope, device_id AS cdev,
+         timezone('UTC', granted_at_utc) AS granted, timezone('UTC', revoked_at_utc) AS revoked,
+         consent_id, consent_version FROM consent_registry),
+cov AS (SELECT s.*, c.scope, c.granted, c.consent_id, c.consent_version FROM silver s JOIN c
+        ON s.patient_key = c.ck AND (c.cdev IS NULL OR c.cdev = s.device_id)
+       AND c.granted <= s.session_start_utc AND (c.revoked IS NULL OR c.revoked > s.session_start_utc))"""
+
+RESEARCH_CONSENT_SESSIONS_SQL = _LAYERS + ",\n" + _CONSENT + """
+SELECT * EXCLUDE (scope, granted, consent_id, _rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_id, session_start_utc ORDER BY granted DESC, consent_id DESC) AS _rn
+  FROM cov WHERE scope = 'research') WHERE _rn = 1"""
+
+CONSENT_COVERAGE_REPORT_SQL = _LAYERS + ",\n" + _CONSENT + """
+, f AS (SELECT s.patient_key, s.device_id, s.session_start_utc,
+          EXISTS (SELECT 1 FROM cov WHERE cov.device_id = s.device_id AND cov.session_start_utc = s.session_start_utc AND cov.scope = 'clinical') AS clin,
+          EXISTS (SELECT 1 FROM cov WHERE cov.device_id = s.device_id AND cov.session_start_utc = s.session_start_utc AND cov.scope = 'research') AS res
+        FROM silver s)
+SELECT patient_key, count(*)::BIGINT AS sessions, count(*) FILTER (WHERE clin)::BIGINT AS clinical_covered,
+  count(*) FILTER (WHERE res)::BIGINT AS research_covered, count(*) FILTER (WHERE NOT clin)::BIGINT AS uncovered
+FROM f GROUP BY patient_key"""
+
+ERASURE_APPLY_SQL = _LAYERS + """
+, erased AS (SELECT DISTINCT upper(""" + _trim("patient_id") + """) AS pid FROM erasure_requests
+             WHERE request_type = 'erasure' AND status IN ('approved', 'completed')),
+ids AS (SELECT DISTINCT patient_id FROM clean WHERE patient_id IS NOT NULL),
+keys AS (SELECT sha256(patient_id || 'test-salt') AS k FROM ids WHERE upper(""" + _trim("patient_id") + """) IN (SELECT pid FROM erased))
+SELECT * FROM silver WHERE patient_key NOT IN (SELECT k FROM keys)"""
+
+MULTI_PATIENT_DEVICES_SQL = _LAYERS + """
+, d AS (SELECT device_id, count(DISTINCT patient_key)::BIGINT AS patients, count(*)::BIGINT AS sessions,
+          min(session_start_utc) AS first_session_utc, max(session_start_utc) AS last_session_utc
+        FROM silver GROUP BY device_id HAVING count(DISTINCT patient_key) >= 2)
+SELECT device_id, patients, sessions,
+  EXISTS (SELECT 1 FROM silver a JOIN silver b ON a.device_id = b.device_id AND a.patient_key <> b.patient_key
+          AND a.session_start_utc < b.session_end_utc AND b.session_start_utc < a.session_end_utc
+          WHERE a.device_id = d.device_id) AS overlapping,
+  first_session_utc, last_session_utc
+FROM d"""
+
+DEVICE_ASSIGNMENT_HISTORY_SQL = _LAYERS + """
+, o AS (SELECT device_id, patient_key, session_start_utc,
+          CASE WHEN lag(patient_key) OVER w IS DISTINCT FROM patient_key THEN 1 ELSE 0 END AS new_run,
+          lead(session_start_utc) OVER w AS next_start,
+          row_number() OVER w AS pos
+        FROM silver WINDOW w AS (PARTITION BY device_id ORDER BY session_start_utc, patient_key, record_id)),
+r AS (SELECT *, sum(new_run) OVER (PARTITION BY device_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM o)
+SELECT device_id, min(patient_key) AS patient_key, min(session_start_utc) AS valid_from,
+  arg_max_null(next_start, pos) AS valid_to, count(*)::BIGINT AS sessions, arg_max_null(next_start, pos) IS NULL AS is_current
+FROM r GROUP BY device_id, run"""
+
+DEVICE_FRESHNESS_SQL = _LAYERS + """
+, f AS (SELECT device_id, max(session_start_utc) AS last_session_start_utc FROM silver GROUP BY device_id),
+l AS (SELECT device_id, max(timezone('UTC', landed_at_utc)) AS last_landed_at_utc FROM device_exports GROUP BY device_id)
+SELECT f.device_id, last_session_start_utc,
+  (epoch_us(TIMESTAMP '2026-04-10 00:00:00') - epoch_us(last_session_start_utc)) / 3600000000.0 AS hours_since_last,
+  last_landed_at_utc
+FROM f LEFT JOIN l ON f.device_id = l.device_id
+WHERE last_session_start_utc < TIMESTAMP '2026-04-10 00:00:00' - INTERVAL 72 HOURS"""
+
+STREAM_EXACT_DEDUP_SQL = """
+SELECT * EXCLUDE (landed_at_utc) FROM device_exports WHERE record_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY landed_at_utc, source_file) = 1
+UNION ALL
+SELECT * EXCLUDE (landed_at_utc) FROM device_exports WHERE record_id IS NULL"""
+
+STREAM_FLEET_LAST_SEEN_SQL = f"""
+WITH {_BRONZE},
+{_VERDICTS}
+SELECT device_id, max({_ts('session_start_utc')}) AS last_session_start_utc, count(*)::BIGINT AS deliveries,
+  avg(leak_rate_avg_lpm) AS avg_leak_rate_lpm, max(_ingested_at_utc) AS last_landed_at_utc
+FROM verdicts WHERE _dq_passed IS TRUE GROUP BY device_id"""
+
+STREAM_HOURLY_LANDING_COUNTS_SQL = f"""
+WITH {_BRONZE},
+{_VERDICTS}
+SELECT time_bucket(INTERVAL 1 HOUR, _ingested_at_utc) AS window_start,
+  time_bucket(INTERVAL 1 HOUR, _ingested_at_utc) + INTERVAL 1 HOUR AS window_end, device_model,
+  count(*)::BIGINT AS records, count(*) FILTER (WHERE _dq_passed IS NOT TRUE)::BIGINT AS rejected_records
+FROM verdicts GROUP BY ALL"""
+
+DAILY_MEDALLION_RUN_SQL = _LAYERS + """
+SELECT 'bronze' AS layer, (SELECT count(*) FROM bronze)::BIGINT AS row_count
+UNION ALL SELECT 'clean', (SELECT count(*) FROM clean)::BIGINT
+UNION ALL SELECT 'quarantine', (SELECT count(*) FROM verdicts WHERE _dq_passed IS NOT TRUE)::BIGINT
+UNION ALL SELECT 'identity_map', (SELECT count(DISTINCT patient_id) FROM clean)::BIGINT
+UNION ALL SELECT 'silver_sessions', (SELECT count(*) FROM silver)::BIGINT
+UNION ALL SELECT 'silver_events', (SELECT sum(greatest(coalesce(len(events), 0), 1)) FROM clean)::BIGINT
+UNION ALL SELECT 'compliance', (SELECT count(*) FROM silver)::BIGINT
+UNION ALL SELECT 'ahi_trend', (SELECT count(*) FROM silver)::BIGINT
+UNION ALL SELECT 'fleet_health', (SELECT count(DISTINCT device_id) FROM silver)::BIGINT"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name to its reference SQL."""
     return {
@@ -301,4 +611,32 @@ def oracle_statements() -> dict[str, str]:
         "retention_purge": RETENTION_PURGE_SQL,
         "top_patients_by_7night_ahi": TOP_PATIENTS_BY_7NIGHT_AHI_SQL,
         "silent_drop_report": SILENT_DROP_REPORT_SQL,
+        "rule_verdicts": RULE_VERDICTS_SQL,
+        "quarantine_append": QUARANTINE_APPEND_SQL,
+        "clean_with_warnings": CLEAN_WITH_WARNINGS_SQL,
+        "silver_events_build": SILVER_EVENTS_SQL,
+        "silver_events_surviving": SILVER_EVENTS_SURVIVING_SQL,
+        "event_type_weekly_mix": EVENT_TYPE_WEEKLY_MIX_SQL,
+        "event_timestamp_anomalies": EVENT_TIMESTAMP_ANOMALIES_SQL,
+        "event_clusters": EVENT_CLUSTERS_SQL,
+        "desaturation_summary": DESATURATION_SUMMARY_SQL,
+        "orphan_events": ORPHAN_EVENTS_SQL,
+        "source_file_lineage_summary": SOURCE_FILE_LINEAGE_SUMMARY_SQL,
+        "quarantine_reason_summary": QUARANTINE_REASON_SUMMARY_SQL,
+        "required_field_audit": REQUIRED_FIELD_AUDIT_SQL,
+        "exact_duplicate_deliveries": EXACT_DUPLICATE_DELIVERIES_SQL,
+        "duplicate_event_ids": DUPLICATE_EVENT_IDS_SQL,
+        "adherence_rolling_30day": ADHERENCE_ROLLING_30DAY_SQL,
+        "patient_therapy_summary": PATIENT_THERAPY_SUMMARY_SQL,
+        "severity_transitions": SEVERITY_TRANSITIONS_SQL,
+        "ahi_night_over_night_change": AHI_NIGHT_OVER_NIGHT_CHANGE_SQL,
+        "research_consent_sessions": RESEARCH_CONSENT_SESSIONS_SQL,
+        "consent_coverage_report": CONSENT_COVERAGE_REPORT_SQL,
+        "erasure_apply": ERASURE_APPLY_SQL,
+        "multi_patient_devices": MULTI_PATIENT_DEVICES_SQL,
+        "device_assignment_history": DEVICE_ASSIGNMENT_HISTORY_SQL,
+        "device_freshness": DEVICE_FRESHNESS_SQL,
+        "late_data_upsert": SILVER_SESSIONS_SQL,
+        "stream_fleet_last_seen": STREAM_FLEET_LAST_SEEN_SQL,
+        "stream_hourly_landing_counts": STREAM_HOURLY_LANDING_COUNTS_SQL,
     }
