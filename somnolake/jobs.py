@@ -32,9 +32,17 @@ SALT = "test-salt"
 
 
 def configure(spark: SparkSession) -> None:
-    """Session settings every job relies on: UTC session zone and AQE."""
+    """Session settings the jobs rely on.
+
+    UTC session zone (dates and times in these tables are UTC), and adaptive
+    execution: AQE coalesces small shuffle partitions, turns a join into a
+    broadcast only after measuring the real size of a side, and splits
+    skewed partitions (such as the factory-default serial's) in joins.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 # --- layers composed in one plan --------------------------------------------
@@ -298,7 +306,7 @@ def fleet_health_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.fleet_health_by_model(silver(spark, data_dir))
 
 
-FRESHNESS_AS_OF = "2026-04-10 00:00:00"
+FRESHNESS_AS_OF = "2026-04-10T00:00:00Z"
 
 
 def device_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +337,7 @@ def patient_device_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEW_SALT = "test-salt-2"
 RETENTION_AS_OF = "2026-03-01"
-IDENTITY_RUN_CUTOFF = "2026-03-01 00:00:00"
+IDENTITY_RUN_CUTOFF = "2026-03-01T00:00:00Z"
 
 
 def salted_hash(spark: SparkSession, data_dir: str) -> DataFrame:
