@@ -329,6 +329,11 @@ def multi_device_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.multi_device_patients(silver(spark, data_dir))
 
 
+def device_model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered model names, their base model and whether a firmware suffix is attached."""
+    return fleet.device_model_variants(exports(spark, data_dir))
+
+
 def patient_device_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.patient_device_linkage(silver(spark, data_dir))
 

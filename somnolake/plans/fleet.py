@@ -185,3 +185,29 @@ def patient_device_linkage(silver: DataFrame) -> DataFrame:
     ).unionByName(right.select(F.col("device_id").alias("node"), F.lit("device").alias("node_type"), "component"))
     sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return nodes.join(sizes, "component").select("node", "node_type", "component", "component_size")
+
+
+FIRMWARE_MARKER = " fw "
+
+
+def device_model_variants(exports: DataFrame) -> DataFrame:
+    """Each delivered model name with its base model, firmware flag and use.
+
+    Some devices report their model with a long firmware suffix
+    ('<model> fw <build>'), which would split a fleet rollup into one group
+    per build.  base_model is the text before the first ' fw ' (the whole
+    name when there is none), trimmed.  One row per distinct delivered
+    name, NULL included; records and distinct devices use exact text.
+    """
+    name = F.col("device_model")
+    pos = F.instr(name, FIRMWARE_MARKER)
+    base = F.when(pos > 0, F.substring(name, F.lit(1), pos - 1)).otherwise(name)
+    return exports.groupBy("device_model").agg(
+        F.count(F.lit(1)).alias("records"), F.countDistinct("device_id").alias("devices")
+    ).select(
+        "device_model",
+        F.trim(base).alias("base_model"),
+        (pos > 0).alias("firmware_suffixed"),
+        "records",
+        "devices",
+    )

@@ -581,6 +581,15 @@ UNION ALL SELECT 'ahi_trend', (SELECT count(*) FROM silver)::BIGINT
 UNION ALL SELECT 'fleet_health', (SELECT count(DISTINCT device_id) FROM silver)::BIGINT"""
 
 
+DEVICE_MODEL_VARIANTS_SQL = """
+SELECT device_model,
+  trim(CASE WHEN strpos(device_model, ' fw ') > 0 THEN substr(device_model, 1, strpos(device_model, ' fw ') - 1)
+            ELSE device_model END) AS base_model,
+  strpos(device_model, ' fw ') > 0 AS firmware_suffixed,
+  count(*)::BIGINT AS records, count(DISTINCT device_id)::BIGINT AS devices
+FROM device_exports GROUP BY device_model"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name to its reference SQL."""
     return {
@@ -639,4 +648,5 @@ def oracle_statements() -> dict[str, str]:
         "late_data_upsert": SILVER_SESSIONS_SQL,
         "stream_fleet_last_seen": STREAM_FLEET_LAST_SEEN_SQL,
         "stream_hourly_landing_counts": STREAM_HOURLY_LANDING_COUNTS_SQL,
+        "device_model_variants": DEVICE_MODEL_VARIANTS_SQL,
     }

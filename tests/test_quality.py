@@ -105,3 +105,24 @@ def test_repeated_rejects_are_stored_with_multiplicity(spark, tmp_path):
         medallion.quality_gate(rows, lake)
     assert lake.read(spark, *medallion.QUARANTINE_TABLE).count() == 2
     assert lake.read(spark, *medallion.QUARANTINE_TABLE).where(F.col("record_id").isNull()).count() == 2
+
+
+def test_new_rejects_only_compare_the_newest_slice(spark, tmp_path):
+    from datetime import datetime
+
+    lake = Lake(str(tmp_path / "lake"), prefix="hw_")
+    day1 = bronze(spark, *[{"record_id": f"a{i}"} for i in range(9)], {"record_id": "bad1", "ahi": -1.0})
+    medallion.quality_gate(day1, lake)
+    day2 = day1.unionByName(
+        bronze(
+            spark,
+            *[{"record_id": f"b{i}", "_ingested_at_utc": datetime(2026, 5, 3)} for i in range(9)],
+            {"record_id": "bad2", "ahi": -2.0, "_ingested_at_utc": datetime(2026, 5, 3)},
+        )
+    )
+    medallion.quality_gate(day2, lake)
+    medallion.quality_gate(day2, lake)
+    stored = sorted(r.record_id for r in lake.read(spark, *medallion.QUARANTINE_TABLE).collect())
+    assert stored == ["bad1", "bad2"]
+    medallion.quality_gate(day2, lake, full_recheck=True)
+    assert lake.read(spark, *medallion.QUARANTINE_TABLE).count() == 2
