@@ -10,12 +10,13 @@ compose the layers in one plan and write nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from somnolake.functions.clinical import round_half_up
 from somnolake.functions.timestamps import parse_iso_timestamp
 from somnolake.operators.quality import QualityGateError, apply_rules, reject_rate_summary, split_clean_and_quarantine
-from somnolake.plans import audit, events as ev, fleet, gold, medallion, privacy, therapy
+from somnolake.plans import audit, events as ev, fleet, gold, medallion, models, privacy, therapy
 from somnolake.plans.sessions import (
     GATE_THRESHOLD,
     SESSION_RULES,
@@ -477,33 +478,25 @@ def stream_hourly_landing_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def ahi_forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-7-night mean AHI forecasts for held-out patients."""
-    from somnolake.plans import models
-    from somnolake.plans.gold import TREND_SPAN_SECONDS
-    from pyspark.sql import Window as W
-
     s = silver(spark, data_dir)
-    w = W.partitionBy("patient_key").orderBy(F.unix_seconds("session_start_utc")).rangeBetween(-TREND_SPAN_SECONDS, 0)
-    from somnolake.functions.clinical import round_half_up
-
-    with_trend = s.withColumn("ahi_7night_avg", round_half_up(F.avg("ahi").over(w), 2))
-    return models.ahi_forecast(with_trend)
+    w = Window.partitionBy("patient_key").orderBy(F.unix_seconds("session_start_utc")).rangeBetween(
+        -gold.TREND_SPAN_SECONDS, 0
+    )
+    return models.ahi_forecast(s.withColumn("ahi_7night_avg", round_half_up(F.avg("ahi").over(w), 2)))
 
 
 def nonadherence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from somnolake.plans import models
-
+    """Risk of falling below 70% four-hour adherence over the next 30 nights, per patient."""
     return models.nonadherence_risk(silver(spark, data_dir))
 
 
 def patient_phenotype_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from somnolake.plans import models
-
+    """K-means phenotypes of patient therapy profiles."""
     c = clean(spark, data_dir)
     s = silver_sessions(c, SALT)
     return models.phenotype_clusters(s, ev.surviving_events(silver_events(c, SALT), s))
 
 
 def leak_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    from somnolake.plans import models
-
+    """Sessions whose mask leak is unusual for their own device."""
     return models.leak_anomalies(silver(spark, data_dir))

@@ -86,3 +86,28 @@ def test_stream_ingest_restart_reads_each_file_once(spark, tmp_path):
     assert t1 < t2
     back = backfill_bronze(spark, land, lake)
     assert back.count() == 3 and backfill_bronze(spark, land, lake).count() == 3
+
+
+def test_stream_driven_upsert_restarts_from_checkpoint(spark, tmp_path):
+    from somnolake.operators.quality import is_clean
+    from somnolake.plans.sessions import annotate_sessions
+    from somnolake.schema import BRONZE_COLUMNS
+    from somnolake.streaming.bronze import bronze_stream
+
+    lake = Lake(str(tmp_path / "lake"), prefix="sup_")
+    land = str(tmp_path / "land")
+    good = {k: v for k, v in BASE.items() if not k.startswith("_")}
+    _write_lines(f"{land}/d1/f1.jsonl", [json.dumps(dict(good, record_id="a1", device_id="A"))])
+    up = SilverUpsert(lake, SALT)
+    ck = str(tmp_path / "ck")
+
+    def run():
+        clean = annotate_sessions(bronze_stream(spark, land)).where(is_clean()).select(*BRONZE_COLUMNS)
+        up.start_stream(clean, ck)
+
+    run()
+    assert [r.record_id for r in up.silver(spark).collect()] == ["a1"]
+    _write_lines(f"{land}/d2/f2.jsonl", [json.dumps(dict(good, record_id="a2", device_id="A", ahi=7.0))])
+    run()
+    run()
+    assert [r.record_id for r in up.silver(spark).collect()] == ["a2"]
