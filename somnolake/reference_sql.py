@@ -590,6 +590,14 @@ SELECT device_model,
 FROM device_exports GROUP BY device_model"""
 
 
+REIDENTIFY_TREND_SQL = _LAYERS + f"""
+, ids AS (SELECT DISTINCT patient_id, sha256(patient_id || 'test-salt') AS patient_key FROM clean WHERE patient_id IS NOT NULL),
+t AS (SELECT patient_key, CAST(session_start_utc AS DATE) AS session_date, ahi,
+        {_round2('avg(ahi) OVER (PARTITION BY patient_key ORDER BY floor(epoch(session_start_utc))::BIGINT RANGE BETWEEN 518400 PRECEDING AND CURRENT ROW)')} AS ahi_7night_avg,
+        severity_label_device FROM silver)
+SELECT ids.patient_id, t.* FROM t JOIN ids USING (patient_key)"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name to its reference SQL."""
     return {
@@ -649,4 +657,5 @@ def oracle_statements() -> dict[str, str]:
         "stream_fleet_last_seen": STREAM_FLEET_LAST_SEEN_SQL,
         "stream_hourly_landing_counts": STREAM_HOURLY_LANDING_COUNTS_SQL,
         "device_model_variants": DEVICE_MODEL_VARIANTS_SQL,
+        "reidentify_trend": REIDENTIFY_TREND_SQL,
     }

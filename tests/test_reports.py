@@ -12,7 +12,7 @@ from somnolake import jobs
 from somnolake.functions.timezones import is_valid_region_zone, local_wall_clock
 from somnolake.plans import models
 
-from .conftest import duck_rows, rows_of
+from .conftest import duck_rows
 
 
 @pytest.fixture(scope="module")

@@ -1,7 +1,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from somnolake.functions import parse_iso_timestamp, salted_hash, severity_band
 from somnolake.functions.clinical import event_rate
