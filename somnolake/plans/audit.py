@@ -260,3 +260,27 @@ def severity_band_check(exports: DataFrame) -> DataFrame:
         band.alias("severity_band"),
         (label == band).alias("label_matches"),
     )
+
+
+def schema_drift(lines: DataFrame, expected: list[str] | None = None, required: list[str] | None = None) -> DataFrame:
+    """Per landing file: lines that are not JSON objects, carry unknown keys or lack required keys.
+
+    Works on the raw text, before any schema is applied, so drift the fixed
+    schema would silently drop (renamed or new fields) becomes visible.
+    ``json_object_keys`` gives NULL for a line that is not a JSON object.
+    Columns: _source_file, lines, unparseable_lines, lines_with_unknown_keys,
+    unknown_keys (sorted distinct), lines_missing_required.
+    """
+    expected = expected or DEVICE_FIELDS
+    required = required or REQUIRED_FIELDS
+    keys = F.json_object_keys("value")
+    unknown = F.array_except(keys, F.array(*[F.lit(k) for k in expected]))
+    missing = F.array_except(F.array(*[F.lit(k) for k in required]), F.coalesce(keys, F.array().cast("array<string>")))
+    per_line = lines.select(SOURCE_FILE, keys.alias("_keys"), unknown.alias("_unknown"), missing.alias("_missing"))
+    return per_line.groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("_keys").isNull()).alias("unparseable_lines"),
+        F.count_if(F.size("_unknown") > 0).alias("lines_with_unknown_keys"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_unknown")))).alias("unknown_keys"),
+        F.count_if(F.col("_keys").isNotNull() & (F.size("_missing") > 0)).alias("lines_missing_required"),
+    )

@@ -111,3 +111,17 @@ def test_stream_driven_upsert_restarts_from_checkpoint(spark, tmp_path):
     run()
     run()
     assert [r.record_id for r in up.silver(spark).collect()] == ["a2"]
+
+
+def test_schema_drift_report(spark, tmp_path):
+    from somnolake.plans.audit import schema_drift
+    from somnolake.sources.jsonl import read_raw_lines
+
+    good = {k: v for k, v in BASE.items() if not k.startswith("_")}
+    renamed = dict(good)
+    renamed["ahi_value"] = renamed.pop("ahi")
+    no_id = {k: v for k, v in good.items() if k != "device_id"}
+    _write_lines(str(tmp_path / "land" / "f.jsonl"), [json.dumps(good), json.dumps(renamed), json.dumps(no_id), '{"record_id": "cut'])
+    r = schema_drift(read_raw_lines(spark, str(tmp_path / "land"))).collect()[0]
+    assert (r.lines, r.unparseable_lines, r.lines_with_unknown_keys, r.lines_missing_required) == (4, 1, 1, 1)
+    assert r.unknown_keys == ["ahi_value"]
