@@ -81,9 +81,10 @@ class Lake:
         """
         spark = df.sparkSession
         self.ensure_database(spark, layer)
-        w = df.write.mode("overwrite").format(self.fmt)
         if partition_by:
-            w = w.partitionBy(*partition_by)
+            w = df.hint("rebalance", *partition_by).write.mode("overwrite").format(self.fmt).partitionBy(*partition_by)
+        else:
+            w = df.write.mode("overwrite").format(self.fmt)
         w.save(self.path(layer, table))
         self.register(spark, layer, table)
 

@@ -48,8 +48,12 @@ class SilverUpsert:
 
     def append_history(self, staged: DataFrame) -> None:
         """Store staged clean rows; each (day, batch) partition is replaced, so reruns are harmless."""
+        # REBALANCE on the partition columns lets AQE coalesce small folders
+        # into one file and split large ones, instead of every task writing a
+        # small file into every folder.
         (
-            staged.write.mode("overwrite")
+            staged.hint("rebalance", DAY, BATCH)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY, BATCH)
             .format(self.lake.fmt)
@@ -80,7 +84,8 @@ class SilverUpsert:
             *SILVER_SESSION_COLUMNS, "_plausible", DAY
         )
         (
-            decided.write.mode("overwrite")
+            decided.hint("rebalance", DAY)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY)
             .format(self.lake.fmt)
