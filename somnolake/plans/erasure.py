@@ -50,8 +50,13 @@ def apply_erasure(spark: SparkSession, lake: Lake, requests: DataFrame) -> DataF
     for table in (medallion.BRONZE_TABLE, medallion.CLEAN_TABLE, medallion.QUARANTINE_TABLE):
         lake.rewrite(spark, *table, lambda df: privacy.without_identifiers(df, requests))
     lake.rewrite(spark, *medallion.IDENTITY_TABLE, lambda df: privacy.without_keys(df, keys))
+    lake.rewrite(
+        spark,
+        *medallion.SILVER_SESSIONS_TABLE,
+        lambda df: privacy.without_keys(df, keys),
+        bucket_by=medallion.silver_bucketing(spark),
+    )
     for table in (
-        medallion.SILVER_SESSIONS_TABLE,
         medallion.SILVER_EVENTS_TABLE,
         medallion.COMPLIANCE_TABLE,
         medallion.TREND_TABLE,
@@ -64,7 +69,12 @@ def apply_erasure(spark: SparkSession, lake: Lake, requests: DataFrame) -> DataF
 
 def apply_retention(spark: SparkSession, lake: Lake, as_of: str, retention_days: int = privacy.RETENTION_DAYS) -> None:
     """Drop sessions dated before ``as_of - retention_days`` from silver and gold."""
-    lake.rewrite(spark, *medallion.SILVER_SESSIONS_TABLE, lambda df: privacy.retain(df, as_of, retention_days))
+    lake.rewrite(
+        spark,
+        *medallion.SILVER_SESSIONS_TABLE,
+        lambda df: privacy.retain(df, as_of, retention_days),
+        bucket_by=medallion.silver_bucketing(spark),
+    )
     lake.rewrite(spark, *medallion.SILVER_EVENTS_TABLE, lambda df: privacy.retain(df, as_of, retention_days))
     for table in (medallion.COMPLIANCE_TABLE, medallion.TREND_TABLE):
         lake.rewrite(
@@ -74,7 +84,7 @@ def apply_retention(spark: SparkSession, lake: Lake, as_of: str, retention_days:
 
 
 def _rebuild_fleet(spark: SparkSession, lake: Lake) -> None:
-    silver = lake.read(spark, *medallion.SILVER_SESSIONS_TABLE)
+    silver = lake.table(spark, *medallion.SILVER_SESSIONS_TABLE)
     lake.overwrite(gold.fleet_health(silver).checkpoint(eager=True), *medallion.FLEET_TABLE)
 
 

@@ -103,10 +103,19 @@ def merge_identity_map(clean: DataFrame, lake: Lake, salt: str, clock: str | Non
     lake.insert_only_merge(identity_map(clean, salt, created_at=clock), *IDENTITY_TABLE, key="patient_key")
 
 
+def silver_bucketing(spark: SparkSession) -> tuple[str, int]:
+    """Bucket column and count of the stored silver sessions: patient, one bucket per shuffle partition."""
+    return ("patient_key", int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def build_silver(spark: SparkSession, lake: Lake, salt: str) -> dict[str, int]:
-    """Silver sessions and events from the clean table; returns their row counts."""
+    """Silver sessions and events from the clean table; returns their row counts.
+
+    Silver sessions are bucketed by patient_key (as many buckets as shuffle
+    partitions), the key of the patient-ordered windows that read them.
+    """
     clean = lake.read(spark, *CLEAN_TABLE)
-    lake.overwrite(silver_sessions(clean, salt), *SILVER_SESSIONS_TABLE)
+    lake.overwrite_bucketed(silver_sessions(clean, salt), *SILVER_SESSIONS_TABLE, *silver_bucketing(spark))
     lake.overwrite(silver_events(clean, salt), *SILVER_EVENTS_TABLE)
     return {
         "silver_sessions": lake.read(spark, *SILVER_SESSIONS_TABLE).count(),
@@ -115,8 +124,12 @@ def build_silver(spark: SparkSession, lake: Lake, salt: str) -> dict[str, int]:
 
 
 def build_gold(spark: SparkSession, lake: Lake) -> None:
-    """The three gold marts from silver sessions."""
-    silver = lake.read(spark, *SILVER_SESSIONS_TABLE)
+    """The three gold marts from silver sessions.
+
+    Silver is read through the catalog, so its bucketing by patient lets the
+    rolling-trend window run without a shuffle.
+    """
+    silver = lake.table(spark, *SILVER_SESSIONS_TABLE)
     lake.overwrite(gold.compliance_summary(silver), *COMPLIANCE_TABLE)
     lake.overwrite(gold.ahi_trend(silver), *TREND_TABLE)
     lake.overwrite(gold.fleet_health(silver), *FLEET_TABLE)

@@ -88,17 +88,55 @@ class Lake:
         w.save(self.path(layer, table))
         self.register(spark, layer, table)
 
-    def rewrite(self, spark: SparkSession, layer: str, table: str, transform) -> None:
+    def rewrite(
+        self,
+        spark: SparkSession,
+        layer: str,
+        table: str,
+        transform,
+        bucket_by: tuple[str, int] | None = None,
+    ) -> None:
         """Replace a table with ``transform(current rows)``.
 
         The new rows are first materialized with ``checkpoint()`` in the
         shared checkpoint folder, which cuts the lineage back to the table, so
-        the overwrite never reads the files it replaces.
+        the overwrite never reads the files it replaces.  A bucketed table
+        must be rewritten with its ``bucket_by`` (column, buckets) so the
+        catalog's bucket layout stays true.
         """
         if not self.exists(spark, layer, table):
             return
         new = transform(self.read(spark, layer, table)).checkpoint(eager=True)
-        self.overwrite(new, layer, table)
+        if bucket_by:
+            self.overwrite_bucketed(new, layer, table, *bucket_by)
+        else:
+            self.overwrite(new, layer, table)
+
+    def overwrite_bucketed(self, df: DataFrame, layer: str, table: str, column: str, buckets: int) -> None:
+        """Replace a table with rows hash-bucketed (and sorted) by ``column``.
+
+        Readers through the catalog (``Lake.table``) get the bucketing as the
+        scan's partitioning, so windows and aggregations keyed by ``column``
+        run without a shuffle.  Rows are first hash-partitioned into the same
+        number of partitions, which writes one file per bucket.
+        """
+        spark = df.sparkSession
+        self.ensure_database(spark, layer)
+        (
+            df.repartition(buckets, column)
+            .write.mode("overwrite")
+            .format(self.fmt)
+            .bucketBy(buckets, column)
+            .sortBy(column)
+            .option("path", self.path(layer, table))
+            .saveAsTable(self.name(layer, table))
+        )
+
+    def table(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
+        """The table through the catalog when registered (keeps bucketing), else by path."""
+        if spark.catalog.tableExists(self.name(layer, table)):
+            return spark.table(self.name(layer, table))
+        return self.read(spark, layer, table)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         spark = df.sparkSession

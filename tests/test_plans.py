@@ -66,3 +66,16 @@ def test_filters_reach_the_scan(spark, sf):
     text = _formatted(df)
     assert "PushedFilters: [IsNotNull(device_id), EqualTo(device_id,DEV-00000000)]" in text
     assert "ReadSchema: struct<record_id:string,device_id:string>" in text
+
+
+def test_stored_silver_is_bucketed_for_the_trend_window(spark, sf, tmp_path):
+    from somnolake.plans import gold, medallion
+    from somnolake.sources.tables import Lake
+
+    lake = Lake(str(tmp_path / "lake"), prefix="bucket_")
+    lake.overwrite(jobs.bronze(spark, sf), *medallion.BRONZE_TABLE)
+    medallion.quality_gate(lake.read(spark, *medallion.BRONZE_TABLE), lake)
+    medallion.build_silver(spark, lake, jobs.SALT)
+    silver = lake.table(spark, *medallion.SILVER_SESSIONS_TABLE)
+    assert "Exchange" not in _plan(gold.ahi_trend(silver))
+    assert silver.count() == jobs.silver(spark, sf).count()
