@@ -125,3 +125,23 @@ def test_schema_drift_report(spark, tmp_path):
     r = schema_drift(read_raw_lines(spark, str(tmp_path / "land"))).collect()[0]
     assert (r.lines, r.unparseable_lines, r.lines_with_unknown_keys, r.lines_missing_required) == (4, 1, 1, 1)
     assert r.unknown_keys == ["ahi_value"]
+
+
+def test_exact_dedup_across_batches_and_restart(spark, tmp_path):
+    from somnolake.streaming.consumers import start_exact_dedup
+    from somnolake.streaming.epochs import read_epochs
+
+    land = str(tmp_path / "land")
+    out = str(tmp_path / "out")
+    ck = str(tmp_path / "ck")
+    good = {k: v for k, v in BASE.items() if not k.startswith("_")}
+    _write_lines(f"{land}/d1/f1.jsonl", [json.dumps(dict(good, record_id="x")), json.dumps(dict(good, record_id="y")), '{"record_id": "cut'])
+    start_exact_dedup(spark, land, out, ck)
+    _write_lines(f"{land}/d2/f2.jsonl", [json.dumps(dict(good, record_id="x")), json.dumps(dict(good, record_id="z")), '{"record_id": "cut'])
+    start_exact_dedup(spark, land, out, ck)
+    start_exact_dedup(spark, land, out, ck, broadcast_max_ids=0)
+    rows = read_epochs(spark, out).collect()
+    ids = sorted(r.record_id for r in rows if r.record_id is not None)
+    assert ids == ["x", "y", "z"]
+    assert sum(1 for r in rows if r.record_id is None) == 2
+    assert [r.source_file for r in rows if r.record_id == "x"] == ["d1/f1.jsonl"]
