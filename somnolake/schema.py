@@ -54,8 +54,8 @@ BRONZE_COLUMNS: list[str] = DEVICE_FIELDS + LINEAGE_FIELDS
 # The three session-level timestamps that arrive as ISO-8601 text.
 SESSION_TIME_FIELDS = ["session_start_utc", "session_end_utc", "source_export_ts_utc"]
 
-# Fields the export format declares as required (documentation of the device
-# contract; only the quality rules enforce any of it).
+# Fields the export format declares as required (documentation of the export
+# format; only the quality rules enforce any of it).
 REQUIRED_FIELDS = [
     "record_id",
     "schema_version",
