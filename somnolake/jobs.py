@@ -30,6 +30,25 @@ from somnolake.sources.exports import CONSENT_TABLE, ERASURE_TABLE, exports_as_b
 from somnolake.sources.tables import RESTRICTED, run_lake
 
 SALT = "test-salt"
+# The word "secret" in the setting names makes Spark redact their values in
+# its UI, environment listings and event logs (spark.redaction.regex).
+SALT_SETTING = "somnolake.pseudonym.secret.salt"
+NEW_SALT_SETTING = "somnolake.pseudonym.secret.new_salt"
+NEW_SALT = "test-salt-2"
+
+
+def salt_for(spark: SparkSession) -> str:
+    """The pseudonymization salt: the session setting ``somnolake.pseudonym.secret.salt``.
+
+    Without the setting the example salt ``test-salt`` is used, which is only
+    fit for example and test tables; production runs set their secret salt.
+    """
+    return spark.conf.get(SALT_SETTING, None) or SALT
+
+
+def new_salt_for(spark: SparkSession) -> str:
+    """The salt a rotation moves to (``somnolake.pseudonym.secret.new_salt``; example ``test-salt-2``)."""
+    return spark.conf.get(NEW_SALT_SETTING, None) or NEW_SALT
 
 
 def configure(spark: SparkSession) -> None:
@@ -62,12 +81,12 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.clean_rows_of(bronze(spark, data_dir))
 
 
-def silver(spark: SparkSession, data_dir: str, salt: str = SALT) -> DataFrame:
-    return silver_sessions(clean(spark, data_dir), salt)
+def silver(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
+    return silver_sessions(clean(spark, data_dir), salt or salt_for(spark))
 
 
-def events(spark: SparkSession, data_dir: str, salt: str = SALT) -> DataFrame:
-    return silver_events(clean(spark, data_dir), salt)
+def events(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
+    return silver_events(clean(spark, data_dir), salt or salt_for(spark))
 
 
 def _parse_start_end(df: DataFrame) -> DataFrame:
@@ -218,7 +237,7 @@ def patient_local_session_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_events_surviving(spark: SparkSession, data_dir: str) -> DataFrame:
     c = clean(spark, data_dir)
-    return ev.surviving_events(silver_events(c, SALT), silver_sessions(c, SALT))
+    return ev.surviving_events(silver_events(c, salt_for(spark)), silver_sessions(c, salt_for(spark)))
 
 
 def event_type_weekly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,8 +250,8 @@ def event_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_timestamp_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     c = clean(spark, data_dir)
-    s = silver_sessions(c, SALT)
-    return ev.event_timestamp_anomalies(ev.surviving_events(silver_events(c, SALT), s), s)
+    s = silver_sessions(c, salt_for(spark))
+    return ev.event_timestamp_anomalies(ev.surviving_events(silver_events(c, salt_for(spark)), s), s)
 
 
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +259,7 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def desaturation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.desaturation_summary(silver_sessions_with_events(clean(spark, data_dir), SALT))
+    return ev.desaturation_summary(silver_sessions_with_events(clean(spark, data_dir), salt_for(spark)))
 
 
 def event_rate_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +300,7 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_file_lineage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = bronze(spark, data_dir)
-    return audit.source_file_lineage(apply_rules(b, SESSION_RULES), silver_sessions(medallion.clean_rows_of(b), SALT))
+    return audit.source_file_lineage(apply_rules(b, SESSION_RULES), silver_sessions(medallion.clean_rows_of(b), salt_for(spark)))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,29 +360,28 @@ def patient_device_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- privacy ------------------------------------------------------------------
 
-NEW_SALT = "test-salt-2"
 RETENTION_AS_OF = "2026-03-01"
 IDENTITY_RUN_CUTOFF = "2026-03-01T00:00:00Z"
 
 
 def salted_hash(spark: SparkSession, data_dir: str) -> DataFrame:
-    return privacy.pseudonyms(exports(spark, data_dir), SALT)
+    return privacy.pseudonyms(exports(spark, data_dir), salt_for(spark))
 
 
 def identity_salt_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return privacy.salt_rotation(clean(spark, data_dir), SALT, NEW_SALT)
+    return privacy.salt_rotation(clean(spark, data_dir), salt_for(spark), new_salt_for(spark))
 
 
 def research_consent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return privacy.research_consent_sessions(silver(spark, data_dir), read_table(spark, data_dir, CONSENT_TABLE), SALT)
+    return privacy.research_consent_sessions(silver(spark, data_dir), read_table(spark, data_dir, CONSENT_TABLE), salt_for(spark))
 
 
 def consent_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return privacy.consent_coverage(silver(spark, data_dir), read_table(spark, data_dir, CONSENT_TABLE), SALT)
+    return privacy.consent_coverage(silver(spark, data_dir), read_table(spark, data_dir, CONSENT_TABLE), salt_for(spark))
 
 
 def quasi_identifier_masking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return privacy.masked_sessions(silver(spark, data_dir), SALT)
+    return privacy.masked_sessions(silver(spark, data_dir), salt_for(spark))
 
 
 # --- table-maintaining privacy and audit stages -------------------------------
@@ -385,8 +403,8 @@ def identity_map_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two merges into a new map: rows landed before the cutoff, then all clean rows."""
     lake = run_lake(spark, "identity")
     c = clean(spark, data_dir)
-    medallion.merge_identity_map(c.where(F.col("_ingested_at_utc") < F.lit(IDENTITY_RUN_CUTOFF).cast("timestamp")), lake, SALT)
-    medallion.merge_identity_map(c, lake, SALT)
+    medallion.merge_identity_map(c.where(F.col("_ingested_at_utc") < F.lit(IDENTITY_RUN_CUTOFF).cast("timestamp")), lake, salt_for(spark))
+    medallion.merge_identity_map(c, lake, salt_for(spark))
     return lake.read(spark, *medallion.IDENTITY_TABLE)
 
 
@@ -398,7 +416,7 @@ def _full_lake(spark: SparkSession, data_dir: str, job: str):
     """
     lake = run_lake(spark, job)
     lake.overwrite(bronze(spark, data_dir), *medallion.BRONZE_TABLE)
-    medallion.run_after_ingest(spark, lake, SALT, threshold=1.0)
+    medallion.run_after_ingest(spark, lake, salt_for(spark), threshold=1.0)
     return lake
 
 
@@ -444,7 +462,7 @@ def late_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     from somnolake.streaming.upsert import SilverUpsert, fold_by_landing_day
 
     lake = run_lake(spark, "late_upsert")
-    return fold_by_landing_day(clean(spark, data_dir), SilverUpsert(lake, SALT))
+    return fold_by_landing_day(clean(spark, data_dir), SilverUpsert(lake, salt_for(spark)))
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
@@ -492,8 +510,8 @@ def nonadherence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_phenotype_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means phenotypes of patient therapy profiles."""
     c = clean(spark, data_dir)
-    s = silver_sessions(c, SALT)
-    return models.phenotype_clusters(s, ev.surviving_events(silver_events(c, SALT), s))
+    s = silver_sessions(c, salt_for(spark))
+    return models.phenotype_clusters(s, ev.surviving_events(silver_events(c, salt_for(spark)), s))
 
 
 def leak_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
