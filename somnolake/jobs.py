@@ -303,6 +303,11 @@ def source_file_lineage_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return audit.source_file_lineage(apply_rules(b, SESSION_RULES), silver_sessions(medallion.clean_rows_of(b), salt_for(spark)))
 
 
+def session_duration_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered rows whose reported minutes contradict their own start and end."""
+    return audit.session_duration_mismatch(exports(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_arrival_report(exports(spark, data_dir))
 

@@ -284,3 +284,31 @@ def schema_drift(lines: DataFrame, expected: list[str] | None = None, required:
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("_unknown")))).alias("unknown_keys"),
         F.count_if(F.col("_keys").isNotNull() & (F.size("_missing") > 0)).alias("lines_missing_required"),
     )
+
+
+DURATION_TOLERANCE_MINUTES = 5.0
+
+
+def session_duration_mismatch(exports: DataFrame, tolerance_minutes: float = DURATION_TOLERANCE_MINUTES) -> DataFrame:
+    """Delivered rows whose reported minutes disagree with the end-minus-start interval.
+
+    The gate checks the duration and the time order separately, so a record
+    whose ``duration_minutes`` contradicts its own start and end passes both.
+    Rows with a readable start and end and a duration, where the two differ
+    by more than ``tolerance_minutes``.  mismatch_minutes = reported -
+    interval (positive when the device reports more use than the interval
+    holds).
+    """
+    start = parse_iso_timestamp("session_start_utc")
+    end = parse_iso_timestamp("session_end_utc")
+    interval = (F.unix_micros(end) - F.unix_micros(start)) / F.lit(60_000_000.0)
+    out = exports.select(
+        "record_id",
+        "source_file",
+        "device_id",
+        start.alias("session_start_utc"),
+        end.alias("session_end_utc"),
+        "duration_minutes",
+        interval.alias("interval_minutes"),
+    ).withColumn("mismatch_minutes", F.col("duration_minutes") - F.col("interval_minutes"))
+    return out.where(F.abs("mismatch_minutes") > tolerance_minutes)

@@ -598,6 +598,14 @@ t AS (SELECT patient_key, CAST(session_start_utc AS DATE) AS session_date, ahi,
 SELECT ids.patient_id, t.* FROM t JOIN ids USING (patient_key)"""
 
 
+SESSION_DURATION_MISMATCH_SQL = f"""
+WITH p AS (SELECT record_id, source_file, device_id, {_ts('session_start_utc')} AS session_start_utc,
+             {_ts('session_end_utc')} AS session_end_utc, duration_minutes FROM device_exports),
+q AS (SELECT *, (epoch_us(session_end_utc) - epoch_us(session_start_utc)) / 60000000.0 AS interval_minutes FROM p)
+SELECT *, duration_minutes - interval_minutes AS mismatch_minutes FROM q
+WHERE abs(duration_minutes - interval_minutes) > 5"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name to its reference SQL."""
     return {
@@ -658,4 +666,5 @@ def oracle_statements() -> dict[str, str]:
         "stream_hourly_landing_counts": STREAM_HOURLY_LANDING_COUNTS_SQL,
         "device_model_variants": DEVICE_MODEL_VARIANTS_SQL,
         "reidentify_trend": REIDENTIFY_TREND_SQL,
+        "session_duration_mismatch": SESSION_DURATION_MISMATCH_SQL,
     }
