@@ -196,6 +196,11 @@ def ahi_night_over_night_change(spark: SparkSession, data_dir: str) -> DataFrame
     return therapy.ahi_night_over_night(silver(spark, data_dir))
 
 
+def mask_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AHI and leak before and after each change of a patient's mask type."""
+    return therapy.mask_change_effect(silver(spark, data_dir))
+
+
 def ahi_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return therapy.ahi_trend_slope(silver(spark, data_dir))
 

@@ -320,3 +320,42 @@ def patient_local_session_date(silver: DataFrame) -> DataFrame:
             "local_start_hour": F.hour("local_start").cast("int"),
         }
     )
+
+
+def mask_change_effect(silver: DataFrame, sessions: int = 7) -> DataFrame:
+    """AHI and leak over the sessions before and after each change of a patient's mask type.
+
+    Sessions with a mask type are ordered per patient by start (then device
+    and record); a change is a session whose mask differs from the previous
+    one.  "Before" is the up to ``sessions`` sessions preceding the change,
+    "after" the change session and up to ``sessions`` - 1 following it, all
+    with non-NaN AHI or non-NULL leak counted by the means.
+    """
+    s = silver.where(F.col("mask_type").isNotNull())
+    w = Window.partitionBy("patient_key").orderBy("session_start_utc", "device_id", "record_id")
+    before = w.rowsBetween(-sessions, -1)
+    after = w.rowsBetween(0, sessions - 1)
+    ahi_ok = F.when(~F.isnan("ahi"), F.col("ahi"))
+    s = s.withColumns(
+        {
+            "from_mask": F.lag("mask_type").over(w),
+            "ahi_before": F.avg(ahi_ok).over(before),
+            "ahi_after": F.avg(ahi_ok).over(after),
+            "leak_before": F.avg("leak_rate_avg_lpm").over(before),
+            "leak_after": F.avg("leak_rate_avg_lpm").over(after),
+            "sessions_before": F.count(F.lit(1)).over(before),
+            "sessions_after": F.count(F.lit(1)).over(after),
+        }
+    )
+    return s.where(F.col("from_mask").isNotNull() & (F.col("from_mask") != F.col("mask_type"))).select(
+        "patient_key",
+        F.col("session_start_utc").alias("change_start_utc"),
+        "from_mask",
+        F.col("mask_type").alias("to_mask"),
+        "ahi_before",
+        "ahi_after",
+        "leak_before",
+        "leak_after",
+        "sessions_before",
+        "sessions_after",
+    )

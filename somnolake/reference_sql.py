@@ -606,6 +606,21 @@ SELECT *, duration_minutes - interval_minutes AS mismatch_minutes FROM q
 WHERE abs(duration_minutes - interval_minutes) > 5"""
 
 
+MASK_CHANGE_EFFECT_SQL = _LAYERS + """
+, m AS (SELECT *, lag(mask_type) OVER w AS from_mask,
+          avg(CASE WHEN NOT isnan(ahi) THEN ahi END) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS ahi_before,
+          avg(CASE WHEN NOT isnan(ahi) THEN ahi END) OVER (w ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING) AS ahi_after,
+          avg(leak_rate_avg_lpm) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS leak_before,
+          avg(leak_rate_avg_lpm) OVER (w ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING) AS leak_after,
+          count(*) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS sessions_before,
+          count(*) OVER (w ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING) AS sessions_after
+        FROM silver WHERE mask_type IS NOT NULL
+        WINDOW w AS (PARTITION BY patient_key ORDER BY session_start_utc, device_id, record_id))
+SELECT patient_key, session_start_utc AS change_start_utc, from_mask, mask_type AS to_mask, ahi_before, ahi_after,
+  leak_before, leak_after, sessions_before::BIGINT AS sessions_before, sessions_after::BIGINT AS sessions_after
+FROM m WHERE from_mask IS NOT NULL AND from_mask <> mask_type"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name to its reference SQL."""
     return {
@@ -667,4 +682,5 @@ def oracle_statements() -> dict[str, str]:
         "device_model_variants": DEVICE_MODEL_VARIANTS_SQL,
         "reidentify_trend": REIDENTIFY_TREND_SQL,
         "session_duration_mismatch": SESSION_DURATION_MISMATCH_SQL,
+        "mask_change_effect": MASK_CHANGE_EFFECT_SQL,
     }
