@@ -267,6 +267,11 @@ def desaturation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.desaturation_summary(silver_sessions_with_events(clean(spark, data_dir), salt_for(spark)))
 
 
+def nightly_oximetry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per silver session: desaturation time, hypoxic minutes below 88% and lowest SpO2."""
+    return ev.nightly_oximetry_profile(silver_sessions_with_events(clean(spark, data_dir), salt_for(spark)))
+
+
 def event_rate_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.event_rate_index(exports(spark, data_dir))
 

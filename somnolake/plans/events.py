@@ -173,3 +173,35 @@ def event_rate_index(exports: DataFrame) -> DataFrame:
         "ahi",
         event_rate(n, "duration_minutes").alias("event_rate"),
     )
+
+
+HYPOXIC_SPO2_PCT = 88.0
+
+
+def nightly_oximetry_profile(silver_with_events: DataFrame, below_pct: float = HYPOXIC_SPO2_PCT) -> DataFrame:
+    """Per silver session: oxygen-desaturation burden from the session's own nested events.
+
+    Computed per row with array functions (no explode, no shuffle).
+    desat_seconds sums the durations of desaturation events (NULL durations
+    count as 0); hypoxic_minutes sums, in minutes, those whose lowest SpO2 is
+    below ``below_pct``; desat_time_share = desat_seconds over the session's
+    reported minutes in seconds.
+    """
+    desat = F.filter("events", lambda e: normalized_type(e["event_type"]) == F.lit("desaturation"))
+    low = F.filter(desat, lambda e: e["spo2_min_pct"] < F.lit(below_pct))
+
+    def seconds(arr):
+        return F.aggregate(arr, F.lit(0.0), lambda acc, e: acc + F.coalesce(e["duration_seconds"], F.lit(0.0)))
+
+    desat_s = F.coalesce(seconds(desat), F.lit(0.0))
+    return silver_with_events.select(
+        "record_id",
+        "patient_key",
+        "device_id",
+        "session_start_utc",
+        F.coalesce(F.size(desat), F.lit(0)).cast("int").alias("desat_events"),
+        desat_s.alias("desat_seconds"),
+        (F.coalesce(seconds(low), F.lit(0.0)) / 60.0).alias("hypoxic_minutes"),
+        F.array_min(F.transform(desat, lambda e: e["spo2_min_pct"])).alias("lowest_event_spo2"),
+        (desat_s / (F.col("duration_minutes").cast("double") * 60.0)).alias("desat_time_share"),
+    )

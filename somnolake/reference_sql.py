@@ -621,6 +621,19 @@ SELECT patient_key, session_start_utc AS change_start_utc, from_mask, mask_type
 FROM m WHERE from_mask IS NOT NULL AND from_mask <> mask_type"""
 
 
+NIGHTLY_OXIMETRY_PROFILE_SQL = _HEAD + _RANKED + f"""
+, s AS (SELECT record_id, sha256(patient_id || 'test-salt') AS patient_key, device_id, session_start_utc, duration_minutes,
+          list_filter(events, lambda e: lower({_trim('e.event_type')}) = 'desaturation') AS d
+        FROM ranked WHERE _rn = 1 AND _plausible)
+SELECT record_id, patient_key, device_id, session_start_utc, CAST(coalesce(len(d), 0) AS INTEGER) AS desat_events,
+  coalesce(list_sum(list_transform(d, lambda e: coalesce(e.duration_seconds, 0.0))), 0.0) AS desat_seconds,
+  coalesce(list_sum(list_transform(list_filter(d, lambda e: e.spo2_min_pct < 88), lambda e: coalesce(e.duration_seconds, 0.0))), 0.0) / 60.0
+    AS hypoxic_minutes,
+  list_min(list_transform(d, lambda e: e.spo2_min_pct)) AS lowest_event_spo2,
+  coalesce(list_sum(list_transform(d, lambda e: coalesce(e.duration_seconds, 0.0))), 0.0) / (duration_minutes * 60.0) AS desat_time_share
+FROM s"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name to its reference SQL."""
     return {
@@ -683,4 +696,5 @@ def oracle_statements() -> dict[str, str]:
         "reidentify_trend": REIDENTIFY_TREND_SQL,
         "session_duration_mismatch": SESSION_DURATION_MISMATCH_SQL,
         "mask_change_effect": MASK_CHANGE_EFFECT_SQL,
+        "nightly_oximetry_profile": NIGHTLY_OXIMETRY_PROFILE_SQL,
     }
