@@ -63,18 +63,11 @@ def forecast_examples(silver_with_trend: DataFrame) -> DataFrame:
         (F.sum("ahi_sum").over(nxt) / F.sum("ahi_n").over(nxt)).alias("target"),
         F.count(F.lit(1)).over(nxt).alias("next_nights"),
     )
-    ex = ex.where((F.col("nights_so_far") >= 7) & (F.col("next_nights") >= 1))
-    return ex.withColumns(
-        {
-            "f_avg7": _or_mean_all(F.col("avg7")),
-            "f_mean14": _or_mean_all(F.col("mean_14")),
-            "f_mean3": _or_mean_all(F.col("mean_3")),
-        }
-    )
+    return ex.where((F.col("nights_so_far") >= 7) & (F.col("next_nights") >= 1))
 
 
-def _or_mean_all(c: Column) -> Column:
-    return F.when(F.isnan(c) | c.isNull(), F.col("mean_all")).otherwise(c)
+def _finite_or(c: Column, fallback: Column) -> Column:
+    return F.when(c.isNull() | F.isnan(c), fallback).otherwise(c)
 
 
 def ahi_forecast(silver_with_trend: DataFrame) -> DataFrame:
@@ -82,15 +75,22 @@ def ahi_forecast(silver_with_trend: DataFrame) -> DataFrame:
 
     A linear model with a robust (Huber) loss on the latest 7-night mean,
     the 3- and 14-night means and the patient's whole-history mean, fitted
-    on the other patients only.  Missing or NaN features fall back to the
-    whole-history mean.
+    on the other patients only.  A feature that is missing or NaN falls back
+    to the whole-history mean, and that one to the training targets' mean,
+    so every held-out example gets a prediction.
     """
-    feats = ["f_avg7", "f_mean3", "f_mean14", "mean_all"]
-    ex = forecast_examples(silver_with_trend).where(F.col("mean_all").isNotNull() & ~F.isnan("mean_all"))
-    assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    train = assembler.transform(ex.where(~held_out() & F.col("target").isNotNull() & ~F.isnan("target")))
+    ex = forecast_examples(silver_with_trend)
+    labelled = ex.where(~held_out() & F.col("target").isNotNull() & ~F.isnan("target"))
+    prior = labelled.agg(F.avg("target")).first()[0]
+    prior = 0.0 if prior is None else float(prior)
+    base = _finite_or(F.col("mean_all"), F.lit(prior))
+    feats = {"f_all": base}
+    for name, col in (("f_avg7", "avg7"), ("f_mean3", "mean_3"), ("f_mean14", "mean_14")):
+        feats[name] = _finite_or(F.col(col), base)
+    assembler = VectorAssembler(inputCols=["f_avg7", "f_mean3", "f_mean14", "f_all"], outputCol="features")
+    train = assembler.transform(labelled.withColumns(feats))
     model = LinearRegression(featuresCol="features", labelCol="target", loss="huber", regParam=0.0).fit(train)
-    test = assembler.transform(ex.where(held_out()))
+    test = assembler.transform(ex.where(held_out()).withColumns(feats))
     return model.transform(test).select("patient_key", "session_date", F.col("prediction").alias("predicted_ahi"))
 
 
