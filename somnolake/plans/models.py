@@ -116,6 +116,30 @@ def nonadherence_examples(silver: DataFrame, horizon: int = 30) -> DataFrame:
     )
 
 
+NONADHERENCE_FEATURES = ["ratio_30", "ratio_7", "hours_14", "months_on_therapy"]
+
+
+def _nonadherence_fit(silver: DataFrame, horizon: int, min_nights: int):
+    ex = nonadherence_examples(silver, horizon)
+    assembler = VectorAssembler(inputCols=NONADHERENCE_FEATURES, outputCol="features")
+    labelled = ex.where(F.col("_next_days") == horizon).withColumn(
+        "label", (F.col("_next_used") < min_nights).cast("double")
+    )
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(
+        assembler.transform(labelled.where(~held_out()))
+    )
+    return ex, labelled, assembler, model
+
+
+def nonadherence_holdout_auc(silver: DataFrame, horizon: int = 30, min_nights: int = therapy.ADHERENT_NIGHTS) -> float:
+    """Area under the ROC curve of the risk model on held-out patients' labelled dates."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    _, labelled, assembler, model = _nonadherence_fit(silver, horizon, min_nights)
+    scored = model.transform(assembler.transform(labelled.where(held_out())))
+    return BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+
+
 def nonadherence_risk(silver: DataFrame, horizon: int = 30, min_nights: int = therapy.ADHERENT_NIGHTS) -> DataFrame:
     """Risk that a patient uses >= 4 h on fewer than 70% of the next 30 nights.
 
@@ -125,14 +149,7 @@ def nonadherence_risk(silver: DataFrame, horizon: int = 30, min_nights: int = th
     Columns: patient_key, as_of_date, ratio_30, ratio_7, hours_14,
     risk_score (probability), at_risk (risk_score >= 0.5), held_out.
     """
-    ex = nonadherence_examples(silver, horizon)
-    feats = ["ratio_30", "ratio_7", "hours_14", "months_on_therapy"]
-    assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    labelled = ex.where(F.col("_next_days") == horizon).withColumn(
-        "label", (F.col("_next_used") < min_nights).cast("double")
-    )
-    train = assembler.transform(labelled.where(~held_out()))
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(train)
+    ex, _, assembler, model = _nonadherence_fit(silver, horizon, min_nights)
     latest = ex.withColumn(
         "_last", F.max("as_of_date").over(Window.partitionBy("patient_key"))
     ).where(F.col("as_of_date") == F.col("_last"))

@@ -188,3 +188,8 @@ def test_unsupervised_and_risk_models_cover_every_patient(spark, sf):
     clusters = jobs.patient_phenotype_clusters(spark, sf)
     assert clusters.count() == patients
     assert clusters.select("phenotype").distinct().count() <= 4
+
+
+def test_nonadherence_model_ranks_held_out_patients(spark, data_root):
+    auc = models.nonadherence_holdout_auc(jobs.silver(spark, os.path.join(data_root, "sf0.1")))
+    assert auc > 0.6
