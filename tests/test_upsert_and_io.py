@@ -145,3 +145,32 @@ def test_exact_dedup_across_batches_and_restart(spark, tmp_path):
     assert ids == ["x", "y", "z"]
     assert sum(1 for r in rows if r.record_id is None) == 2
     assert [r.source_file for r in rows if r.record_id == "x"] == ["d1/f1.jsonl"]
+
+
+def test_stream_quality_split_equals_batch_split_and_restarts_cleanly(spark, tmp_path):
+    from somnolake.plans.sessions import split_sessions
+    from somnolake.schema import DEVICE_FIELDS
+    from somnolake.streaming.bronze import bronze_stream
+    from somnolake.streaming.consumers import start_quality_split
+    from somnolake.streaming.epochs import read_epochs
+
+    land = str(tmp_path / "land")
+    good = {k: v for k, v in BASE.items() if not k.startswith("_")}
+    _write_lines(
+        f"{land}/d1/f1.jsonl",
+        [json.dumps(dict(good, record_id="ok")), json.dumps(dict(good, record_id="neg", ahi=-1.0)), '{"record_id": "cut'],
+    )
+    paths = (str(tmp_path / "clean"), str(tmp_path / "rejects"), str(tmp_path / "ck"))
+    start_quality_split(bronze_stream(spark, land), *paths)
+    _write_lines(f"{land}/d2/f2.jsonl", [json.dumps(dict(good, record_id="late", session_start_utc="not-a-time"))])
+    start_quality_split(bronze_stream(spark, land), *paths)
+    start_quality_split(bronze_stream(spark, land), *paths)
+    clean, rejects = read_epochs(spark, paths[0]), read_epochs(spark, paths[1])
+    batch_clean, batch_rejects = split_sessions(read_jsonl_batch(spark, land).withColumns(
+        {"_ingested_at_utc": F.current_timestamp(), "_source_file": F.lit("x")}))
+    assert _ids(clean, DEVICE_FIELDS) == _ids(batch_clean, DEVICE_FIELDS) == ["ok"]
+    assert _ids(rejects, DEVICE_FIELDS) == _ids(batch_rejects, DEVICE_FIELDS) == ["", "late", "neg"]
+
+
+def _ids(df, fields):
+    return sorted((r.record_id or "") for r in df.select(*fields).collect())
