@@ -209,6 +209,15 @@ def lake_root(spark: SparkSession) -> str:
     return root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store the rows in the shared checkpoint folder and go on from there.
+
+    Lost executors then cost a read of the stored files, not a recomputation.
+    """
+    lake_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_lake(spark: SparkSession, job: str) -> Lake:
     """A fresh, isolated lake for one job run below the shared root."""
     import uuid
