@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnolake.llm import shard_ring, simhash, syncmers
+from somnolake.llm import byte_bpe, html_main, packing, sentence_spans, shard_ring, simhash, syncmers
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,23 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def syncmer_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and how much of it survives an edit of its second half."""
     return syncmers.fingerprint_documents(table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 1024 tokens."""
+    return packing.pack_documents(table(spark, data_dir, "documents"), length=1024)
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document has too."""
+    return sentence_spans.remove_repeats(table(spark, data_dir, "documents")).select("doc_id", "text", "removed_sentences")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document with digests of its ids and of the text decoded from them."""
+    return byte_bpe.encode_round_trip(table(spark, data_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_main.main_texts(table(spark, data_dir, "pages"))
