@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnolake.llm import byte_bpe, html_main, packing, sentence_spans, shard_ring, simhash, syncmers
+from somnolake.llm import byte_bpe, html_main, packing, sentence_spans, shard_ring, simhash, syncmers, toxicity, vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_main.main_texts(table(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    return toxicity.score_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every embedding among those of its label."""
+    return vectors.near_duplicate_vectors(table(spark, data_dir, "embeddings"), cosine=0.93)
