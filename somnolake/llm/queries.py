@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnolake.llm import byte_bpe, html_main, packing, sentence_spans, shard_ring, simhash, syncmers, toxicity, vectors
+from somnolake.llm import byte_bpe, hmm, html_main, packing, sentence_spans, shard_ring, simhash, syncmers, toxicity, vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every embedding among those of its label."""
     return vectors.near_duplicate_vectors(table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the training documents."""
+    return hmm.score_documents(table(spark, data_dir, "documents"))
