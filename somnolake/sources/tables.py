@@ -153,8 +153,10 @@ class Lake:
         """
         spark = source.sparkSession
         if self.exists(spark, layer, table):
-            target_keys = self.read(spark, layer, table).select(key)
-            source = source.join(target_keys, on=key, how="left_anti")
+            target = self.read(spark, layer, table)
+            order = [c for c in target.columns if c in source.columns]
+            order += [c for c in source.columns if c not in order]
+            source = source.join(target.select(key), on=key, how="left_anti").select(*order)
         self.append(source, layer, table)
 
     def append_new_rows(self, rows: DataFrame, layer: str, table: str) -> None:
