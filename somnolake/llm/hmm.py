@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
+from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.sources.tables import cut_lineage
+from somnolake.sources.tables import cut_lineage, lake_root
 
 #: No word holds white space, so a line feed can stand for the end of a text.
 END = b"\n"
@@ -21,10 +24,21 @@ STATES = 8
 CLASSES = 2048
 ROUNDS = 3
 WINDOW = 256
-ROWS_AT_ONCE = 256
-DOCUMENTS_PER_BLOCK = 2000
+TOKENS_AT_ONCE = 250_000
+BLOCK_TOKENS = 500_000
 SMOOTHING = 0.1
 
+BLOCKS = pa.schema({
+    "block": pa.int64(), "doc_id": pa.list_(pa.int64()), "held_out": pa.list_(pa.bool_()), "size": pa.list_(pa.int32()),
+    "tokens": pa.binary(), "word": pa.list_(pa.int64()), "class": pa.list_(pa.int32()), "n": pa.list_(pa.int64()),
+})
+BLOCK_COLUMNS = "block long, doc_id array<long>, held_out array<boolean>, size array<int>, tokens binary, word array<long>, class array<int>, n array<long>"
+SCORES = pa.schema({
+    "doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+    "train_tokens": pa.int64(), "base_score": pa.float64(), "score": pa.float64(),
+})
+SCORE_COLUMNS = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space with A-Z lower-cased, then the end mark."""
@@ -61,72 +75,138 @@ class HMM:
         step, emit = step.reshape(STATES, STATES), emit.reshape(STATES, CLASSES)
         return cls(start / start.sum(), step / step.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
 
-    def forward(self, texts: list[np.ndarray], keep: bool = False):
-        """Log likelihood of each class sequence by the scaled forward recursion; longest sequences first."""
-        likely, emit = np.zeros(len(texts)), self.emit.T
-        sizes, kept = np.array([len(t) for t in texts]), []
-        flat, at = np.concatenate(texts), np.cumsum([0, *sizes[:-1]])
-        alpha = np.tile(self.start, (len(texts), 1))
-        for t in range(sizes[0]):
-            alive = int(np.searchsorted(-sizes, -t, side="left"))
-            alpha = (alpha[:alive] if t == 0 else alpha[:alive] @ self.step) * emit[flat[at[:alive] + t]]
-            scale = alpha.sum(axis=1)
-            alpha /= scale[:, None]
-            likely[:alive] += np.log(scale)
-            if keep:
-                kept.append((alpha, scale))
-        return (likely, kept) if keep else likely
+    def _forward(self, classes: np.ndarray, alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scaled forward recursion over sequences laid out position by position (see ``by_position``)."""
+        alpha, scale = self.emit[:, classes], np.empty(len(classes))
+        before, at, onward = 0, 0, self.step.T.copy()
+        for n in alive.tolist():
+            here = alpha[:, at : at + n]
+            here *= onward @ alpha[:, before : before + n] if at else self.start[:, None]
+            here /= np.sum(here, axis=0, out=scale[at : at + n])
+            before, at = at, at + n
+        return alpha, scale
+
+    def forward(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Log likelihood of each class sequence."""
+        sizes = np.array([len(t) for t in texts])
+        place, alive = by_position(sizes)
+        classes = np.empty(len(place), dtype=np.int32)
+        classes[place] = np.concatenate(texts)
+        _, scale = self._forward(classes, alive)
+        return np.add.reduceat(np.log(scale)[place], np.cumsum(sizes) - sizes)
 
     def expected_counts(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Forward-backward over class sequences, longest first: starts, steps and emissions in one array."""
-        _, kept = self.forward(texts, keep=True)
-        steps, emissions, beta = np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES)), np.ones((0, STATES))
-        for t in range(len(kept) - 1, -1, -1):
-            alpha, scale = kept[t]
-            beta = np.vstack([beta, np.ones((len(alpha) - len(beta), STATES))])
-            share = alpha * beta
-            seen = np.array([x[t] for x in texts[: len(alpha)]])
-            for s in range(STATES):
-                emissions[s] += np.bincount(seen, weights=share[:, s], minlength=CLASSES)
-            if t:
-                onward = beta * self.emit.T[seen] / scale[:, None]
-                steps += kept[t - 1][0][: len(onward)].T @ onward * self.step
-                beta = onward @ self.step.T
-        return np.concatenate([share.sum(axis=0), steps.ravel(), emissions.ravel()])
-
-
-def _longest_first(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    order = np.argsort([-len(t) for t in texts], kind="stable")
-    for i in range(0, len(order), ROWS_AT_ONCE):
-        yield order[i : i + ROWS_AT_ONCE], [texts[j] for j in order[i : i + ROWS_AT_ONCE]]
-
-
-def _class_ids(texts: pd.Series) -> list[np.ndarray]:
-    known: dict[bytes, int] = {}
-    found = []
+        """Forward-backward over class sequences: starts, steps and emissions in one array."""
+        place, alive = by_position(np.array([len(t) for t in texts]))
+        classes = np.empty(len(place), dtype=np.int32)
+        classes[place] = np.concatenate(texts)
+        alpha, scale = self._forward(classes, alive)
+        onward, beta, steps = self.emit[:, classes] / scale, np.ones_like(alpha), np.zeros((STATES, STATES))
+        at = len(classes)
+        for n, earlier in zip(alive[:0:-1].tolist(), alive[-2::-1].tolist()):
+            at -= n
+            here = onward[:, at : at + n]
+            here *= beta[:, at : at + n]
+            steps += alpha[:, at - earlier : at - earlier + n] @ here.T
+            beta[:, at - earlier : at - earlier + n] = self.step @ here
+        alpha *= beta
+        emissions = [np.bincount(classes, weights=share, minlength=CLASSES) for share in alpha]
+        return np.concatenate([alpha[:, : alive[0]].sum(axis=1), (steps * self.step).ravel(), *emissions])
+
+
+def by_position(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token goes when all first tokens come first, then all second ones, longest sequence first.
+
+    Also returns how many sequences reach each position.
+    """
+    rank = np.empty(len(sizes), dtype=np.int64)
+    rank[np.argsort(-sizes, kind="stable")] = np.arange(len(sizes))
+    alive = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+    position = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return (np.cumsum(alive) - alive)[position] + np.repeat(rank, sizes), alive
+
+
+def numbered_blocks(documents: DataFrame) -> DataFrame:
+    """Split every text into words once: blocks of documents, each with its own numbered vocabulary.
+
+    ``documents`` has doc_id, text and held_out.  A block ends with the
+    document that brings it to BLOCK_TOKENS tokens.  ``tokens`` are places in
+    the block's ``word``, ``class`` and ``n`` (count in its training texts).
+    """
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = count(TaskContext.get().partitionId() << 32)
+
+        def block(place: dict[bytes, int], rows: list[tuple]) -> pa.RecordBatch:
+            ids, held, texts = zip(*rows)
+            sizes, tokens = [len(t) for t in texts], np.concatenate(texts)
+            n = np.bincount(tokens[np.repeat(~np.array(held), sizes)], minlength=len(place))
+            columns = [next(number), ids, held, sizes, tokens.astype(token_type(len(place))).tobytes(), list(map(word_key, place)), list(map(word_class, place)), n]
+            return pa.RecordBatch.from_arrays([pa.array([c], field.type) for c, field in zip(columns, BLOCKS)], schema=BLOCKS)
+
+        place, rows, size = defaultdict(count().__next__), [], 0
+        for batch in batches:
+            for doc_id, text, held in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "held_out"))):
+                words = words_of(text)
+                rows.append((doc_id, held, np.fromiter(map(place.__getitem__, words), dtype=np.int32, count=len(words))))
+                size += len(words)
+                if size >= BLOCK_TOKENS:
+                    yield block(place, rows)
+                    place, rows, size = defaultdict(count().__next__), [], 0
+        if rows:
+            yield block(place, rows)
+
+    return documents.select("doc_id", "text", "held_out").mapInArrow(blocks, BLOCK_COLUMNS)
+
+
+def token_type(words: int) -> type:
+    """Smallest type that numbers so many words."""
+    return np.uint16 if words <= 1 << 16 else np.uint32
+
+
+def block_tokens(block: dict) -> list[np.ndarray]:
+    """A block's documents as places in its vocabulary."""
+    tokens = np.frombuffer(block["tokens"], dtype=token_type(len(block["class"])))
+    return np.split(tokens, np.cumsum(block["size"])[:-1])
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+
+
+def batches_of(texts: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Runs of sequences with about TOKENS_AT_ONCE tokens in all."""
+    run, size = [], 0
     for text in texts:
-        words = words_of(text)
-        known |= {w: word_class(w) for w in set(words) if w not in known}
-        found.append(np.fromiter(map(known.__getitem__, words), dtype=np.int32, count=len(words)))
-    return found
+        run.append(text)
+        size += len(text)
+        if size >= TOKENS_AT_ONCE:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
-def train(texts: DataFrame, classes: np.ndarray) -> HMM:
-    """Baum-Welch over windows of all texts; only sums over all partitions reach the driver."""
+def train(blocks: DataFrame, classes: np.ndarray) -> HMM:
+    """Baum-Welch over windows of all training texts; only sums over all partitions reach the driver."""
     model = HMM.around(classes)
     for _ in range(ROUNDS):
 
-        def expect(frames: Iterator[pd.DataFrame], model: HMM = model) -> Iterator[pd.DataFrame]:
+        def expect(batches: Iterator[pa.RecordBatch], model: HMM = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros(STATES + STATES**2 + STATES * CLASSES)
-            for frame in frames:
-                windows = [ids[i : i + WINDOW] for ids in _class_ids(frame["text"]) for i in range(0, len(ids), WINDOW)]
-                for _, batch in _longest_first(windows):
-                    total += model.expected_counts(batch)
-            yield pd.DataFrame({"at": np.flatnonzero(total), "n": total[total != 0]})
-
-        sums = texts.select("text").mapInPandas(expect, "at int, n double").groupBy("at").agg(F.sum("n").alias("n")).collect()
+            for block in rows_of(batches):
+                classes = np.array(block["class"], dtype=np.int32)
+                texts = [classes[t] for t, held in zip(block_tokens(block), block["held_out"]) if not held]
+                for run in batches_of([t[i : i + WINDOW] for t in texts for i in range(0, len(t), WINDOW)]):
+                    total += model.expected_counts(run)
+            at = np.flatnonzero(total).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
+
+        expected = blocks.select("held_out", "size", "tokens", "class").mapInArrow(expect, "at int, n double")
         counts = np.zeros(STATES + STATES**2 + STATES * CLASSES)
-        for row in sums:
+        for row in expected.groupBy("at").agg(F.sum("n").alias("n")).collect():
             counts[row["at"]] = row["n"]
         model = HMM.from_counts(counts)
     return model
@@ -136,60 +216,41 @@ def score_documents(documents: DataFrame) -> DataFrame:
     """Log10 probability of every whole text, learned from the nine tenths of the ids not held out.
 
     A word's probability is that of its class, from the hidden Markov model,
-    times its smoothed share of the class.  Word counts cover all training
-    texts and stay distributed: documents are dealt to blocks, each block asks
-    for its distinct words once, and the counts come back to the block.
+    times its smoothed share of the class.  Texts are split into words once and
+    stored as numbered blocks.  Word counts cover all training texts and stay
+    distributed: each block asks for its distinct words once.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (a
     smoothed unigram model) and score.  NULL and empty texts are their end mark
     alone; rows with a NULL doc_id count as held out.
     """
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(True))
-    blocks = max(1, documents.count() // DOCUMENTS_PER_BLOCK)
-    block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int")
-    docs = documents.select("doc_id", "text", held.alias("held_out"), block.alias("block")).repartition("block")
-
-    def vocabulary(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for number, rows in frame.groupby("block"):
-                counts: Counter = Counter()
-                for text in rows["text"][~rows["held_out"]]:
-                    counts.update(words_of(text))
-                for text in rows["text"][rows["held_out"]]:
-                    counts.update(dict.fromkeys(words_of(text), 0))
-                yield pd.DataFrame({"block": number, "word": list(map(word_key, counts)), "class": list(map(word_class, counts)), "n": list(counts.values())})
-
-    asked = cut_lineage(docs.mapInPandas(vocabulary, "block int, word long, class int, n long"))
-    counts = cut_lineage(asked.groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("c")).where("c > 0"))
-    sizes = counts.groupBy("class").agg(F.sum("c").alias("tokens"), F.count(F.lit(1)).alias("words")).collect()
+    spark, folder = documents.sparkSession, f"{lake_root(documents.sparkSession)}/word-blocks-{uuid4().hex}"
+    numbered_blocks(documents.select("doc_id", "text", held.alias("held_out"))).write.parquet(folder)
+    blocks = spark.read.parquet(folder)
+
+    asked = blocks.select("block", F.posexplode(F.arrays_zip("word", "class", "n")).alias("place", "of")).select("block", "place", "of.*")
+    counts = cut_lineage(asked.where("n > 0").groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("c")))
     tokens, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in sizes:
+    for row in counts.groupBy("class").agg(F.sum("c").alias("tokens"), F.count(F.lit(1)).alias("words")).collect():
         tokens[row["class"]], distinct[row["class"]] = row["tokens"], row["words"]
     total, known_words = int(tokens.sum()), int(distinct.sum())
-    model = train(documents.where(~held), tokens)
-
-    def score(key: tuple, rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        count_of, place, counts, classes = dict(zip(known["word"].tolist(), known["c"].tolist())), {}, [], []
-        ids = []
-        for text in rows["text"]:
-            words = words_of(text)
-            for w in words:
-                if w not in place:
-                    place[w] = len(place)
-                    counts.append(count_of.get(word_key(w), 0))
-                    classes.append(word_class(w))
-            ids.append(np.fromiter(map(place.__getitem__, words), dtype=np.int32, count=len(words)))
-        c, k = np.array(counts, dtype="f8"), np.array(classes, dtype=np.int32)
-        base = np.log10((c + SMOOTHING) / (total + SMOOTHING * (known_words + 1)))
-        within = np.log10((c + SMOOTHING) / (tokens[k] + SMOOTHING * (distinct[k] + 1)))
-        found = np.zeros(len(ids))
-        for order, batch in _longest_first([k[i] for i in ids]):
-            found[order] = model.forward(batch) / np.log(10)
-        return pd.DataFrame({
-            "doc_id": rows["doc_id"].astype("Int64"), "held_out": rows["held_out"], "n_tokens": [len(i) for i in ids], "n_known": [int((c[i] > 0).sum()) for i in ids],
-            "train_tokens": total, "base_score": [base[i].sum() for i in ids], "score": found + [within[i].sum() for i in ids],
-        })
-
-    answers = asked.select("block", "word").distinct().join(counts.select("word", "c"), "word").select(F.col("block").alias("to"), "word", "c")
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return docs.groupBy("block").cogroup(answers.groupBy("to")).applyInPandas(score, schema)
+    model = train(blocks, tokens)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in rows_of(batches):
+            k, texts = np.array(block["class"], dtype=np.int32), block_tokens(block)
+            c = np.zeros(len(k))
+            c[block["places"] or []] = block["counts"] or []
+            base = np.log10((c + SMOOTHING) / (total + SMOOTHING * (known_words + 1)))
+            within = np.log10((c + SMOOTHING) / (tokens[k] + SMOOTHING * (distinct[k] + 1)))
+            found = np.concatenate([model.forward(run) for run in batches_of([k[t] for t in texts])]) / np.log(10)
+            columns = [
+                block["doc_id"], block["held_out"], block["size"], [np.count_nonzero(c[t]) for t in texts],
+                [total] * len(texts), [base[t].sum() for t in texts], found + [within[t].sum() for t in texts],
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(columns, SCORES)], schema=SCORES)
+
+    known = asked.select("block", "place", "word").join(counts.select("word", "c"), "word").groupBy("block").agg(F.collect_list(F.struct("place", "c")).alias("known"))
+    answered = blocks.select("block", "doc_id", "held_out", "size", "tokens", "class").join(known, "block", "left")
+    return answered.select("*", F.col("known.place").alias("places"), F.col("known.c").alias("counts")).drop("block", "known").mapInArrow(score, SCORE_COLUMNS)
