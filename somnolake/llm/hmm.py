@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnolake.sources.tables import cut_lineage, lake_root
+from somnolake.sources.tables import lake_root
 
 #: No word holds white space, so a line feed can stand for the end of a text.
 END = b"\n"
@@ -25,7 +25,7 @@ CLASSES = 2048
 ROUNDS = 3
 WINDOW = 256
 TOKENS_AT_ONCE = 250_000
-BLOCK_TOKENS = 500_000
+BLOCK_TOKENS = 1_000_000
 SMOOTHING = 0.1
 
 BLOCKS = pa.schema({
@@ -171,9 +171,17 @@ def block_tokens(block: dict) -> list[np.ndarray]:
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one; lists are numpy arrays, or plain lists if they hold NULLs, and empty if they are NULL."""
     for batch in batches:
         for i in range(batch.num_rows):
-            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            yield {name: list_values(x) if isinstance(x, pa.ListScalar) else x.as_py() for name, x in row.items()}
+
+
+def list_values(found: pa.ListScalar) -> np.ndarray | list:
+    if not found.is_valid:
+        return np.zeros(0, dtype=np.int64)
+    return found.values.to_pylist() if found.values.null_count else found.values.to_numpy(zero_copy_only=False)
 
 
 def batches_of(texts: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
@@ -197,7 +205,7 @@ def train(blocks: DataFrame, classes: np.ndarray) -> HMM:
         def expect(batches: Iterator[pa.RecordBatch], model: HMM = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros(STATES + STATES**2 + STATES * CLASSES)
             for block in rows_of(batches):
-                classes = np.array(block["class"], dtype=np.int32)
+                classes = block["class"]
                 texts = [classes[t] for t, held in zip(block_tokens(block), block["held_out"]) if not held]
                 for run in batches_of([t[i : i + WINDOW] for t in texts for i in range(0, len(t), WINDOW)]):
                     total += model.expected_counts(run)
@@ -218,7 +226,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
     A word's probability is that of its class, from the hidden Markov model,
     times its smoothed share of the class.  Texts are split into words once and
     stored as numbered blocks.  Word counts cover all training texts and stay
-    distributed: each block asks for its distinct words once.
+    distributed: a block knows the count of words that no other block has, and
+    asks once for each of the others.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (a
     smoothed unigram model) and score.  NULL and empty texts are their end mark
@@ -226,31 +235,36 @@ def score_documents(documents: DataFrame) -> DataFrame:
     """
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(True))
     spark, folder = documents.sparkSession, f"{lake_root(documents.sparkSession)}/word-blocks-{uuid4().hex}"
-    numbered_blocks(documents.select("doc_id", "text", held.alias("held_out"))).write.parquet(folder)
-    blocks = spark.read.parquet(folder)
+    numbered_blocks(documents.select("doc_id", "text", held.alias("held_out"))).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
 
     asked = blocks.select("block", F.posexplode(F.arrays_zip("word", "class", "n")).alias("place", "of")).select("block", "place", "of.*")
-    counts = cut_lineage(asked.where("n > 0").groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("c")))
+    in_training = F.count_if(F.col("n") > 0)
+    by_word = asked.groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("c"), in_training.alias("blocks"), F.count(F.lit(1)).alias("asking"))
+    by_word.where("asking > 1 AND c > 0").drop("asking").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
     tokens, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in counts.groupBy("class").agg(F.sum("c").alias("tokens"), F.count(F.lit(1)).alias("words")).collect():
+    for row in asked.groupBy("class").agg(F.sum("n").alias("tokens"), in_training.alias("words")).collect():
         tokens[row["class"]], distinct[row["class"]] = row["tokens"], row["words"]
+    for row in shared.groupBy("class").agg(F.sum(F.col("blocks") - 1).alias("repeated")).collect():
+        distinct[row["class"]] -= row["repeated"]
     total, known_words = int(tokens.sum()), int(distinct.sum())
     model = train(blocks, tokens)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_of(batches):
-            k, texts = np.array(block["class"], dtype=np.int32), block_tokens(block)
-            c = np.zeros(len(k))
-            c[block["places"] or []] = block["counts"] or []
+            k, texts = block["class"], block_tokens(block)
+            c = block["n"].astype("f8")
+            c[block["places"]] = block["counts"]
             base = np.log10((c + SMOOTHING) / (total + SMOOTHING * (known_words + 1)))
             within = np.log10((c + SMOOTHING) / (tokens[k] + SMOOTHING * (distinct[k] + 1)))
-            found = np.concatenate([model.forward(run) for run in batches_of([k[t] for t in texts])]) / np.log(10)
+            found = model.forward([k[t] for t in texts]) / np.log(10)
             columns = [
                 block["doc_id"], block["held_out"], block["size"], [np.count_nonzero(c[t]) for t in texts],
                 [total] * len(texts), [base[t].sum() for t in texts], found + [within[t].sum() for t in texts],
             ]
             yield pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(columns, SCORES)], schema=SCORES)
 
-    known = asked.select("block", "place", "word").join(counts.select("word", "c"), "word").groupBy("block").agg(F.collect_list(F.struct("place", "c")).alias("known"))
-    answered = blocks.select("block", "doc_id", "held_out", "size", "tokens", "class").join(known, "block", "left")
+    known = asked.select("block", "place", "word").join(shared.select("word", "c"), "word").groupBy("block").agg(F.collect_list(F.struct("place", "c")).alias("known"))
+    answered = blocks.select("block", "doc_id", "held_out", "size", "tokens", "class", "n").join(known, "block", "left")
     return answered.select("*", F.col("known.place").alias("places"), F.col("known.c").alias("counts")).drop("block", "known").mapInArrow(score, SCORE_COLUMNS)

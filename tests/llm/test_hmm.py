@@ -49,3 +49,14 @@ def test_base_score_and_held_out_gain(spark):
     held = [r for r in rows.values() if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert hmm.score_documents(documents(spark, [])).count() == 0
+
+
+def test_scores_do_not_depend_on_how_texts_are_dealt(spark):
+    texts = [*ODD_TEXTS, *(prose(s % 40, 6) for s in range(120))]
+    ids = [None, (1 << 60) + 1, *range(2, len(texts))]
+    docs = documents(spark, texts, ids)
+    one, many = ({r.doc_id: r for r in hmm.score_documents(docs.repartition(n)).collect()} for n in (1, 7))
+    assert set(one) == set(many) == set(ids) and one[None].held_out
+    for i in ids:
+        assert one[i][:5] == many[i][:5]
+        assert math.isclose(one[i].base_score, many[i].base_score, rel_tol=1e-9) and math.isclose(one[i].score, many[i].score, rel_tol=1e-6)
