@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.clinical import round_half_up
 from somnolake.functions.timestamps import parse_iso_timestamp
-from somnolake.operators.quality import QualityGateError, apply_rules, reject_rate_summary, split_clean_and_quarantine
+from somnolake.operators.quality import QualityGateError, reject_rate_summary
 from somnolake.plans import audit, events as ev, fleet, gold, medallion, models, privacy, therapy
 from somnolake.plans.sessions import (
     GATE_THRESHOLD,
-    SESSION_RULES,
+    annotate_sessions,
     dedup_sessions,
     filter_plausible,
     silver_events,
     silver_sessions,
     silver_sessions_with_events,
+    split_sessions,
 )
 from somnolake.sources.exports import CONSENT_TABLE, ERASURE_TABLE, exports_as_bronze, read_exports, read_table
 from somnolake.sources.tables import RESTRICTED, run_lake
@@ -109,7 +110,7 @@ def parse_session_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row with the six rule verdicts and the overall verdict."""
-    return apply_rules(bronze(spark, data_dir), SESSION_RULES)
+    return annotate_sessions(bronze(spark, data_dir))
 
 
 def quarantine_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +289,7 @@ def quarantine_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_with_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept, _ = split_clean_and_quarantine(bronze(spark, data_dir), SESSION_RULES, keep_warnings=True)
+    kept, _ = split_sessions(bronze(spark, data_dir), keep_warnings=True)
     return kept
 
 
@@ -310,7 +311,7 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_file_lineage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = bronze(spark, data_dir)
-    return audit.source_file_lineage(apply_rules(b, SESSION_RULES), silver_sessions(medallion.clean_rows_of(b), salt_for(spark)))
+    return audit.source_file_lineage(annotate_sessions(b), silver_sessions(medallion.clean_rows_of(b), salt_for(spark)))
 
 
 def session_duration_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

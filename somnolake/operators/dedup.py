@@ -35,10 +35,26 @@ def keep_latest(
 
 
 def scalar_fingerprint(df: DataFrame) -> Column:
-    """64-bit hash of a row's atomic-typed columns (arrays, maps and structs left out)."""
+    """64-bit hash of a row's atomic-typed columns and of which are NULL (arrays, maps and structs left out)."""
     atomic = [
         F.col(f.name)
         for f in df.schema.fields
         if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
     ]
-    return F.xxhash64(*atomic) if atomic else F.lit(0).cast("long")
+    return F.xxhash64(*atomic, *[c.isNull() for c in atomic]) if atomic else F.lit(0).cast("long")
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of the named columns, nested ones and NULLs at every level included."""
+    written = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*columns), written), 256)
+
+
+def rows_not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` without those in ``stored``, copy for copy; only digests of the stored rows are shuffled."""
+    digest = row_digest(rows.columns).alias("_digest")
+    had = stored.groupBy(digest).agg(F.count(F.lit(1)).alias("_had"))
+    found = rows.groupBy(digest).agg(F.first(F.struct(*rows.columns)).alias("_row"), F.count(F.lit(1)).alias("_n"))
+    missing = (F.col("_n") - F.coalesce("_had", F.lit(0))).cast("int")
+    new = found.join(had, "_digest", "left").where(missing > 0)
+    return new.select(F.explode(F.array_repeat("_row", missing)).alias("_row")).select("_row.*")

@@ -1,84 +1,59 @@
-"""Declarative quality rules: verdict columns, clean/quarantine split, reject-rate gate."""
+"""Quality checks on rows: verdict columns, clean/quarantine split, reject-rate gate."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Union
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Condition = Union[Column, str, Callable[[], Column]]
-
-VERDICT_PREFIX = "_dq_"
 PASSED = "_dq_passed"
-SEVERITIES = ("error", "warn")
+
+
+def verdict(name: str) -> str:
+    """Column that holds the verdict of the check called ``name``."""
+    return f"_dq_{name}"
 
 
 @dataclass(frozen=True)
-class Rule:
-    """A named predicate that is true when a row passes.
+class Checks:
+    """Conditions that rows should meet, by name and in the order of their verdict columns.
 
-    ``condition`` is a Column, a SQL expression string, or a zero-argument
-    callable returning a Column.  ``error`` rules decide ``_dq_passed``;
-    ``warn`` rules only flag.  A rule may refer to the verdict column of an
-    earlier rule (``_dq_<name>``).
+    Those named in ``advisory`` only flag a row; all others decide whether it
+    passes.  A condition may use the verdict column of an earlier one.
     """
 
-    name: str
-    condition: Condition
-    severity: str = "error"
+    conditions: dict[str, Column]
+    advisory: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
-        if self.severity not in SEVERITIES:
-            raise ValueError(f"rule {self.name!r}: severity must be one of {SEVERITIES}")
-        if not self.name:
-            raise ValueError("a rule needs a name")
-
-    @property
-    def column(self) -> str:
-        return VERDICT_PREFIX + self.name
-
-    def expr(self) -> Column:
-        c = self.condition
-        if isinstance(c, str):
-            return F.expr(c)
-        if callable(c) and not isinstance(c, Column):
-            return c()
-        return c
-
-
-def _check_rules(rules: Sequence[Rule]) -> None:
-    names = [r.name for r in rules]
-    dupes = sorted({n for n in names if names.count(n) > 1})
-    if dupes:
-        raise ValueError(f"duplicate rule names: {dupes}")
-
-
-def verdict_columns(rules: Sequence[Rule]) -> list[str]:
-    return [r.column for r in rules] + [PASSED]
-
-
-def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Append one boolean verdict per rule, in order, then ``_dq_passed``.
-
-    ``_dq_passed`` is the SQL three-valued AND of the error rules: false if any
-    is false, else NULL if any is NULL, else true.  With no error rule every
-    row passes.  All verdicts are plain expressions, so the whole annotation
-    collapses into one projection inside whole-stage codegen.
-    """
-    _check_rules(rules)
-    out = df
-    for r in rules:
-        out = out.withColumn(r.column, r.expr().cast("boolean"))
-    passed: Column = F.lit(True)
-    errors = [r for r in rules if r.severity == "error"]
-    if errors:
-        passed = F.col(errors[0].column)
-        for r in errors[1:]:
-            passed = passed & F.col(r.column)
-    return out.withColumn(PASSED, passed)
+        if unknown := self.advisory - self.conditions.keys():
+            raise ValueError(f"advisory checks without a condition: {sorted(unknown)}")
+
+    def annotate(self, df: DataFrame) -> DataFrame:
+        """All rows with a boolean verdict per check, then ``_dq_passed``, in one projection.
+
+        ``_dq_passed`` is false if a deciding verdict is false, else NULL if one
+        is NULL, else true; verdicts that ``df`` has already are replaced.
+        """
+        verdicts = [met.cast("boolean").alias(verdict(name)) for name, met in self.conditions.items()]
+        deciding = " AND ".join(f"`{verdict(name)}`" for name in self.conditions if name not in self.advisory)
+        bare = df.drop(*map(verdict, self.conditions), PASSED)
+        return bare.select("*", *verdicts, F.expr(deciding or "true").alias(PASSED))
+
+    def split(self, df: DataFrame, *, on_null: str = "quarantine", keep_warnings: bool = False) -> tuple[DataFrame, DataFrame]:
+        """Rows that pass, without verdicts, and the others with all of them.
+
+        ``keep_warnings`` leaves the advisory verdicts on the clean rows.  Rows
+        whose overall verdict is NULL are quarantined, so both parts together
+        are the input; ``on_null="drop"`` leaves them out of both.
+        """
+        if on_null not in ("quarantine", "drop"):
+            raise ValueError("on_null must be 'quarantine' or 'drop'")
+        annotated = self.annotate(df)
+        hidden = self.conditions.keys() - (self.advisory if keep_warnings else set())
+        rejected = ~is_clean() if on_null == "quarantine" else ~F.col(PASSED)
+        return annotated.where(is_clean()).drop(*map(verdict, hidden), PASSED), annotated.where(rejected)
 
 
 def is_clean(passed: Column | str = PASSED) -> Column:
@@ -87,35 +62,6 @@ def is_clean(passed: Column | str = PASSED) -> Column:
     return c.eqNullSafe(F.lit(True))
 
 
-def split_clean_and_quarantine(
-    df: DataFrame,
-    rules: Sequence[Rule],
-    *,
-    on_null: str = "quarantine",
-    keep_warnings: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (clean, quarantined).
-
-    Clean rows lose every verdict column (or keep the warn verdicts with
-    ``keep_warnings``); quarantined rows keep all of them.  With the default
-    ``on_null="quarantine"`` a NULL overall verdict is quarantined, so clean
-    plus quarantined equals the input as a multiset; ``on_null="drop"`` leaves
-    such rows out of both outputs.
-    """
-    if on_null not in ("quarantine", "drop"):
-        raise ValueError("on_null must be 'quarantine' or 'drop'")
-    annotated = apply_rules(df, rules)
-    drop_cols = verdict_columns(rules)
-    if keep_warnings:
-        drop_cols = [c for c in drop_cols if c not in {r.column for r in rules if r.severity == "warn"}]
-    clean = annotated.where(is_clean()).drop(*drop_cols)
-    if on_null == "quarantine":
-        quarantined = annotated.where(~is_clean())
-    else:
-        quarantined = annotated.where(F.col(PASSED) == F.lit(False))
-    return clean, quarantined
-
-
 def reject_rate_summary(annotated: DataFrame, threshold: float, passed: str = PASSED) -> DataFrame:
     """One-row summary of an annotated frame in a single aggregation pass.
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from somnolake.functions.clinical import severity_band, trim_spaces
 from somnolake.functions.timestamps import hours_between, parse_iso_timestamp, utc_date
 from somnolake.functions.timezones import is_valid_region_zone
-from somnolake.operators.dedup import scalar_fingerprint
-from somnolake.operators.quality import PASSED, is_clean
-from somnolake.plans.sessions import SESSION_KEY, SESSION_RULES, dedup_order, parse_session_times, plausible_session
+from somnolake.operators.dedup import row_digest, scalar_fingerprint
+from somnolake.operators.quality import PASSED, is_clean, verdict
+from somnolake.plans.sessions import SESSION_KEY, dedup_order, parse_session_times, plausible_session, session_checks
 from somnolake.schema import (
     DEVICE_FIELDS,
     EXPECTED_SCHEMA_VERSION,
@@ -50,22 +50,22 @@ def quarantine_reason_summary(verdicts: DataFrame) -> DataFrame:
     One aggregation computes every counter per date; the small result is then
     unpivoted to one row per rule, so the raw rows are never multiplied.
     """
-    date = utc_date(INGESTED_AT).alias("landed_date")
+    checks, date = session_checks(), utc_date(INGESTED_AT).alias("landed_date")
     aggs = [F.count_if(~is_clean()).alias("rejected_rows")]
-    for r in SESSION_RULES:
-        aggs.append(F.count_if(F.col(r.column) == F.lit(False)).alias(f"f_{r.name}"))
-        aggs.append(F.count_if(F.col(r.column).isNull()).alias(f"u_{r.name}"))
+    for name in checks.conditions:
+        aggs.append(F.count_if(F.col(verdict(name)) == F.lit(False)).alias(f"f_{name}"))
+        aggs.append(F.count_if(F.col(verdict(name)).isNull()).alias(f"u_{name}"))
     per_date = verdicts.groupBy(date).agg(*aggs)
     stack = F.explode(
         F.array(
             *[
                 F.struct(
-                    F.lit(r.name).alias("rule_name"),
-                    F.lit(r.severity).alias("severity"),
-                    F.col(f"f_{r.name}").alias("failed_rows"),
-                    F.col(f"u_{r.name}").alias("unknown_rows"),
+                    F.lit(name).alias("rule_name"),
+                    F.lit("warn" if name in checks.advisory else "error").alias("severity"),
+                    F.col(f"f_{name}").alias("failed_rows"),
+                    F.col(f"u_{name}").alias("unknown_rows"),
                 )
-                for r in SESSION_RULES
+                for name in checks.conditions
             ]
         )
     )
@@ -104,16 +104,12 @@ def required_field_audit(exports: DataFrame) -> DataFrame:
 def exact_duplicate_deliveries(exports: DataFrame) -> DataFrame:
     """Lines delivered more than once with identical content in all columns.
 
-    Grouping uses a 96-bit fingerprint of the whole row (two independent
-    hashes, NULL-aware and element-wise over the events) next to the three
-    reported columns, so the shuffle carries a few narrow columns instead of
-    whole rows, and partial aggregation runs before it.
+    Grouping uses a digest of the whole row, NULLs included, so the shuffle
+    carries a few narrow columns instead of whole rows, and partial
+    aggregation runs before it.
     """
-    cols = [F.col(c) for c in exports.columns]
     return (
-        exports.groupBy(
-            F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"), "record_id", "source_file", "landed_at_utc"
-        )
+        exports.groupBy(row_digest(exports.columns).alias("_digest"), "record_id", "source_file", "landed_at_utc")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("record_id", "source_file", "landed_at_utc", "copies")

@@ -24,8 +24,9 @@ def apply_erasure(spark: SparkSession, lake: Lake, requests: DataFrame) -> DataF
     Raw layers (bronze, clean, quarantine) drop rows whose identifier matches
     after trimming and upper-casing; pseudonymized layers drop the keys of
     the matching identity-map rows; the identity map drops those rows; fleet
-    health is rebuilt from the remaining sessions.  One audit row per
-    applied request is appended to ``audit.erasure_log``.  Idempotent.
+    health is rebuilt from the remaining sessions.  Each applied request is
+    logged once in ``audit.erasure_log``.  The identity map, which finds the
+    keys, is rewritten last, so a run that was interrupted can be repeated.
     Returns the audit rows of this run.
     """
     identity = lake.read(spark, *medallion.IDENTITY_TABLE)
@@ -45,11 +46,12 @@ def apply_erasure(spark: SparkSession, lake: Lake, requests: DataFrame) -> DataF
             F.coalesce("keys_erased", F.lit(0)).cast("bigint").alias("keys_erased"),
             F.current_timestamp().alias("applied_at_utc"),
         )
-        .checkpoint(eager=True)
     )
-    for table in (medallion.BRONZE_TABLE, medallion.CLEAN_TABLE, medallion.QUARANTINE_TABLE):
+    if lake.exists(spark, *ERASURE_LOG):
+        per_request = per_request.join(lake.read(spark, *ERASURE_LOG).select("request_id"), "request_id", "left_anti")
+    per_request = per_request.checkpoint(eager=True)
+    for table in (medallion.BRONZE_TABLE, medallion.BACKFILL_TABLE, medallion.CLEAN_TABLE, medallion.QUARANTINE_TABLE):
         lake.rewrite(spark, *table, lambda df: privacy.without_identifiers(df, requests))
-    lake.rewrite(spark, *medallion.IDENTITY_TABLE, lambda df: privacy.without_keys(df, keys))
     lake.rewrite(
         spark,
         *medallion.SILVER_SESSIONS_TABLE,
@@ -60,10 +62,12 @@ def apply_erasure(spark: SparkSession, lake: Lake, requests: DataFrame) -> DataF
         medallion.SILVER_EVENTS_TABLE,
         medallion.COMPLIANCE_TABLE,
         medallion.TREND_TABLE,
+        IDENTIFIED_TREND,
     ):
         lake.rewrite(spark, *table, lambda df: privacy.without_keys(df, keys))
     _rebuild_fleet(spark, lake)
     lake.append(per_request, *ERASURE_LOG)
+    lake.rewrite(spark, *medallion.IDENTITY_TABLE, lambda df: privacy.without_keys(df, keys))
     return per_request
 
 

@@ -122,25 +122,19 @@ def event_timestamp_anomalies(surviving: DataFrame, silver: DataFrame) -> DataFr
 def duplicate_event_ids(exports: DataFrame) -> DataFrame:
     """Event ids repeated inside one delivered record, with their count in that record.
 
-    Rows with no repeated id are discarded first with a cheap per-row check
-    (distinct size below size); only the rest are exploded.  A fingerprint of
-    the whole row separates differing rows that share record and file, and
-    positions are counted distinctly so verbatim copies of a row count once.
+    Ids are counted inside each row, so only repeated ones leave it; of rows
+    that share record and file, the largest count is reported.
     """
     ids = F.filter(F.transform("events", lambda e: e["event_id"]), lambda x: x.isNotNull())
-    suspects = exports.where(F.size(F.array_distinct(ids)) < F.size(ids))
-    cols = [F.col(c) for c in exports.columns]
-    fp = F.concat_ws(":", F.xxhash64(*cols), F.hash(*cols))
-    exploded = suspects.select(
-        "record_id", "source_file", fp.alias("_fp"), F.posexplode("events").alias("_pos", "_ev")
-    ).where(F.col("_ev.event_id").isNotNull())
-    per_row = exploded.groupBy("record_id", "source_file", "_fp", F.col("_ev.event_id").alias("event_id")).agg(
-        F.countDistinct("_pos").alias("occurrences")
+    suspects = exports.where(F.size(F.array_distinct(ids)) < F.size(ids)).select("record_id", "source_file", ids.alias("_ids"))
+    counted = F.transform(
+        F.array_distinct("_ids"),
+        lambda i: F.struct(i.alias("event_id"), F.size(F.filter("_ids", lambda x: x == i)).alias("occurrences")),
     )
     return (
-        per_row.where(F.col("occurrences") >= 2)
+        suspects.select("record_id", "source_file", F.inline(F.filter(counted, lambda c: c["occurrences"] >= 2)))
         .groupBy("record_id", "source_file", "event_id")
-        .agg(F.max("occurrences").cast("int").alias("occurrences"))
+        .agg(F.max("occurrences").alias("occurrences"))
     )
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnolake.operators.identity import identity_map
-from somnolake.operators.quality import QualityGateError, apply_rules, is_clean, reject_rate_summary
+from somnolake.operators.quality import QualityGateError, is_clean, reject_rate_summary
 from somnolake.plans import gold
-from somnolake.plans.sessions import GATE_THRESHOLD, SESSION_RULES, silver_events, silver_sessions
-from somnolake.schema import BRONZE_COLUMNS, INGESTED_AT
+from somnolake.plans.sessions import GATE_THRESHOLD, annotate_sessions, silver_events, silver_sessions
+from somnolake.schema import BRONZE_COLUMNS
 from somnolake.sources.tables import BRONZE, GOLD, QUARANTINE, RESTRICTED, SILVER, Lake
 
 BRONZE_TABLE = (BRONZE, "device_sessions")
@@ -40,33 +40,7 @@ class GateResult:
     passed: bool
 
 
-def new_rejects(rejects: DataFrame, lake: Lake, full_recheck: bool = False) -> DataFrame:
-    """Rejects not stored in the quarantine yet, as a multiset difference.
-
-    Bronze is append-only and every gate run checks all of it, so rows
-    ingested before the newest stored reject were all seen, and stored if
-    rejected, by an earlier run.  Only rows from that high-water mark on are
-    compared with the stored rows (``exceptAll``, exact and NULL-safe), which
-    keeps the daily comparison to the newest slice instead of re-shuffling
-    the whole quarantine.  ``full_recheck`` compares everything, for use
-    after the rules change.
-    """
-    spark = rejects.sparkSession
-    if not lake.exists(spark, *QUARANTINE_TABLE):
-        return rejects
-    stored = lake.read(spark, *QUARANTINE_TABLE).select(*rejects.columns)
-    if full_recheck:
-        return rejects.exceptAll(stored)
-    mark = stored.agg(F.max(INGESTED_AT)).first()[0]
-    if mark is None:
-        return rejects.exceptAll(stored)
-    recent = F.col(INGESTED_AT).isNull() | (F.col(INGESTED_AT) >= F.lit(mark))
-    return rejects.where(recent).exceptAll(stored.where(recent))
-
-
-def quality_gate(
-    bronze: DataFrame, lake: Lake, threshold: float = GATE_THRESHOLD, full_recheck: bool = False
-) -> GateResult:
+def quality_gate(bronze: DataFrame, lake: Lake, threshold: float = GATE_THRESHOLD) -> GateResult:
     """Check all bronze rows, store new rejects, then publish clean rows or abort.
 
     Order: (1) one aggregation over the columns the rules read gives the
@@ -76,7 +50,7 @@ def quality_gate(
     cumulative over all of bronze.  Counts come from a real aggregate, not
     accumulators, so they stay exact when tasks are retried.
     """
-    annotated = apply_rules(bronze.select(*BRONZE_COLUMNS), SESSION_RULES)
+    annotated = annotate_sessions(bronze.select(*BRONZE_COLUMNS))
     row = reject_rate_summary(annotated, threshold).first()
     result = GateResult(
         total_rows=row["total_rows"],
@@ -86,7 +60,7 @@ def quality_gate(
         threshold=row["threshold"],
         passed=bool(row["gate_passed"]),
     )
-    lake.append(new_rejects(annotated.where(~is_clean()), lake, full_recheck), *QUARANTINE_TABLE)
+    lake.append_new_rows(annotated.where(~is_clean()), *QUARANTINE_TABLE)
     if not result.passed:
         raise QualityGateError(
             f"reject rate {result.rate:.4f} exceeds threshold {threshold:.4f} "
@@ -184,9 +158,9 @@ def run_after_ingest(
 
 def clean_rows_of(bronze: DataFrame) -> DataFrame:
     """Clean bronze rows without any write (the gate's output, for analysis)."""
-    return apply_rules(bronze.select(*BRONZE_COLUMNS), SESSION_RULES).where(is_clean()).select(*BRONZE_COLUMNS)
+    return annotate_sessions(bronze.select(*BRONZE_COLUMNS)).where(is_clean()).select(*BRONZE_COLUMNS)
 
 
 def rejected_rows_of(bronze: DataFrame) -> DataFrame:
-    return apply_rules(bronze.select(*BRONZE_COLUMNS), SESSION_RULES).where(~is_clean())
+    return annotate_sessions(bronze.select(*BRONZE_COLUMNS)).where(~is_clean())
 

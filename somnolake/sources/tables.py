@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from somnolake.operators.dedup import rows_not_in
+
 BRONZE = "bronze"
 QUARANTINE = "quarantine"
 SILVER = "silver"
@@ -86,7 +88,11 @@ class Lake:
         else:
             w = df.write.mode("overwrite").format(self.fmt)
         w.save(self.path(layer, table))
+        # The catalog keeps columns and partitions of the old rows; dropping an external table leaves its files.
+        spark.sql(f"DROP TABLE IF EXISTS {self._quoted(layer, table)}")
         self.register(spark, layer, table)
+        if partition_by:
+            spark.catalog.recoverPartitions(self.name(layer, table))
 
     def rewrite(
         self,
@@ -162,14 +168,12 @@ class Lake:
     def append_new_rows(self, rows: DataFrame, layer: str, table: str) -> None:
         """Append only the rows not already stored, as a multiset difference.
 
-        ``exceptAll`` keeps multiplicity (a row present twice in ``rows`` and
-        once in the table is appended once) and needs no key, so rows with a
-        NULL id are handled too.  Rerunning with the same rows appends nothing.
+        A row present twice in ``rows`` and once in the table is appended once.
+        No key is needed, so rows with a NULL id are handled too.  Rerunning with the same rows appends nothing.
         """
         spark = rows.sparkSession
         if self.exists(spark, layer, table):
-            stored = self.read(spark, layer, table).select(*rows.columns)
-            rows = rows.exceptAll(stored)
+            rows = rows_not_in(rows, self.read(spark, layer, table))
         self.append(rows, layer, table)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from somnolake import jobs
 from somnolake.plans import medallion, privacy
-from somnolake.plans.erasure import ERASURE_LOG, apply_erasure, apply_retention
+from somnolake.plans.erasure import ERASURE_LOG, IDENTIFIED_TREND, apply_erasure, apply_retention, reidentify_to_restricted
 from somnolake.sources.exports import ERASURE_TABLE, read_table
 from somnolake.sources.tables import Lake
 
@@ -25,11 +25,12 @@ def test_erasure_removes_patients_everywhere(spark, data_root, tmp_path):
     erased = {r._erased_id for r in privacy.erased_identifiers(requests).collect()}
     keys = {r.patient_key for r in privacy.erased_keys(lake.read(spark, *medallion.IDENTITY_TABLE), requests).collect()}
     assert keys, "the tables hold at least one erasable patient"
+    reidentify_to_restricted(spark, lake, "tester")
     log = apply_erasure(spark, lake, requests)
     for table in (medallion.BRONZE_TABLE, medallion.CLEAN_TABLE, medallion.QUARANTINE_TABLE, medallion.IDENTITY_TABLE):
         ids = {r[0] for r in lake.read(spark, *table).select(privacy.normalized_identifier()).distinct().collect()}
         assert not ids & erased, table
-    for table in (medallion.SILVER_SESSIONS_TABLE, medallion.SILVER_EVENTS_TABLE, medallion.COMPLIANCE_TABLE, medallion.TREND_TABLE):
+    for table in (medallion.SILVER_SESSIONS_TABLE, medallion.SILVER_EVENTS_TABLE, medallion.COMPLIANCE_TABLE, medallion.TREND_TABLE, IDENTIFIED_TREND):
         assert lake.read(spark, *table).where(F.col("patient_key").isin(list(keys))).count() == 0, table
     applied = requests.where(F.col("request_type").isin("erasure") & F.col("status").isin("approved", "completed")).count()
     assert log.count() == applied == lake.read(spark, *ERASURE_LOG).count()
@@ -38,6 +39,7 @@ def test_erasure_removes_patients_everywhere(spark, data_root, tmp_path):
     before = lake.read(spark, *medallion.SILVER_SESSIONS_TABLE).count()
     apply_erasure(spark, lake, requests)
     assert lake.read(spark, *medallion.SILVER_SESSIONS_TABLE).count() == before
+    assert lake.read(spark, *ERASURE_LOG).count() == applied
 
 
 def test_retention_cuts_silver_events_and_gold(spark, data_root, tmp_path):

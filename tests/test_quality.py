@@ -1,9 +1,12 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from somnolake.operators.quality import QualityGateError, Rule, apply_rules, reject_rate_summary, split_clean_and_quarantine
+from somnolake.operators.dedup import row_digest, rows_not_in, scalar_fingerprint
+from somnolake.operators.quality import Checks, QualityGateError, reject_rate_summary
 from somnolake.plans import medallion
-from somnolake.plans.sessions import SESSION_RULES, split_sessions
+from somnolake.plans.sessions import annotate_sessions, split_sessions
 from somnolake.sources.tables import Lake
 
 from .helpers import bronze
@@ -52,34 +55,34 @@ def test_rule_bounds(spark, change, clean_expected):
 
 def test_warn_rules_never_reject_and_can_be_kept(spark):
     df = bronze(spark, {"avg_spo2_pct": 45.0})
-    clean, _ = split_clean_and_quarantine(df, SESSION_RULES, keep_warnings=True)
+    clean, _ = split_sessions(df, keep_warnings=True)
     assert clean.columns[-1] == "_dq_spo2_in_range"
     assert clean.collect()[0]._dq_spo2_in_range is False
-    only_warn = [Rule("w", "ahi < 0", severity="warn")]
-    assert split_clean_and_quarantine(df, only_warn)[0].count() == 1
-    assert split_clean_and_quarantine(df, [])[0].count() == 1
+    only_warn = Checks({"w": F.expr("ahi < 0")}, advisory=frozenset({"w"}))
+    assert only_warn.split(df)[0].count() == 1
+    assert Checks({}).split(df)[0].count() == 1
 
 
 def test_rule_definitions_are_checked():
     with pytest.raises(ValueError):
-        Rule("x", "true", severity="fatal")
+        Checks({}, advisory=frozenset({"unknown"}))
     with pytest.raises(ValueError):
-        apply_rules(None, [Rule("a", "true"), Rule("a", "false")])
+        Checks({}).split(None, on_null="keep")
 
 
 def test_rule_can_read_earlier_verdict(spark):
-    rules = [Rule("a", "ahi >= 0"), Rule("b", "_dq_a AND duration_minutes > 0")]
-    out = apply_rules(bronze(spark, {}), rules).collect()[0]
+    checks = Checks({"a": F.expr("ahi >= 0"), "b": F.expr("_dq_a AND duration_minutes > 0")})
+    out = checks.annotate(checks.annotate(bronze(spark, {}))).collect()[0]
     assert out._dq_b is True and out._dq_passed is True
 
 
 def test_rate_summary_bounds(spark):
     ten = bronze(spark, *[{"record_id": f"r{i}"} for i in range(9)], {"ahi": -1.0})
-    s = reject_rate_summary(apply_rules(ten, SESSION_RULES), 0.10).collect()[0]
+    s = reject_rate_summary(annotate_sessions(ten), 0.10).collect()[0]
     assert (s.total_rows, s.clean_rows, s.rejected_rows, s.gate_passed) == (10, 9, 1, True)
     assert s.rate == pytest.approx(0.1)
     empty = ten.limit(0)
-    e = reject_rate_summary(apply_rules(empty, SESSION_RULES), 0.10).collect()[0]
+    e = reject_rate_summary(annotate_sessions(empty), 0.10).collect()[0]
     assert (e.total_rows, e.rate, e.gate_passed) == (0, 0.0, True)
 
 
@@ -107,22 +110,35 @@ def test_repeated_rejects_are_stored_with_multiplicity(spark, tmp_path):
     assert lake.read(spark, *medallion.QUARANTINE_TABLE).where(F.col("record_id").isNull()).count() == 2
 
 
-def test_new_rejects_only_compare_the_newest_slice(spark, tmp_path):
-    from datetime import datetime
-
-    lake = Lake(str(tmp_path / "lake"), prefix="hw_")
-    day1 = bronze(spark, *[{"record_id": f"a{i}"} for i in range(9)], {"record_id": "bad1", "ahi": -1.0})
-    medallion.quality_gate(day1, lake)
-    day2 = day1.unionByName(
-        bronze(
-            spark,
-            *[{"record_id": f"b{i}", "_ingested_at_utc": datetime(2026, 5, 3)} for i in range(9)],
-            {"record_id": "bad2", "ahi": -2.0, "_ingested_at_utc": datetime(2026, 5, 3)},
-        )
+def test_late_rejects_with_an_old_ingest_time_are_stored_once(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"), prefix="late_")
+    day2 = bronze(
+        spark,
+        *[{"record_id": f"b{i}", "_ingested_at_utc": datetime(2026, 5, 3)} for i in range(19)],
+        {"record_id": "bad2", "ahi": -2.0, "_ingested_at_utc": datetime(2026, 5, 3)},
     )
     medallion.quality_gate(day2, lake)
-    medallion.quality_gate(day2, lake)
-    stored = sorted(r.record_id for r in lake.read(spark, *medallion.QUARANTINE_TABLE).collect())
-    assert stored == ["bad1", "bad2"]
-    medallion.quality_gate(day2, lake, full_recheck=True)
-    assert lake.read(spark, *medallion.QUARANTINE_TABLE).count() == 2
+    late = day2.unionByName(bronze(spark, {"record_id": "bad1", "ahi": -1.0, "_ingested_at_utc": datetime(2026, 5, 1)}))
+    for _ in range(2):
+        medallion.quality_gate(late, lake)
+        assert sorted(r.record_id for r in lake.read(spark, *medallion.QUARANTINE_TABLE).collect()) == ["bad1", "bad2"]
+
+
+def test_digest_tells_which_column_or_event_field_is_null(spark):
+    schema = "a int, b int, t timestamp, e array<struct<x: int, y: int>>"
+    rows = [(90, None, None, None), (None, 90, None, None), (None, None, None, [(1, None)]), (None, None, None, [(None, 1)]), (None, None, None, []), (None, None, None, None)]
+    rows += [(None, None, datetime(2026, 5, 1, 0, 0, 0, us), None) for us in (1, 2)]
+    df = spark.createDataFrame(rows, schema)
+    assert df.select(row_digest(df.columns)).distinct().count() == len(rows)
+    assert df.limit(2).select(scalar_fingerprint(df)).distinct().count() == 2
+    assert rows_not_in(df.union(df), df).count() == len(rows)
+    assert rows_not_in(df, df.union(df)).count() == 0
+
+
+def test_overwrite_shows_new_columns_and_partitions_by_name(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"), prefix="named_")
+    lake.overwrite(spark.range(3), "silver", "t")
+    lake.overwrite(spark.range(4).withColumn("more", F.lit(1)), "silver", "t")
+    assert spark.table(lake.name("silver", "t")).columns == ["id", "more"]
+    lake.overwrite(spark.range(5).withColumn("part", F.col("id") % 2), "silver", "t", partition_by=["part"])
+    assert spark.table(lake.name("silver", "t")).count() == 5
