@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from somnolake.functions.timestamps import utc_date
 from somnolake.plans import therapy
 from somnolake.plans.events import normalized_type
+from somnolake.sources.tables import cut_lineage
 
 HELD_OUT_DIGITS = ("0", "1", "2", "3")
 SEED = 7
@@ -185,8 +186,10 @@ def patient_profiles(silver: DataFrame, surviving_events: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("_events"), *[F.count_if(t == k).alias(f"n_{k}") for k in EVENT_MIX]
     )
     e = e.select("patient_key", *[(F.col(f"n_{k}") / F.col("_events")).alias(f"share_{k}") for k in EVENT_MIX])
-    prof = s.join(e, "patient_key", "left")
-    return prof.fillna(0.0)
+    prof = cut_lineage(s.join(e, "patient_key", "left"))
+    measures = ["mean_minutes", "mean_ahi", "mean_leak", "mean_pressure"]
+    cohort = prof.agg(*[F.avg(m).alias(m) for m in measures]).first().asDict()
+    return prof.fillna({m: mean for m, mean in cohort.items() if mean is not None}).fillna(0.0)
 
 
 def phenotype_clusters(silver: DataFrame, surviving_events: DataFrame, k: int = 4) -> DataFrame:
@@ -203,9 +206,7 @@ def phenotype_clusters(silver: DataFrame, surviving_events: DataFrame, k: int =
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(
         assembled
     )
-    n = scaled.count()
-    kk = max(1, min(k, n))
-    model = KMeans(k=kk, seed=SEED, featuresCol="features", predictionCol="phenotype").fit(scaled)
+    model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="phenotype").fit(scaled)
     centres = model.clusterCenters()
     out = model.transform(scaled)
     centre_cols = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
