@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from somnolake.operators.identity import identity_map
 from somnolake.operators.quality import QualityGateError, is_clean, reject_rate_summary
