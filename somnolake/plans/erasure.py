@@ -1,8 +1,10 @@
 """Erasure, retention and re-identification applied to the stored layers.
 
-These stages rewrite stored tables.  Parquet has no transactions, so each
-rewrite first materializes its new rows (``Lake.rewrite``) and then replaces
-the table; run them while no other stage writes to the lake.
+These stages replace stored tables by new releases; run them while no other
+stage writes to the lake.  What they remove stays away: erased patients are
+remembered by a hash that bronze ingestion checks, and silver builds respect
+the retention cut-off.  The files of older releases still hold the removed rows
+until the storage's lifecycle rule deletes them.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from somnolake.plans import gold, medallion, privacy
 from somnolake.sources.tables import AUDIT, RESTRICTED, Lake
+from somnolake.streaming.epochs import EPOCH
 
 ERASURE_LOG = (AUDIT, "erasure_log")
 REIDENTIFICATION_LOG = (AUDIT, "reidentification_log")
@@ -21,6 +24,7 @@ IDENTIFIED_TREND = (RESTRICTED, "patient_ahi_trend_identified")
 def apply_erasure(spark: SparkSession, lake: Lake, requests: DataFrame) -> DataFrame:
     """Remove every patient named by an approved or completed erasure request.
 
+    The patients' hashes are stored first, so that rows landing later stay out.
     Raw layers (bronze, clean, quarantine) drop rows whose identifier matches
     after trimming and upper-casing; pseudonymized layers drop the keys of
     the matching identity-map rows; the identity map drops those rows; fleet
@@ -50,8 +54,16 @@ def apply_erasure(spark: SparkSession, lake: Lake, requests: DataFrame) -> DataF
     if lake.exists(spark, *ERASURE_LOG):
         per_request = per_request.join(lake.read(spark, *ERASURE_LOG).select("request_id"), "request_id", "left_anti")
     per_request = per_request.checkpoint(eager=True)
+    erased = privacy.erased_identifiers(requests).select(F.sha2("_erased_id", 256).alias("patient_hash"))
+    lake.insert_only_merge(erased, *medallion.ERASED_PATIENTS, key="patient_hash")
     for table in (medallion.BRONZE_TABLE, medallion.BACKFILL_TABLE, medallion.CLEAN_TABLE, medallion.QUARANTINE_TABLE):
-        lake.rewrite(spark, *table, lambda df: privacy.without_identifiers(df, requests))
+        batches = lake.exists(spark, *table) and EPOCH in lake.read(spark, *table).columns
+        lake.rewrite(
+            spark,
+            *table,
+            lambda df: privacy.without_identifiers(df, requests),
+            partition_by=[EPOCH] if batches else None,
+        )
     lake.rewrite(
         spark,
         *medallion.SILVER_SESSIONS_TABLE,
@@ -72,7 +84,11 @@ def apply_erasure(spark: SparkSession, lake: Lake, requests: DataFrame) -> DataF
 
 
 def apply_retention(spark: SparkSession, lake: Lake, as_of: str, retention_days: int = privacy.RETENTION_DAYS) -> None:
-    """Drop sessions dated before ``as_of - retention_days`` from silver and gold."""
+    """Drop sessions dated before ``as_of - retention_days`` from silver and gold, now and in later builds."""
+    cutoff = spark.range(1).select(
+        privacy.retention_cutoff(as_of, retention_days).alias("cutoff_date"), F.current_timestamp().alias("applied_at_utc")
+    )
+    lake.append(cutoff, *medallion.RETENTION_LOG)
     lake.rewrite(
         spark,
         *medallion.SILVER_SESSIONS_TABLE,
@@ -89,7 +105,7 @@ def apply_retention(spark: SparkSession, lake: Lake, as_of: str, retention_days:
 
 def _rebuild_fleet(spark: SparkSession, lake: Lake) -> None:
     silver = lake.table(spark, *medallion.SILVER_SESSIONS_TABLE)
-    lake.overwrite(gold.fleet_health(silver).checkpoint(eager=True), *medallion.FLEET_TABLE)
+    lake.overwrite(gold.fleet_health(silver), *medallion.FLEET_TABLE)
 
 
 def reidentify_to_restricted(spark: SparkSession, lake: Lake, requested_by: str) -> None:

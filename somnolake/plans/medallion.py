@@ -9,13 +9,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from somnolake.functions.timestamps import utc_date
 from somnolake.operators.identity import identity_map
 from somnolake.operators.quality import QualityGateError, is_clean, reject_rate_summary
 from somnolake.plans import gold
 from somnolake.plans.sessions import GATE_THRESHOLD, annotate_sessions, silver_events, silver_sessions
 from somnolake.schema import BRONZE_COLUMNS
-from somnolake.sources.tables import BRONZE, GOLD, QUARANTINE, RESTRICTED, SILVER, Lake
+from somnolake.sources.tables import AUDIT, BRONZE, GOLD, QUARANTINE, RESTRICTED, SILVER, Lake
 
 BRONZE_TABLE = (BRONZE, "device_sessions")
 CLEAN_TABLE = (BRONZE, "device_sessions_clean")
@@ -27,6 +29,8 @@ SILVER_EVENTS_TABLE = (SILVER, "device_events")
 COMPLIANCE_TABLE = (GOLD, "patient_compliance_summary")
 TREND_TABLE = (GOLD, "patient_ahi_trend")
 FLEET_TABLE = (GOLD, "device_fleet_health")
+ERASED_PATIENTS = (RESTRICTED, "erased_patients")
+RETENTION_LOG = (AUDIT, "retention_log")
 
 
 @dataclass(frozen=True)
@@ -86,10 +90,15 @@ def build_silver(spark: SparkSession, lake: Lake, salt: str) -> dict[str, int]:
 
     Silver sessions are bucketed by patient_key (as many buckets as shuffle
     partitions), the key of the patient-ordered windows that read them.
+    Sessions before the latest retention cut-off stay out.
     """
     clean = lake.read(spark, *CLEAN_TABLE)
-    lake.overwrite_bucketed(silver_sessions(clean, salt), *SILVER_SESSIONS_TABLE, *silver_bucketing(spark))
-    lake.overwrite(silver_events(clean, salt), *SILVER_EVENTS_TABLE)
+    sessions, events = silver_sessions(clean, salt), silver_events(clean, salt)
+    if lake.exists(spark, *RETENTION_LOG):
+        cutoff = lake.read(spark, *RETENTION_LOG).agg(F.max("cutoff_date")).first()[0]
+        sessions, events = (df.where(utc_date("session_start_utc") >= F.lit(cutoff)) for df in (sessions, events))
+    lake.overwrite(sessions, *SILVER_SESSIONS_TABLE, bucket_by=silver_bucketing(spark))
+    lake.overwrite(events, *SILVER_EVENTS_TABLE)
     return {
         "silver_sessions": lake.read(spark, *SILVER_SESSIONS_TABLE).count(),
         "silver_events": lake.read(spark, *SILVER_EVENTS_TABLE).count(),

@@ -127,6 +127,11 @@ def without_identifiers(df: DataFrame, requests: DataFrame, id_column: str = "pa
     return df.join(ids, normalized_identifier(id_column) == F.col("_erased_id"), "left_anti")
 
 
+def without_erased_patients(df: DataFrame, erased: DataFrame, id_column: str = "patient_id") -> DataFrame:
+    """Rows of patients whose normalized identifier has no hash among ``erased`` (patient_hash)."""
+    return df.join(erased, F.sha2(normalized_identifier(id_column), 256) == F.col("patient_hash"), "left_anti")
+
+
 def retention_cutoff(as_of: str, retention_days: int = RETENTION_DAYS):
     return F.date_sub(F.lit(as_of).cast("date"), retention_days)
 

@@ -1,15 +1,17 @@
 """Layered tables on a shared folder: overwrite, append, insert-only merge.
 
-Tables are Parquet directories under ``<root>/<database>.db/<table>`` and are
-also registered as external tables in the session catalog, so both
-``spark.table("silver.device_sessions")`` and a path read work.  Parquet has
-no transaction log: an overwrite is not atomic and the anti-join merge is safe
-for one writer at a time, so run one pipeline per lake at a time.
+Each replacement of a table is a new release: a Parquet folder
+``<root>/<database>.db/<table>/release-<number>-<id>``.  The newest complete one
+is the table, also under its name in the session catalog
+(``spark.table("silver.device_sessions")``).  The library never deletes older
+releases; a lifecycle rule of the storage may, once no reader uses them.
+Parquet has no transaction log, so run one pipeline per lake at a time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ SILVER = "silver"
 GOLD = "gold"
 RESTRICTED = "phi_restricted"
 AUDIT = "audit"
+RELEASE = "release"
 
 
 @dataclass(frozen=True)
@@ -56,87 +59,82 @@ class Lake:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{loc}'")
         return db
 
+    def release(self, spark: SparkSession, layer: str, table: str) -> str | None:
+        """Folder of the table's newest complete release; None before the first one.
+
+        Spark puts ``_SUCCESS`` into a folder once all its rows are stored, so
+        a release whose write failed is never read.
+        """
+        sc = spark.sparkContext
+        marks = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, table)}/{RELEASE}-*/_SUCCESS")
+        found = marks.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(marks)
+        return max((f.getPath().getParent().toString() for f in found or []), default=None)
+
     def register(self, spark: SparkSession, layer: str, table: str) -> None:
-        """Register the table's folder in the catalog if it is not there yet."""
+        """Let the table's name show the newest release with all files added to it."""
         self.ensure_database(spark, layer)
         if not spark.catalog.tableExists(self.name(layer, table)):
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._quoted(layer, table)} "
-                f"USING {self.fmt} LOCATION '{self.path(layer, table)}'"
+                f"USING {self.fmt} LOCATION '{self.release(spark, layer, table)}'"
             )
         else:
             spark.sql(f"REFRESH TABLE {self._quoted(layer, table)}")
+        if any(c.isPartition for c in spark.catalog.listColumns(self.name(layer, table))):
+            spark.catalog.recoverPartitions(self.name(layer, table))
 
     def _quoted(self, layer: str, table: str) -> str:
         return f"`{self.database(layer)}`.`{table}`"
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        return path_has_data(spark, self.path(layer, table), self.fmt)
+        folder = self.release(spark, layer, table)
+        return folder is not None and path_has_data(spark, folder, self.fmt)
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        return spark.read.format(self.fmt).load(self.path(layer, table))
+        return spark.read.format(self.fmt).load(self.release(spark, layer, table) or self.path(layer, table))
 
-    def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> None:
-        """Replace the table's rows (and schema) with ``df``; creates it if missing.
-
-        Never overwrite a table the same plan reads from.
-        """
-        spark = df.sparkSession
-        self.ensure_database(spark, layer)
-        if partition_by:
-            w = df.hint("rebalance", *partition_by).write.mode("overwrite").format(self.fmt).partitionBy(*partition_by)
-        else:
-            w = df.write.mode("overwrite").format(self.fmt)
-        w.save(self.path(layer, table))
-        # The catalog keeps columns and partitions of the old rows; dropping an external table leaves its files.
-        spark.sql(f"DROP TABLE IF EXISTS {self._quoted(layer, table)}")
-        self.register(spark, layer, table)
-        if partition_by:
-            spark.catalog.recoverPartitions(self.name(layer, table))
-
-    def rewrite(
+    def overwrite(
         self,
-        spark: SparkSession,
+        df: DataFrame,
         layer: str,
         table: str,
-        transform,
+        partition_by: list[str] | None = None,
         bucket_by: tuple[str, int] | None = None,
     ) -> None:
-        """Replace a table with ``transform(current rows)``.
-
-        The new rows are first materialized with ``checkpoint()`` in the
-        shared checkpoint folder, which cuts the lineage back to the table, so
-        the overwrite never reads the files it replaces.  A bucketed table
-        must be rewritten with its ``bucket_by`` (column, buckets) so the
-        catalog's bucket layout stays true.
-        """
-        if not self.exists(spark, layer, table):
-            return
-        new = transform(self.read(spark, layer, table)).checkpoint(eager=True)
-        if bucket_by:
-            self.overwrite_bucketed(new, layer, table, *bucket_by)
-        else:
-            self.overwrite(new, layer, table)
+        """Replace the table's rows, columns and layout with those of ``df``; creates it if missing.
 
-    def overwrite_bucketed(self, df: DataFrame, layer: str, table: str, column: str, buckets: int) -> None:
-        """Replace a table with rows hash-bucketed (and sorted) by ``column``.
+        The rows go to a new release folder, and the table's name moves there
+        once they are complete.  Until then readers see the old rows, also when
+        the write fails, so ``df`` may read the table that it replaces.
 
+        With ``bucket_by`` (column, buckets) rows are hash-bucketed and sorted.
         Readers through the catalog (``Lake.table``) get the bucketing as the
-        scan's partitioning, so windows and aggregations keyed by ``column``
-        run without a shuffle.  Rows are first hash-partitioned into the same
-        number of partitions, which writes one file per bucket.
+        scan's partitioning, so windows and aggregations keyed by the column
+        run without a shuffle.
         """
         spark = df.sparkSession
         self.ensure_database(spark, layer)
-        (
-            df.repartition(buckets, column)
-            .write.mode("overwrite")
-            .format(self.fmt)
-            .bucketBy(buckets, column)
-            .sortBy(column)
-            .option("path", self.path(layer, table))
-            .saveAsTable(self.name(layer, table))
-        )
+        last = self.release(spark, layer, table)
+        number = int(last.rsplit("-", 2)[1]) + 1 if last else 1
+        if partition_by:
+            writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        elif bucket_by:
+            column, buckets = bucket_by
+            # Partitioned like the buckets, each bucket becomes one file.
+            writer = df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+        else:
+            writer = df.write
+        folder = f"{self.path(layer, table)}/{RELEASE}-{number:08d}-{uuid4().hex[:8]}"
+        incoming = f"{table}_incoming"
+        writer.mode("overwrite").format(self.fmt).option("path", folder).saveAsTable(self.name(layer, incoming))
+        # Dropping an external table leaves its files.
+        spark.sql(f"DROP TABLE IF EXISTS {self._quoted(layer, table)}")
+        spark.sql(f"ALTER TABLE {self._quoted(layer, incoming)} RENAME TO {self._quoted(layer, table)}")
+
+    def rewrite(self, spark: SparkSession, layer: str, table: str, transform, **layout) -> None:
+        """Replace a stored table with ``transform(current rows)``; ``layout`` as in ``overwrite``."""
+        if self.exists(spark, layer, table):
+            self.overwrite(transform(self.read(spark, layer, table)), layer, table, **layout)
 
     def table(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         """The table through the catalog when registered (keeps bucketing), else by path."""
@@ -145,10 +143,14 @@ class Lake:
         return self.read(spark, layer, table)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
+        """Add rows to the newest release; creates the table if missing."""
         spark = df.sparkSession
-        self.ensure_database(spark, layer)
-        df.write.mode("append").format(self.fmt).save(self.path(layer, table))
-        self.register(spark, layer, table)
+        folder = self.release(spark, layer, table)
+        if folder is None:
+            self.overwrite(df, layer, table)
+        else:
+            df.write.mode("append").format(self.fmt).save(folder)
+            self.register(spark, layer, table)
 
     def insert_only_merge(self, source: DataFrame, layer: str, table: str, key: str) -> None:
         """Insert the source rows whose ``key`` is not in the table yet; never update.
@@ -226,7 +228,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def run_lake(spark: SparkSession, job: str) -> Lake:
     """A fresh, isolated lake for one job run below the shared root."""
-    import uuid
-
-    token = uuid.uuid4().hex[:12]
+    token = uuid4().hex[:12]
     return Lake(root=f"{lake_root(spark).rstrip('/')}/somnolake/{job}-{token}", prefix=f"{job}_{token}_")
