@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from somnolake.functions.clinical import round_half_up
 from somnolake.functions.timestamps import parse_iso_timestamp
 from somnolake.operators.quality import QualityGateError, reject_rate_summary
-from somnolake.plans import audit, events as ev, fleet, gold, medallion, models, privacy, therapy
+from somnolake.plans import audit, events as ev, extracts, fleet, gold, medallion, models, privacy, therapy
 from somnolake.plans.sessions import (
     GATE_THRESHOLD,
     annotate_sessions,
@@ -24,6 +24,7 @@ from somnolake.plans.sessions import (
     filter_plausible,
     silver_events,
     silver_sessions,
+    silver_sessions_with_clocks,
     silver_sessions_with_events,
     split_sessions,
 )
@@ -185,6 +186,14 @@ def patient_night_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return therapy.patient_night_usage(silver(spark, data_dir))
 
 
+def payer_trial_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return therapy.payer_trial(patient_night_usage(spark, data_dir))
+
+
+def oximetry_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.oximetry_trend(silver_sessions_with_events(clean(spark, data_dir), salt_for(spark)))
+
+
 def adherence_rolling_30day(spark: SparkSession, data_dir: str) -> DataFrame:
     return therapy.adherence_rolling(therapy.patient_night_usage(silver(spark, data_dir)))
 
@@ -377,7 +386,8 @@ def patient_device_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- privacy ------------------------------------------------------------------
 
 RETENTION_AS_OF = "2026-03-01"
-IDENTITY_RUN_CUTOFF = "2026-03-01T00:00:00Z"
+RETENTION_CUTOFF = "2026-01-15"
+SECOND_RUN_FROM = "2026-03-01T00:00:00Z"
 
 
 def salted_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,7 +429,7 @@ def identity_map_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two merges into a new map: rows landed before the cutoff, then all clean rows."""
     lake = run_lake(spark, "identity")
     c = clean(spark, data_dir)
-    medallion.merge_identity_map(c.where(F.col("_ingested_at_utc") < F.lit(IDENTITY_RUN_CUTOFF).cast("timestamp")), lake, salt_for(spark))
+    medallion.merge_identity_map(c.where(F.col("_ingested_at_utc") < F.lit(SECOND_RUN_FROM).cast("timestamp")), lake, salt_for(spark))
     medallion.merge_identity_map(c, lake, salt_for(spark))
     return lake.read(spark, *medallion.IDENTITY_TABLE)
 
@@ -454,6 +464,47 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(spark, *medallion.SILVER_SESSIONS_TABLE)
 
 
+def lasting_erasure_and_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after two arrivals of files, with erasures and a retention cut between them.
+
+    What the first run removed stays away when the second rebuilds every layer.
+    """
+    from somnolake.plans.erasure import apply_erasure, apply_retention
+    from somnolake.streaming.bronze import store_batch
+
+    lake, rows = run_lake(spark, "lasting_erasure"), bronze(spark, data_dir)
+    early = F.col("_ingested_at_utc") < F.lit(SECOND_RUN_FROM).cast("timestamp")
+    store_batch(rows.where(early), 0, lake)
+    medallion.run_after_ingest(spark, lake, salt_for(spark), threshold=1.0)
+    apply_erasure(spark, lake, read_table(spark, data_dir, ERASURE_TABLE))
+    apply_retention(spark, lake, RETENTION_CUTOFF, retention_days=0)
+    store_batch(rows.where(~early), 1, lake)
+    medallion.run_after_ingest(spark, lake, salt_for(spark), threshold=1.0)
+    return lake.read(spark, *medallion.SILVER_SESSIONS_TABLE)
+
+
+def silver_release_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named silver table after a release with device, local and UTC start times replaced it."""
+    lake, rows = run_lake(spark, "silver_release"), clean(spark, data_dir)
+    lake.overwrite(silver_sessions(rows, salt_for(spark)), *medallion.SILVER_SESSIONS_TABLE)
+    lake.overwrite(silver_sessions_with_clocks(rows, salt_for(spark)), *medallion.SILVER_SESSIONS_TABLE)
+    return spark.table(lake.name(*medallion.SILVER_SESSIONS_TABLE))
+
+
+def safe_harbor_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consented sessions for sharing outside the organisation, without identifiers or dates."""
+    return extracts.safe_harbor_extract(spark, run_lake(spark, "safe_harbor"), research_consent_sessions(spark, data_dir))
+
+
+def ehr_results_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the second of two exports to the health record system sends."""
+    lake, rows, salt = run_lake(spark, "results_delta"), clean(spark, data_dir), salt_for(spark)
+    medallion.merge_identity_map(rows, lake, salt)
+    early = rows.where(F.col("_ingested_at_utc") < F.lit(SECOND_RUN_FROM).cast("timestamp"))
+    extracts.export_results(spark, lake, silver_sessions(early, salt))
+    return extracts.export_results(spark, lake, silver_sessions(rows, salt))
+
+
 def reidentify_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend rows with the real identifier, written to the restricted database and audited."""
     from somnolake.plans.erasure import reidentify_to_restricted

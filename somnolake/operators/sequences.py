@@ -102,3 +102,17 @@ def running_max_before(
     carry = tops.select(*partition, b, F.max("__top").over(w_b).alias("__carry"))
     d = d.join(carry, on=[*partition, b], how="left")
     return d.withColumn(out, F.greatest(F.col(out), F.col("__carry"))).drop(b, "__carry")
+
+
+def with_trailing_rows(df: DataFrame, order: Column, span: int, block: int) -> DataFrame:
+    """Deal rows into blocks of the order value, each with the rows that trailing frames at its start reach.
+
+    Adds ``_block`` and ``_copy``.  A window partitioned by (key, ``_block``)
+    over a range of at most ``span`` then sees what one over the whole key
+    would, in tasks of bounded length; keep its rows where ``_copy`` is 0.
+    Only the last ``span`` of each block is copied into the next.
+    """
+    at = F.floor(order / F.lit(block))
+    reaches_next = order - at * block >= F.lit(block - span)
+    blocks = F.when(reaches_next, F.array(at, at + 1)).otherwise(F.array(at))
+    return df.select("*", F.posexplode(blocks).alias("_copy", "_block"))

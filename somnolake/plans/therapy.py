@@ -359,3 +359,41 @@ def mask_change_effect(silver: DataFrame, sessions: int = 7) -> DataFrame:
         "sessions_before",
         "sessions_after",
     )
+
+
+def payer_trial(usage: DataFrame, trial_days: int = 90, window_nights: int = 30, needed: int = ADHERENT_NIGHTS) -> DataFrame:
+    """Per patient, whether enough good nights fell within some stretch of the payer's trial.
+
+    The trial starts on the patient's first date; a good night has four hours
+    of use.  A trial not met yet is open while good nights on all dates still
+    to come could meet it.  The good nights of one trial are few, so they are
+    held as an array of day numbers.
+    """
+    first = F.min("session_date").over(Window.partitionBy("patient_key"))
+    day = F.date_diff("session_date", "first_date")
+    good = (day < trial_days) & (F.col("total_minutes") >= COMPLIANT_MINUTES)
+    trials = (
+        usage.withColumn("first_date", first)
+        .groupBy("patient_key", "first_date")
+        .agg(F.sort_array(F.collect_list(F.when(good, day))).alias("_good"))
+        .withColumn("_seen", F.date_diff(usage.agg(F.max("session_date")).scalar(), "first_date"))
+    )
+
+    def ending_at(days: Column) -> Column:
+        """Good nights in the stretch that ends at each good night."""
+        return F.transform(days, lambda d: F.size(F.filter(days, lambda e: (e <= d) & (e > d - window_nights))))
+
+    to_come = F.when(F.col("_seen") < trial_days - 1, F.sequence(F.col("_seen") + 1, F.lit(trial_days - 1)))
+    possible = F.concat("_good", F.coalesce(to_come, F.array().cast("array<int>")))
+    met_at = F.array_min(F.filter(F.arrays_zip(F.col("_good").alias("day"), ending_at(F.col("_good")).alias("n")), lambda x: x["n"] >= needed))
+    return trials.select(
+        "patient_key",
+        "first_date",
+        F.date_add("first_date", trial_days - 1).alias("deadline"),
+        F.date_add("first_date", met_at["day"]).alias("met_on"),
+        F.coalesce(F.array_max(ending_at(F.col("_good"))), F.lit(0)).alias("best_nights"),
+        F.when(met_at.isNotNull(), "met")
+        .when(F.array_max(ending_at(possible)) >= needed, "open")
+        .otherwise("missed")
+        .alias("status"),
+    )

@@ -633,6 +633,52 @@ SELECT record_id, patient_key, device_id, session_start_utc, CAST(coalesce(len(d
   coalesce(list_sum(list_transform(d, lambda e: coalesce(e.duration_seconds, 0.0))), 0.0) / (duration_minutes * 60.0) AS desat_time_share
 FROM s"""
 
+OXIMETRY_TREND_SQL = f"""{_LAYERS.replace('patient_id, events)', 'patient_id)')},
+hypoxic AS (
+  SELECT *, coalesce(list_sum(list_transform(
+      list_filter(events, lambda e: lower({_trim('e.event_type')}) = 'desaturation'
+                  AND e.spo2_min_pct < 88 AND NOT isnan(e.spo2_min_pct) AND e.duration_seconds > 0 AND NOT isnan(e.duration_seconds)),
+      lambda e: e.duration_seconds)), 0) / 60 AS hypoxic_minutes
+  FROM silver)
+SELECT patient_key, device_id, session_start_utc, CAST(session_start_utc AS DATE) AS session_date, hypoxic_minutes,
+  avg(hypoxic_minutes) OVER week AS hypoxic_7night_avg, {_round2('avg(ahi) OVER week')} AS ahi_7night_avg
+FROM hypoxic
+WINDOW week AS (PARTITION BY patient_key ORDER BY floor(epoch(session_start_utc))::BIGINT RANGE BETWEEN 518400 PRECEDING AND CURRENT ROW)"""
+
+PAYER_TRIAL_COMPLIANCE_SQL = f"""
+WITH usage AS ({PATIENT_NIGHT_USAGE_SQL}),
+trials AS (SELECT patient_key, min(session_date) AS first_date, (SELECT max(session_date) FROM usage) AS data_end FROM usage GROUP BY 1),
+nights AS (
+  SELECT patient_key, first_date, d::DATE AS d, u.total_minutes >= 240 IS TRUE AS good, good OR d > data_end AS possible
+  FROM (SELECT *, unnest(generate_series(first_date, first_date + 89, INTERVAL 1 DAY)) AS d FROM trials)
+  LEFT JOIN (SELECT patient_key, session_date AS d, total_minutes FROM usage) u USING (patient_key, d)),
+counted AS (
+  SELECT *, count(*) FILTER (WHERE good) OVER month AS n, count(*) FILTER (WHERE possible) OVER month AS n_possible
+  FROM nights WINDOW month AS (PARTITION BY patient_key ORDER BY d ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+SELECT patient_key, first_date, (first_date + 89)::DATE AS deadline, min(d) FILTER (WHERE n >= 21) AS met_on,
+  max(n)::INTEGER AS best_nights,
+  CASE WHEN max(n) >= 21 THEN 'met' WHEN max(n_possible) >= 21 THEN 'open' ELSE 'missed' END AS status
+FROM counted GROUP BY patient_key, first_date"""
+
+LASTING_ERASURE_AND_RETENTION_SQL = _LAYERS.replace("FROM device_exports)", f"""FROM device_exports
+  WHERE patient_id IS NULL OR upper({_trim('patient_id')}) NOT IN (
+    SELECT upper({_trim('patient_id')}) FROM erasure_requests
+    WHERE request_type = 'erasure' AND status IN ('approved', 'completed')))""") + """
+SELECT * FROM silver WHERE CAST(session_start_utc AS DATE) >= DATE '2026-01-15'"""
+
+_RESULTS = """SELECT patient_id, device_id, session_start_utc, session_end_utc, duration_minutes, ahi FROM silver
+  JOIN (SELECT DISTINCT patient_id, sha256(patient_id || 'test-salt') AS patient_key FROM clean) USING (patient_key)"""
+
+EHR_RESULTS_DELTA_SQL = f"""
+WITH sent AS ({_LAYERS.replace("FROM device_exports)", "FROM device_exports WHERE landed_at_utc < '2026-03-01T00:00:00Z')")} {_RESULTS}),
+current AS ({_LAYERS} {_RESULTS})
+SELECT c.*, 'final' AS status FROM current c ANTI JOIN sent USING (patient_id, device_id, session_start_utc)
+UNION ALL
+SELECT c.*, 'amended' FROM current c JOIN sent s USING (patient_id, device_id, session_start_utc)
+WHERE (c.session_end_utc, c.duration_minutes, c.ahi) IS DISTINCT FROM (s.session_end_utc, s.duration_minutes, s.ahi)
+UNION ALL
+SELECT s.*, 'entered-in-error' FROM sent s ANTI JOIN current USING (patient_id, device_id, session_start_utc)"""
+
 
 def oracle_statements() -> dict[str, str]:
     """Job name to its reference SQL."""
@@ -697,4 +743,8 @@ def oracle_statements() -> dict[str, str]:
         "session_duration_mismatch": SESSION_DURATION_MISMATCH_SQL,
         "mask_change_effect": MASK_CHANGE_EFFECT_SQL,
         "nightly_oximetry_profile": NIGHTLY_OXIMETRY_PROFILE_SQL,
+        "oximetry_trend": OXIMETRY_TREND_SQL,
+        "payer_trial_compliance": PAYER_TRIAL_COMPLIANCE_SQL,
+        "lasting_erasure_and_retention": LASTING_ERASURE_AND_RETENTION_SQL,
+        "ehr_results_delta": EHR_RESULTS_DELTA_SQL,
     }
