@@ -145,8 +145,10 @@ def sentence_words(texts: DataFrame) -> DataFrame:
     return texts.select("text", "toxic").mapInPandas(of, "word string, sentence long, source long, toxic int")
 
 
-def fit(labelled: DataFrame, sample: int = 8000, words: int = 40_000) -> Model:
-    """Train on the sentences of at most ``sample`` labelled texts (doc_id, text, toxic 0 or 1).
+def fit(documents: DataFrame, labels: DataFrame, sample: int = 8000, words: int = 40_000) -> Model:
+    """Train on the sentences of at most ``sample`` documents with a label (doc_id, toxic 0 or 1).
+
+    The sample is drawn from ids alone and broadcast, so no text is shuffled.
 
     A word found in toxic sentences more often than chance explains is a
     positive example, other common words are negative.  A word counts once for
@@ -154,8 +156,8 @@ def fit(labelled: DataFrame, sample: int = 8000, words: int = 40_000) -> Model:
     squared-hinge machine is solved there, then written as one weight for each
     subsequence, which gives the same scores without the landmarks.
     """
-    drawn = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample)
-    chosen = labelled.join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    drawn = documents.select("doc_id").join(labels, "doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample)
+    chosen = documents.join(F.broadcast(drawn), "doc_id").select("text", "toxic")
     first = sentence_words(chosen).groupBy("word", "sentence").agg(F.min(F.struct("source", "toxic")).alias("first")).select("word", "first.*")
     counts = first.distinct().groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     found = counts.where(F.col("toxic") + F.col("clean") >= FEWEST_TEXTS).orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(words).toPandas()
@@ -215,7 +217,7 @@ def held_out(doc_id: str = "doc_id", parts: int = 5):
 def learn(documents: DataFrame, labels: DataFrame) -> Model:
     """Model of the labels (0 or 1; others do not count) of the documents that are not held out."""
     known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    return fit(documents.select("doc_id", "text").where(~held_out()).join(known, "doc_id"))
+    return fit(documents.select("doc_id", "text").where(~held_out()), known)
 
 
 def probability(model: Model):
