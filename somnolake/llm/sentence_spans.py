@@ -16,12 +16,45 @@ from somnolake.sources.tables import cut_lineage
 
 #: A sentence ends after closing punctuation before white space, and at every line end.
 BREAK = re.compile(r"(?<=[.!?])[^\S\n]+|\s*\n\s*")
+#: A long sentence is cut at least once in so many words.  With 16, any 50 words hold two whole parts.
+CUT_WORDS = 16
 MIN_SENTENCES = 2
 MIN_BYTES = 80
 
 
 def sentence_starts(text: str) -> list[int]:
-    return [0, *(m.end() for m in BREAK.finditer(text) if 0 < m.end() < len(text))]
+    """Where sentences and the parts of long sentences start.
+
+    Of every ``CUT_WORDS`` words in a row inside a sentence, the one with the
+    smallest hash starts a part, the last one if several are equal.  So the
+    cuts in a passage follow from its own words, even if it begins or ends
+    within a sentence.
+    """
+    starts = [0, *(m.end() for m in BREAK.finditer(text) if 0 < m.end() < len(text))]
+    places, hashes = _words(text)
+    if len(places) < CUT_WORDS:
+        return starts
+    sentence = np.searchsorted(starts, places, "right")
+    whole = sentence[: 1 - CUT_WORDS] == sentence[CUT_WORDS - 1 :]
+    least, width = hashes << np.uint64(32) | np.arange(len(places), 0, -1).astype(np.uint64), 1
+    while width < CUT_WORDS:
+        step = min(width, CUT_WORDS - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    cuts = len(places) - (least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    cuts = cuts[(cuts > 0) & (sentence[cuts] == sentence[cuts - 1])]
+    return np.union1d(starts, places[cuts]).tolist() if len(cuts) else starts
+
+
+def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Place and 32-bit hash of every word; words of the same letters share a hash."""
+    letters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+    inside = letters > 32
+    places = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    if not len(places):
+        return places, letters[:0]
+    mixed = letters * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) * inside
+    return places, np.add.reduceat(mixed, places) * np.uint64(0x94D049BB133111EB) >> np.uint64(32)
 
 
 def sentence_runs(text: str, min_sentences: int, min_bytes: int) -> Iterator[tuple[int, int, int]]:
@@ -75,6 +108,9 @@ def remove_repeats(
     are joined by hash against the first places of repeated runs only, so a
     passage that very many documents share is no group that one task must hold.
 
+    Long sentences count as several, so a passage of 50 words or more goes even
+    if it is part of a single sentence, except for words next to its first and last cut.
+
     Returns the documents with the shortened text and ``removed_sentences``.
     All rows stay; a full copy of an earlier document ends up empty.  Rows
     that share a doc_id count as one document, and rows with a NULL doc_id or

@@ -43,6 +43,18 @@ def test_equals_plain_comparison(spark):
     assert passage in rows[first].text and not any(passage[60:200] in rows[i].text for i in range(first + 1, first + 6))
 
 
+def test_passage_within_one_long_sentence_goes(spark):
+    words = [prose(s, 40).replace(".", "").lower().split() for s in range(60)]
+    passages = [w[:50] for w in words[:20]]
+    texts = [" ".join([*words[20 + i][: 7 + i], *p, *words[40 + i][:30]]) for i, p in enumerate(passages)]
+    texts += [" ".join([*words[40 + i][40 : 60 + i], *p, *words[20 + i][60:75]]) for i, p in enumerate(passages)]
+    rows = {r.doc_id: r for r in remove_repeats(documents(spark, texts)).collect()}
+    for i, p in enumerate(passages):
+        assert rows[i].text == texts[i]
+        assert " ".join(p[20:26]) not in rows[20 + i].text
+        assert set(texts[20 + i].split()) - set(p) <= set(rows[20 + i].text.split())
+
+
 def test_empty_table_null_and_repeated_ids(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
     text = prose(1)
