@@ -58,18 +58,22 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sentence_runs(text: str, min_sentences: int, min_bytes: int) -> Iterator[tuple[int, int, int]]:
-    """(first sentence, sentences, hash) of the shortest run from each sentence that is long enough.
+    """(first sentence, sentences, hash) of the shortest runs that are long enough from each sentence, and up to each.
 
-    White space around sentences does not count.  The length in bytes keeps
-    runs of one-word sentences from matching by chance.
+    The runs up to a sentence cover the end of a passage whose last sentences
+    are too short for a run of their own.  White space around sentences
+    does not count.  The length in bytes keeps runs of one-word sentences from
+    matching by chance.
     """
     starts = sentence_starts(text)
     sentences = [text[a:b].strip().encode() for a, b in zip(starts, [*starts[1:], len(text)])]
     ends = np.cumsum([0, *map(len, sentences)])
     enough = np.maximum(np.searchsorted(ends, ends[:-1] + min_bytes), np.arange(len(sentences)) + min_sentences)
-    for first, end in enumerate(enough.tolist()):
-        if end > len(sentences):
-            break
+    rest = np.setdiff1d(np.arange(1, len(ends)), enough)
+    last = np.minimum(np.searchsorted(ends, ends[rest] - min_bytes, "right") - 1, rest - min_sentences)
+    for first, end in [*enumerate(enough.tolist()), *zip(last.tolist(), rest.tolist())]:
+        if first < 0 or end > len(sentences):
+            continue
         yield first, end - first, xxhash.xxh64_intdigest(b"\n".join(sentences[first:end]))
 
 
@@ -109,7 +113,7 @@ def remove_repeats(
     passage that very many documents share is no group that one task must hold.
 
     Long sentences count as several, so a passage of 50 words or more goes even
-    if it is part of a single sentence, except for words next to its first and last cut.
+    if it is part of a single sentence, except for up to 15 words at each end.
 
     Returns the documents with the shortened text and ``removed_sentences``.
     All rows stay; a full copy of an earlier document ends up empty.  Rows

@@ -7,6 +7,15 @@ def sentences(text):
     return [text[a:b].strip() for a, b in zip(starts, starts[1:])]
 
 
+def plain_runs(parts):
+    """The shortest long enough run from each sentence and up to each, in order."""
+    enough = lambda i, j: j - i >= 2 and sum(len(p.encode()) for p in parts[i:j]) >= 80
+    n = len(parts)
+    after = {(i, next((j for j in range(i + 2, n + 1) if enough(i, j)), 0)) for i in range(n)}
+    before = {(next((i for i in range(j - 2, -1, -1) if enough(i, j)), n), j) for j in range(n + 1)}
+    return sorted((i, j) for i, j in after | before if i < j)
+
+
 def plain_removal(texts):
     """All runs of all documents in order, compared one by one."""
     seen, out = set(), []
@@ -15,14 +24,10 @@ def plain_removal(texts):
             out.append(None)
             continue
         parts, gone = sentences(text), set()
-        for i in range(len(parts)):
-            j = i + 2
-            while j <= len(parts) and sum(len(p.encode()) for p in parts[i:j]) < 80:
-                j += 1
-            if j <= len(parts):
-                run = tuple(parts[i:j])
-                gone |= set(range(i, j)) if run in seen else set()
-                seen.add(run)
+        for i, j in plain_runs(parts):
+            run = tuple(parts[i:j])
+            gone |= set(range(i, j)) if run in seen else set()
+            seen.add(run)
         out.append([p for i, p in enumerate(parts) if i not in gone])
     return out
 
@@ -55,6 +60,12 @@ def test_passage_within_one_long_sentence_goes(spark):
         assert set(texts[20 + i].split()) - set(p) <= set(rows[20 + i].text.split())
 
 
+def test_both_ends_of_a_copy_go(spark):
+    copy = f"Yes. No. {prose(5, 6)} Then on. The end."
+    rows = {r.doc_id: r.text for r in remove_repeats(documents(spark, [copy, copy, f"{prose(6)} {copy} {prose(7)}"])).collect()}
+    assert rows == {0: copy, 1: "", 2: f"{prose(6)} {prose(7)}"}
+
+
 def test_empty_table_null_and_repeated_ids(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
     text = prose(1)
