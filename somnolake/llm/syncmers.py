@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ANCHORS_KEPT = 64
+#: Words in a k-mer; two of so many k-mers are anchors on average.
+ANCHOR_WORDS = 5
 ROWS_PER_RANGE = 512
 MAX_RANGES = 65_536
 QUANTILES = 64
@@ -19,48 +20,54 @@ def _let(value: Column, use) -> Column:
 
 
 def closed_syncmers(text: Column) -> Column:
-    """Array of (at, anchor): the three-word k-mers whose smallest word hash is their first or last word's.
+    """Array of (at, anchor): the k-mers of words whose smallest word hash is their first or last word's.
 
     Whether a k-mer is chosen depends on its own words alone, so a passage has
     the same anchors wherever it stands; ``at`` is the first word's place, for
-    matching by position.  A k-mer with a smallest word in the middle is
-    skipped, which never happens twice in a row.
+    matching by position.  Of ``ANCHOR_WORDS - 1`` k-mers in a row one at least
+    is chosen, so every stretch of a text has anchors.
     """
-    return _let(_word_hashes(text), lambda h: F.filter(F.transform(h, lambda a, i: F.struct(i.alias("at"), _anchor(h, a, i).alias("anchor"))), lambda x: x["anchor"].isNotNull()))
+    return _let(_word_hashes(text), _chosen)
 
 
 def _word_hashes(text: Column) -> Column:
     return F.transform(F.split(text, r"\s+"), lambda w: F.hash(w))
 
 
+def _chosen(hashes: Column) -> Column:
+    anchors = F.transform(hashes, lambda a, i: F.struct(i.alias("at"), _anchor(hashes, a, i).alias("anchor")))
+    return F.filter(anchors, lambda x: x["anchor"].isNotNull())
+
+
 def _anchor(hashes: Column, first: Column, i: Column) -> Column:
-    middle, last = F.get(hashes, i + 1), F.get(hashes, i + 2)
-    return F.when(last.isNotNull() & (F.least(first, last) <= middle), F.hash(first, middle, last))
+    *middle, last = [F.get(hashes, i + n) for n in range(1, ANCHOR_WORDS)]
+    return F.when(last.isNotNull() & (F.least(first, last) <= F.least(*middle)), F.hash(first, *middle, last))
 
 
 def sketch(text: Column) -> Column:
-    """The smallest distinct anchors of a whole text, ascending; texts under three words have one anchor for all.
+    """All anchors of a text with their places; texts too short for a k-mer have one anchor for all.
 
-    Every anchor of the text competes, so the length is bounded without
-    favouring any part of it.  A text without words gives an empty array.
+    A text without words gives an empty array.
     """
+    whole = lambda h: F.array(F.struct(F.lit(0).alias("at"), F.hash(h).alias("anchor")))
+    found = lambda h: _let(_chosen(h), lambda a: F.when(F.size(a) > 0, a).otherwise(whole(h)))
+    return F.when(text.rlike(r"\S"), _let(_word_hashes(text), found)).otherwise(F.array().cast("array<struct<at:int,anchor:int>>"))
 
-    def smallest(h: Column) -> Column:
-        anchors = F.array_compact(F.transform(h, lambda a, i: _anchor(h, a, i)))
-        return _let(anchors, lambda a: F.when(F.size(a) > 0, F.slice(F.sort_array(F.array_distinct(a)), 1, ANCHORS_KEPT)).otherwise(F.array(F.hash(h))))
 
-    return F.when(~text.rlike(r"\S"), F.array().cast("array<int>")).otherwise(_let(_word_hashes(text), smallest))
+def as_text(anchors: Column) -> Column:
+    """Nine hex digits an anchor: one for the words since the anchor before, eight for its hash."""
 
+    def digits(x: Column, i: Column) -> Column:
+        step = x["at"] - F.when(i > 0, F.get(anchors, i - 1)["at"]).otherwise(0)
+        return F.lower(F.concat(F.hex(step), F.lpad(F.hex(x["anchor"].cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")))
 
-def as_text(anchors: Column) -> Column:
-    return F.array_join(F.transform(anchors, lambda a: F.lower(F.lpad(F.hex(a.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0"))), "")
+    return F.array_join(F.transform(anchors, digits), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors among all anchors of two texts, from their sketches."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, ANCHORS_KEPT)
-    shared = lambda u: F.size(F.array_intersect(u, F.array_intersect(a, b))) / F.size(u)
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(_let(union, shared))
+    """Share of common anchors among all distinct anchors of two texts, wherever they stand."""
+    a, b = a["anchor"], b["anchor"]
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
 
 
 def with_next(rows: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
@@ -104,16 +111,18 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """Fingerprint every whole text and an edited copy whose second half comes from the next document.
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited and near_next.  A NULL text is empty; empty texts have an empty
+    near_edited and near_next.  Fingerprints hold every anchor of the text, so they
+    grow with it.  A NULL text is empty; empty texts have an empty
     fingerprint and are alike.  Rows that repeat a doc_id follow each other in
     the order of their texts; a lone document is its own successor.
     """
     text = F.coalesce("text", F.lit(""))
-    own = documents.select("doc_id", text.alias("text")).withColumns({"n_chars": F.char_length("text").cast("long"), "own": sketch(F.col("text"))})
+    texts = documents.select("doc_id", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
-    pairs = with_next(own, "doc_id", ["text"], ["text", "own"]).select("doc_id", "n_chars", "own", "next_own", edited.alias("edited"))
-    return pairs.withColumn("changed", sketch(F.col("edited"))).select(
+    pairs = with_next(texts, "doc_id", ["text"], ["text"]).withColumn("edited", edited)
+    sketches = {"own": sketch(F.col("text")), "next_own": sketch(F.col("next_text")), "changed": sketch(F.col("edited"))}
+    return pairs.withColumns(sketches).select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),

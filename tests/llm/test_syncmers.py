@@ -31,6 +31,16 @@ def test_anchors_follow_a_passage_to_another_place(spark):
     assert all(there[a] == at + 3 for a, at in here.items())
 
 
+def test_long_texts_keep_small_edits_and_shared_passages(spark):
+    words, other, passage = prose(1, 1500).split(), prose(2, 1500).split(), prose(3, 20).split()
+    edits = [[*words[:at], "edited", *words[at + 1 :]] for at in range(500, 10_000, 1000)]
+    shared = [[*words[:4000], *passage, *words[4000:]], [*other[:9000], *passage, *other[9000:]]]
+    rows = fingerprint_documents(documents(spark, [" ".join(w) for w in [words, *edits, *shared]])).orderBy("doc_id").collect()
+    assert len({r.fingerprint for r in rows}) == len(rows)
+    assert all(0.99 < r.near_next < 1 for r in rows[: len(edits)])
+    assert 0.002 < rows[-2].near_next < 0.05
+
+
 def test_next_row_over_uneven_keys(spark):
     ids = [*range(3000), *range(10**12, 10**12 + 50), -7]
     rows = with_next(spark.createDataFrame([(i,) for i in ids], "k long").repartition(5), "k", [], ["k"]).collect()
