@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -96,16 +97,67 @@ class Page:
                 inside[self.parents[i]].append(found[i])
         return found
 
-    def other_part(self, i: int) -> bool:
-        """Whether an element is a menu, advert, sidebar or another part that its tag or names give away."""
+    def other_parts(self) -> list[bool]:
+        """Whether each element is a menu, advert, sidebar or another part that its tag or names give away.
+
+        An element that holds the article, or most of its paragraphs, never is.
+        Nor does a tag or name count that marks most of them piece by piece, as
+        page builders do that call every block a widget.
+        """
+        marks = [self._marks(i) for i in range(len(self.tags))]
+        own = self._prose(self.within(lambda i: bool(marks[i])))
+        held = own[:]
+        for i in range(len(held) - 1, 0, -1):
+            held[self.parents[i]] += held[i]
+        mains = {p for i, tag in enumerate(self.tags) if tag == "main" for p in self._around(i)}
+        marks = [set() if 2 * h > held[0] or i in mains else m for i, (m, h) in enumerate(zip(marks, held))]
+        around: list[set[str]] = []
+        marked: Counter[str] = Counter()
+        for i, parent in enumerate(self.parents):
+            around.append((around[parent] | marks[i] if marks[i] else around[parent]) if i else marks[i])
+            if own[i]:
+                marked.update(dict.fromkeys(around[i], own[i]))
+        usual = {m for m, length in marked.items() if 2 * length > held[0]}
+        return [bool(m - usual) for m in marks]
+
+    def _marks(self, i: int) -> set[str]:
+        """The tag or the words in an element's names that speak for another part than the article."""
         tag, names = self.tags[i], self.names[i]
         if tag in DROPPED:
-            return True
+            return {tag}
         if tag in ("html", "body", "article", "main"):
-            return False
+            return set()
         if tag == "header":
-            return not any(self.tags[p] in ("article", "main") for p in self._around(i))
-        return bool(names) and any(w in PARTS for m in NAMES.findall(names) for w in re.split(r"[\s_-]+", "".join(m).lower()))
+            return set() if any(self.tags[p] in ("article", "main") for p in self._around(i)) else {tag}
+        return {w for m in NAMES.findall(names) for w in re.split(r"[\s_-]+", "".join(m).lower()) if w in PARTS} if names else set()
+
+    def _prose(self, marked: list[bool]) -> list[int]:
+        """Length of the paragraph text directly in each element of the article.
+
+        The article is the longest one outside marked elements, else the longest
+        main or article element, else the page.  Without paragraphs, all text
+        counts that is no link or button.
+        """
+        paragraph = self.within(lambda i: self.tags[i] == "p")
+        control = self.within(lambda i: self.tags[i] in ("a", "button", "option", "nav"))
+        own, plain = [0] * len(self.tags), [0] * len(self.tags)
+        for element, text in self.texts:
+            length = len(text.strip())
+            own[element] += length * paragraph[element]
+            plain[element] += length * (not control[element])
+        own = own if any(own) else plain
+        articles = [i for i, tag in enumerate(self.tags) if tag == "article"]
+        mains = [i for i, tag in enumerate(self.tags) if tag == "main"]
+        for roots in ([i for i in articles if not marked[i]], mains, articles):
+            lengths = Counter()
+            top = [0] * len(self.tags)
+            for i in range(1, len(self.tags)) if roots else ():
+                top[i] = top[self.parents[i]] or (i if i in roots else 0)
+                lengths[top[i]] += own[i] if top[i] else 0
+            longest = max(roots, key=lambda i: lengths[i], default=0)
+            if lengths[longest]:
+                return [length if t == longest else 0 for length, t in zip(own, top)]
+        return own
 
     def _around(self, i: int) -> Iterator[int]:
         while i:
@@ -123,7 +175,8 @@ class Page:
 
     def main_text(self, template: set[int]) -> str:
         hashes = self.hashes() if template else []
-        gone = self.within(lambda i: self.other_part(i) or (bool(template) and hashes[i] in template and i > 0))
+        other = self.other_parts()
+        gone = self.within(lambda i: other[i] or (bool(template) and hashes[i] in template and i > 0))
         kept = [True] * len(self.tags)
         for tag in ("article", "main"):
             if any(t == tag and not gone[i] for i, t in enumerate(self.tags)):

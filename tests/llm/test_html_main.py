@@ -12,6 +12,19 @@ def test_article_blocks():
     assert Page(ARTICLE).main_text(set()) == "Title & more\nFirst block goes on.\nSecond block <tag>.\none\ntwo"
 
 
+def test_wrappers_named_like_other_parts_keep_the_article():
+    story = "<p>The first half of a story.</p><p>The second half of it.</p>"
+    text, side = "The first half of a story.\nThe second half of it.", '<div class="sidebar"><p>Side</p></div>'
+    for wrapped in (story, f"<article>{story}</article>", f"<main>{story}</main>", "<article>%s</article>" % f'<div class="widget">{story}</div>'):
+        for page in ('<div class="has-sidebar">%s</div>', "<form>%s</form>", '<form id="nav"><div class="ad widget">%s</div></form>'):
+            assert Page(page % (wrapped + side)).main_text(set()) == text
+    blocks = "".join(f'<div class="elementor-widget"><p>Part {n} of it.</p></div>' for n in range(4))
+    assert Page(f"<nav>Menu</nav>{blocks}").main_text(set()) == "\n".join(f"Part {n} of it." for n in range(4))
+    comments = '<div id="comments">' + f"<article>{story}</article>" * 9 + "</div>"
+    assert Page(f"<main><article><p>Short.</p></article>{comments}</main>").main_text(set()) == "Short."
+    assert Page("<form><table><tr><td>Plain cell</table></form>").main_text(set()) == "Plain cell"
+
+
 def test_odd_markup():
     assert Page("").main_text(set()) == ""
     assert Page("just text &eacute; < 3").main_text(set()) == "just text é < 3"
