@@ -205,10 +205,11 @@ class Page:
 def main_texts(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataFrame:
     """Extract the main text of every page from its whole HTML.
 
-    Subtrees are hashed and counted per host over distinct pages.  One that
-    stands on at least half of a host's pages, and on five or more, is part of
-    the site's template and goes, along with elements whose tag or name marks
-    them as something else than the article.  A host has only a few such
+    Subtrees are hashed and counted over the distinct pages of each host, and of
+    each section of it: the pages below the same first folder.  One that stands
+    on at least half of the pages of either, and on five or more, is part of the
+    site's template and goes, along with elements whose tag or name marks them
+    as something else than the article.  A host or section has only a few such
     subtrees, so its list is short.  The lists are broadcast when there are at
     most ``broadcast_hosts`` of them and joined by shuffle beyond that.
 
@@ -216,26 +217,31 @@ def main_texts(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataFrame:
     text; pages without a host in their URL have no template.
     """
     host = F.nullif(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#:]+)", 1), F.lit(""))
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
+    folder = F.nullif(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+/([^/?#]+)/[^?#]", 1), F.lit(""))
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"), F.concat(host, F.lit("/"), folder).alias("section"))
 
     @F.pandas_udf("array<long>")
     def subtrees(html: pd.Series) -> pd.Series:
         return pd.Series([list(Page(h).template_candidates()) for h in html])
 
-    distinct = pages.where("host IS NOT NULL").select("host", F.xxhash64("html").alias("page"), F.explode(F.concat(F.array(F.lit(0)), subtrees("html"))).alias("part"))
-    counts = distinct.distinct().groupBy("host", "part").count()
-    often = counts.where(F.col("count") >= LEAST_PAGES)
-    totals = often.where("part = 0").select("host", F.col("count").alias("total"))
-    template = often.where("part <> 0").join(totals, "host").where(F.col("count") * 2 >= F.col("total"))
-    lists = cut_lineage(template.groupBy("host").agg(F.collect_list("part").alias("template")))
+    parts = pages.where("host IS NOT NULL").select("host", "section", F.xxhash64("html").alias("page"), F.concat(F.array(F.lit(0)), subtrees("html")).alias("parts"))
+    sites = parts.select(F.explode(F.array_compact(F.array("host", "section"))).alias("site"), "page", "parts")
+    distinct = sites.dropDuplicates(["site", "page"]).select("site", F.explode(F.array_distinct("parts")).alias("part"))
+    often = distinct.groupBy("site", "part").count().where(F.col("count") >= LEAST_PAGES)
+    totals = often.where("part = 0").select("site", F.col("count").alias("total"))
+    template = often.where("part <> 0").join(totals, "site").where(F.col("count") * 2 >= F.col("total"))
+    lists = cut_lineage(template.groupBy("site").agg(F.collect_list("part").alias("template")))
     lists = F.broadcast(lists) if lists.count() <= broadcast_hosts else lists
+    of_host, of_section = (lists.select(F.col("site").alias(by), F.col("template").alias(f"{by}_template")) for by in ("host", "section"))
+    template = F.concat(*[F.coalesce(f"{by}_template", F.array().cast("array<long>")) for by in ("host", "section")])
 
     @F.pandas_udf("string")
     def extracted(html: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([Page(h).main_text(set() if t is None else set(t)) for h, t in zip(html, template)], dtype="object")
+        return pd.Series([Page(h).main_text(set(t)) for h, t in zip(html, template)], dtype="object")
 
     return (
-        pages.join(lists, "host", "left")
-        .select("page_id", "url", extracted("html", "template").alias("text"))
+        pages.join(of_host, "host", "left")
+        .join(of_section, "section", "left")
+        .select("page_id", "url", extracted("html", template).alias("text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )

@@ -48,3 +48,10 @@ def test_template_of_a_host_goes_and_repeated_prose_stays(spark):
     assert got[42].text == got[43].text == ""
     assert [r.text for r in main_texts(df, broadcast_hosts=0).orderBy("page_id").collect()] == [got[i].text for i in sorted(got)]
     assert main_texts(df.limit(0)).count() == 0
+
+
+def test_template_of_a_section_goes(spark):
+    page = "<div><p>All about {s}</p></div><div><p>Story {n}</p></div>"
+    rows = [(n, f"http://a.org/{s}/{n}", page.format(s=s, n=n)) for n, s in enumerate(["sport", "art", "food"] * 6)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_texts(df).collect()} == {n: f"Story {n}" for n in range(18)}
