@@ -4,7 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnolake.llm import byte_bpe, hmm, html_main, packing, sentence_spans, shard_ring, simhash, syncmers, toxicity, vectors
+from somnolake.llm import (
+    byte_bpe,
+    hmm,
+    html_main,
+    importance,
+    integer_means,
+    packing,
+    sentence_spans,
+    shard_ring,
+    simhash,
+    syncmers,
+    toxicity,
+    vectors,
+    word_index,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +73,18 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of the training documents."""
     return hmm.score_documents(table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding around 16 centroids."""
+    return integer_means.cluster_vectors(table(spark, data_dir, "embeddings"), k=16, rounds=3)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands word for word in benchmark items."""
+    return word_index.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), window=10)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's distribution, and the rank of the drawn 5%."""
+    return importance.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), percent=5)
