@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnolake.sources.tables import cut_lineage, lake_root
+from somnolake.sources.tables import lake_root
 
 #: ASCII characters other than digits and small letters; all others belong to words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -22,6 +22,16 @@ def word_parts(text: Column) -> Column:
     return F.split(F.translate(text, ascii_uppercase, ascii_lowercase), BETWEEN_WORDS)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows below the shared folder and read them back.
+
+    The planner then knows their size and broadcasts them only if it is small.
+    """
+    folder = f"{lake_root(rows.sparkSession)}/word-index-{uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def store_postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Write where each word of ``terms`` (term) stands in every document, sorted by word in each file.
 
@@ -40,65 +50,68 @@ def store_postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
         .where(F.col("term").isNotNull() | first)
         .select("term", *TEXT, "at", F.when(first, F.col("doc_id")).alias("doc_id"), F.when(first, F.col("n_words")).alias("n_words"))
     )
-    spark = documents.sparkSession
-    folder = f"{lake_root(spark)}/word-index-{uuid4().hex}"
-    postings.sortWithinPartitions("term").write.parquet(folder)
-    return spark.read.parquet(folder)
+    return stored(postings.sortWithinPartitions("term"))
 
 
-def rarest_first(phrases: DataFrame, postings: DataFrame) -> DataFrame:
+def count_terms(postings: DataFrame) -> DataFrame:
+    """Number of postings of every word that occurs: term, count."""
+    return stored(postings.where("term IS NOT NULL").groupBy("term").agg(F.count(F.lit(1)).alias("count")))
+
+
+def rarest_first(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     """Phrases (phrase, words) whose words all occur, with ``places``: (count, offset, term), rarest first."""
-    counts = postings.where("term IS NOT NULL").groupBy("term").agg(F.count(F.lit(1)).alias("count"))
     places = phrases.select("phrase", F.size("words").alias("size"), F.posexplode("words").alias("offset", "term")).join(counts, "term")
     ranked = places.groupBy("phrase", "size").agg(F.array_sort(F.collect_list(F.struct("count", "offset", "term"))).alias("places"))
-    return ranked.where(F.size("places") == F.col("size")).drop("size")
+    return stored(ranked.where(F.size("places") == F.col("size")).drop("size"))
+
+
+def lists_of(wanted: DataFrame, postings: DataFrame) -> DataFrame:
+    """The postings of the words in ``wanted`` (term)."""
+    return postings.join(wanted.select("term").distinct(), "term", "left_semi").select("term", *TEXT, "at")
 
 
-def phrase_matches(phrases: DataFrame, postings: DataFrame) -> DataFrame:
+def phrase_matches(phrases: DataFrame, postings: DataFrame, counts: DataFrame) -> DataFrame:
     """Every place where a phrase (phrase, words) stands word for word: phrase, doc, digest, start.
 
     The list of a phrase's rarest word, moved back by its offset, gives the
     possible starts.  The list of the second rarest thins them, and what is
     left is held against the lists of all other words in those texts.
     """
-    ranked = cut_lineage(rarest_first(phrases, postings))
-    place = lambda rank: F.get("places", F.lit(rank))
-    seeds = ranked.select("phrase", place(0)["term"].alias("term"), place(0)["offset"].alias("offset"))
-    starts = postings.join(seeds, "term").select("phrase", *TEXT, (F.col("at") - F.col("offset")).alias("start")).where("start >= 0")
-
-    second = ranked.select("phrase", place(1)["term"].alias("term"), place(1)["offset"].alias("offset"))
-    lists = postings.join(second.select("term").distinct(), "term", "left_semi").select("term", *TEXT, "at")
-    paired = starts.join(second, "phrase").withColumn("at", F.col("start") + F.col("offset"))
-    single = paired.where("term IS NULL").select(*MATCH)
-    paired = paired.join(lists, ["term", *TEXT, "at"], "left_semi").select(*MATCH)
-    likely = cut_lineage(paired.unionByName(single).distinct())
+    ranked = rarest_first(phrases, counts)
+    rarest, second = (F.get("places", F.lit(rank)) for rank in (0, 1))
+    seeds = ranked.select("phrase", rarest["term"].alias("term"), rarest["offset"].alias("offset"), second["term"].alias("next"), second["offset"].alias("ahead"))
+    starts = postings.join(seeds, "term").withColumn("start", F.col("at") - F.col("offset")).where("start >= 0")
+    starts = starts.select(*MATCH, F.col("next").alias("term"), (F.col("start") + F.col("ahead")).alias("at"))
+    paired = starts.where("term IS NOT NULL").join(lists_of(seeds.select(F.col("next").alias("term")), postings), ["term", *TEXT, "at"], "left_semi")
+    likely = stored(paired.unionByName(starts.where("term IS NULL")).select(*MATCH).distinct())
 
     others = ranked.select("phrase", F.slice("places", 3, F.greatest(F.size("places"), F.lit(1))).alias("others"))
-    likely = likely.join(others, "phrase")
-    texts = postings.join(likely.where(F.size("others") > 0).select(*TEXT).distinct(), TEXT, "left_semi").select("term", *TEXT, "at")
-    wanted = likely.select(*MATCH, F.size("others").alias("size"), F.explode("others").alias("place"))
+    texts = postings.join(likely.select(*TEXT).distinct(), TEXT, "left_semi").select("term", *TEXT, "at")
+    likely = likely.join(others, "phrase").withColumn("size", F.size("others"))
+    wanted = likely.select(*MATCH, "size", F.explode("others").alias("place"))
     wanted = wanted.select(*MATCH, "size", F.col("place.term").alias("term"), (F.col("start") + F.col("place.offset")).alias("at"))
     seen = wanted.join(texts, ["term", *TEXT, "at"], "left_semi").groupBy(*MATCH, "size").agg(F.count(F.lit(1)).alias("seen"))
-    return likely.where(F.size("others") == 0).select(*MATCH).unionByName(seen.where("seen = size").select(*MATCH))
+    return likely.where("size = 0").select(*MATCH).unionByName(seen.where("seen = size").select(*MATCH))
 
 
-def proximity_matches(phrases: DataFrame, postings: DataFrame, reach: int) -> DataFrame:
+def proximity_matches(phrases: DataFrame, postings: DataFrame, counts: DataFrame, reach: int) -> DataFrame:
     """Texts where all of a phrase's words, in any order, stand within ``reach`` words of its rarest: phrase, doc, digest.
 
     Stretches of ``reach`` words are part of the join key, so a word that is
     frequent in a long text meets its neighbours only.
     """
-    once = phrases.select("phrase", F.array_distinct("words").alias("words"))
-    ranked = cut_lineage(rarest_first(once, postings))
-    seeds = ranked.select("phrase", F.get("places", F.lit(0))["term"].alias("term"), F.transform(F.slice("places", 2, F.size("places")), lambda p: p["term"]).alias("others"))
-    anchors = postings.join(seeds, "term").select("phrase", *TEXT, F.col("at").alias("anchor"), "others")
+    ranked = rarest_first(phrases.select("phrase", F.array_distinct("words").alias("words")), counts)
+    others = F.transform(F.slice("places", 2, F.size("places")), lambda p: p["term"])
+    seeds = ranked.select("phrase", F.get("places", F.lit(0))["term"].alias("term"), others.alias("others"))
+    anchors = stored(postings.join(seeds, "term").select("phrase", *TEXT, F.col("at").alias("anchor"), "others"))
+    wanted = anchors.select("phrase", *TEXT, "anchor", F.size("others").alias("size"), F.explode("others").alias("term"))
     near = F.floor(F.col("anchor") / reach)
-    wanted = anchors.select("phrase", *TEXT, "anchor", F.size("others").alias("size"), F.explode("others").alias("term"), near.alias("near"))
-    wanted = wanted.withColumn("stretch", F.explode(F.sequence(F.col("near") - 1, F.col("near") + 1)))
-    lists = postings.join(wanted.select("term").distinct(), "term", "left_semi").select("term", *TEXT, "at", F.floor(F.col("at") / reach).alias("stretch"))
+    wanted = wanted.withColumn("stretch", F.explode(F.sequence(near - 1, near + 1)))
+    lists = lists_of(ranked.select(F.explode("places.term").alias("term")), postings).withColumn("stretch", F.floor(F.col("at") / reach))
     close = wanted.join(lists, ["term", *TEXT, "stretch"]).where(F.abs(F.col("at") - F.col("anchor")) <= reach)
     full = close.groupBy("phrase", *TEXT, "anchor", "size").agg(F.size(F.collect_set("term")).alias("seen")).where("seen = size")
-    return full.unionByName(anchors.where(F.size("others") == 0), allowMissingColumns=True).select("phrase", *TEXT).distinct()
+    alone = anchors.where(F.size("others") == 0)
+    return full.select("phrase", *TEXT).unionByName(alone.select("phrase", *TEXT)).distinct()
 
 
 def covered_words(matches: DataFrame) -> DataFrame:
@@ -124,24 +137,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10, rar
     item_id counts once and a NULL one not at all.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.array_remove(word_parts(F.col("text")), "").alias("words"))
-    items = cut_lineage(items.where("item IS NOT NULL AND size(words) > 0").distinct())
+    items = stored(items.where("item IS NOT NULL AND size(words) > 0").distinct())
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     windows = items.select("item", F.explode(F.transform(starts, lambda s: F.slice("words", s, window))).alias("words"))
-    phrases = windows.groupBy("words").agg(F.collect_set("item").alias("items")).withColumn("phrase", F.monotonically_increasing_id())
-    phrases = cut_lineage(phrases)
-    terms = items.select(F.explode("words").alias("term")).distinct()
-    postings = store_postings(documents, terms)
+    phrases = stored(windows.groupBy("words").agg(F.collect_set("item").alias("items")).withColumn("phrase", F.monotonically_increasing_id()))
+    postings = store_postings(documents, stored(items.select(F.explode("words").alias("term")).distinct()))
+    counts = count_terms(postings)
 
-    matches = phrase_matches(phrases, postings).join(phrases.select("phrase", F.size("words").alias("size"), "items"), "phrase")
-    matches = cut_lineage(matches)
+    matches = phrase_matches(phrases, postings, counts).join(phrases.select("phrase", F.size("words").alias("size"), "items"), "phrase")
+    matches = stored(matches)
     found = matches.select(*TEXT, "phrase", "items").dropDuplicates([*TEXT, "phrase"]).select(*TEXT, F.explode("items").alias("item"))
     found = found.groupBy(*TEXT).agg(F.array_sort(F.collect_set("item")).alias("items"))
 
-    counts = postings.where("term IS NOT NULL").groupBy("term").agg(F.count(F.lit(1)).alias("count"))
-    rare = items.select("item", F.explode(F.array_distinct("words")).alias("term")).join(counts, "term", "left")
-    rare = rare.groupBy(F.col("item").alias("phrase")).agg(F.array_sort(F.collect_set(F.struct(F.coalesce("count", F.lit(0)), "term"))).alias("words"))
+    rare = items.select(F.col("item").alias("phrase"), F.explode("words").alias("term")).join(counts, "term", "left")
+    rare = rare.groupBy("phrase").agg(F.array_sort(F.collect_set(F.struct(F.coalesce("count", F.lit(0)), "term"))).alias("words"))
     rare = rare.select("phrase", F.slice(F.col("words.term"), 1, rare_words).alias("words"))
-    near = proximity_matches(rare, postings, reach).groupBy(*TEXT).agg(F.count(F.lit(1)).alias("n_near"))
+    near = proximity_matches(rare, postings, counts, reach).groupBy(*TEXT).agg(F.count(F.lit(1)).alias("n_near"))
 
     texts = postings.where("at = 0").select("doc_id", *TEXT, "n_words")
     joined = texts.join(covered_words(matches), TEXT, "left").join(found, TEXT, "left").join(near, TEXT, "left")

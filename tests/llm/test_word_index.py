@@ -5,7 +5,7 @@ import string
 
 from pyspark.sql import functions as F
 
-from somnolake.llm.word_index import find_leaks, proximity_matches, store_postings
+from somnolake.llm.word_index import count_terms, find_leaks, proximity_matches, store_postings
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -64,6 +64,6 @@ def test_words_near_each_other_in_any_order(spark):
     texts = [["c", "a", "y", "b"], ["a", *filler, "b", "c"], ["a", "b"], ["b", *filler, *filler, "c", "b", "x", "x", "a"]]
     phrases = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a"]), (3, ["a", "z"]), (4, ["b", "b"])], "phrase long, words array<string>")
     postings = store_postings(documents(spark, [" ".join(t) for t in texts]), phrases.select(F.explode("words").alias("term")).distinct())
-    found = proximity_matches(phrases, postings, reach=5)
+    found = proximity_matches(phrases, postings, count_terms(postings), reach=5)
     near = {(r.phrase, r.doc) for r in found.collect()}
     assert near == {(1, 0), (1, 3)} | {(2, d) for d in range(4)} | {(4, d) for d in range(4)}
