@@ -19,7 +19,8 @@ from somnolake.sources.tables import cut_lineage
 SPLIT = Split(Regex(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "removed")
 BUCKETS = 10_000
 LONGEST_RUN = 3
-PART_BYTES = 1_000_000
+PART_BYTES = 250_000
+ROWS_AT_ONCE = 256
 
 
 def word_spans(text: bytes) -> list[tuple[int, int]]:
@@ -54,11 +55,14 @@ def feature_buckets(text: str | None) -> tuple[int, np.ndarray]:
 def with_features(texts: DataFrame) -> DataFrame:
     """doc_id, n_words and the buckets of every text, stored, since each text is tokenised only once."""
 
-    @F.pandas_udf("n_words long, buckets array<short>")
-    def found(column: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([feature_buckets(text) for text in column], columns=["n_words", "buckets"])
+    def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for i in range(0, len(frame), ROWS_AT_ONCE):
+                few = frame.iloc[i : i + ROWS_AT_ONCE]
+                words, buckets = zip(*map(feature_buckets, few["text"]))
+                yield pd.DataFrame({"doc_id": few["doc_id"], "n_words": words, "buckets": pd.Series(buckets, index=few.index)})
 
-    return cut_lineage(texts.select("doc_id", found("text").alias("found")).select("doc_id", "found.*"))
+    return cut_lineage(texts.select("doc_id", "text").mapInPandas(of, "doc_id long, n_words long, buckets array<short>"))
 
 
 def bucket_counts(featured: DataFrame) -> np.ndarray:
