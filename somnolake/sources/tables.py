@@ -91,7 +91,13 @@ class Lake:
         return folder is not None and path_has_data(spark, folder, self.fmt)
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        return spark.read.format(self.fmt).load(self.release(spark, layer, table) or self.path(layer, table))
+        """The newest release's rows; none for a table that was stored without any."""
+        try:
+            return spark.read.format(self.fmt).load(self.release(spark, layer, table) or self.path(layer, table))
+        except AnalysisException:
+            if not spark.catalog.tableExists(self.name(layer, table)):
+                raise
+            return spark.table(self.name(layer, table))
 
     def overwrite(
         self,
@@ -152,6 +158,14 @@ class Lake:
             df.write.mode("append").format(self.fmt).save(folder)
             self.register(spark, layer, table)
 
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
+        """Replace those partitions that ``df`` has rows for; the others stay as they are."""
+        spark = df.sparkSession
+        if self.release(spark, layer, table) is None:
+            self.overwrite(df.limit(0), layer, table, partition_by=partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).format(self.fmt).save(self.release(spark, layer, table))
+
     def insert_only_merge(self, source: DataFrame, layer: str, table: str, key: str) -> None:
         """Insert the source rows whose ``key`` is not in the table yet; never update.
 
