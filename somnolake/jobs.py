@@ -483,6 +483,13 @@ def lasting_erasure_and_retention(spark: SparkSession, data_dir: str) -> DataFra
     return lake.read(spark, *medallion.SILVER_SESSIONS_TABLE)
 
 
+def patient_identity_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every layer of a lake moved to repaired patient keys; what that changed for each patient."""
+    lake = run_lake(spark, "identity_repair")
+    lake.overwrite(clean(spark, data_dir), *medallion.CLEAN_TABLE)
+    return medallion.repair_identities(spark, lake, salt_for(spark))
+
+
 def silver_release_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named silver table after a release with device, local and UTC start times replaced it."""
     lake, rows = run_lake(spark, "silver_release"), clean(spark, data_dir)
@@ -532,6 +539,24 @@ def late_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_by_landing_day(clean(spark, data_dir), SilverUpsert(lake, salt_for(spark)))
 
 
+def incremental_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each weekly run changed, when every run reads only the rows landed in its week."""
+    from somnolake.plans.incremental import weekly_runs
+
+    return weekly_runs(bronze(spark, data_dir), run_lake(spark, "incremental"), salt_for(spark))
+
+
+def stream_desaturation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for deep oxygen drops, raised by a stream over the delivered records."""
+    from somnolake.sources.exports import read_exports_stream
+    from somnolake.streaming.alerts import ALERTS, raise_alerts
+
+    configure(spark)
+    lake = run_lake(spark, "desaturation_alerts")
+    raise_alerts(exports_as_bronze(read_exports_stream(spark, data_dir)), lake, salt_for(spark))
+    return lake.read(spark, *ALERTS).drop("epoch")
+
+
 def _stream_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     from somnolake.sources.exports import read_exports_stream
     from somnolake.streaming.consumers import start_complete_table

@@ -12,29 +12,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnolake.plans import gold, medallion, privacy
+from somnolake.plans import extracts, gold, incremental, medallion, privacy
 from somnolake.sources.tables import AUDIT, RESTRICTED, Lake
+from somnolake.streaming.admission import HELD_LINES
+from somnolake.streaming.alerts import ALERTS
 from somnolake.streaming.epochs import EPOCH
 
 ERASURE_LOG = (AUDIT, "erasure_log")
 REIDENTIFICATION_LOG = (AUDIT, "reidentification_log")
 IDENTIFIED_TREND = (RESTRICTED, "patient_ahi_trend_identified")
 
+#: All stored tables with rows about single patients but the identity map, and what they are partitioned by.
+PATIENT_TABLES = {
+    medallion.BRONZE_TABLE: [EPOCH],
+    medallion.BACKFILL_TABLE: [],
+    medallion.CLEAN_TABLE: [],
+    medallion.QUARANTINE_TABLE: [],
+    medallion.SILVER_SESSIONS_TABLE: [],
+    medallion.SILVER_EVENTS_TABLE: [],
+    medallion.COMPLIANCE_TABLE: [],
+    medallion.TREND_TABLE: [],
+    medallion.KEY_LINKS: [],
+    IDENTIFIED_TREND: [],
+    extracts.SUBJECT_CODES: [],
+    extracts.RESULTS_SENT: [],
+    extracts.RESULTS_DELTA: [],
+    incremental.REJECTED_RUNS: [incremental.RUN],
+    incremental.CLEAN_RUNS: [incremental.DAY, incremental.RUN],
+    incremental.SESSION_DAYS: [incremental.DAY],
+    incremental.EVENT_RUNS: [incremental.RUN],
+    incremental.TREND_DAYS: [incremental.DAY],
+    HELD_LINES: [EPOCH],
+    ALERTS: [EPOCH],
+}
+
+
+def without_patients(rows: DataFrame, keys: DataFrame, requests: DataFrame) -> DataFrame:
+    """Rows of a stored table about patients who are not erased, by identifier or pseudonym."""
+    if "patient_id" in rows.columns:
+        return privacy.without_identifiers(rows, requests)
+    return privacy.without_keys(rows, keys)
+
 
 def apply_erasure(spark: SparkSession, lake: Lake, requests: DataFrame) -> DataFrame:
     """Remove every patient named by an approved or completed erasure request.
 
     The patients' hashes are stored first, so that rows landing later stay out.
-    Raw layers (bronze, clean, quarantine) drop rows whose identifier matches
-    after trimming and upper-casing; pseudonymized layers drop the keys of
-    the matching identity-map rows; the identity map drops those rows; fleet
-    health is rebuilt from the remaining sessions.  Each applied request is
+    All ``PATIENT_TABLES`` drop rows whose identifier matches after trimming and
+    upper-casing, or whose pseudonym is that of a matching identity-map row;
+    fleet health is rebuilt from the remaining sessions.  Each applied request is
     logged once in ``audit.erasure_log``.  The identity map, which finds the
     keys, is rewritten last, so a run that was interrupted can be repeated.
     Returns the audit rows of this run.
     """
     identity = lake.read(spark, *medallion.IDENTITY_TABLE)
-    keys = privacy.erased_keys(identity, requests).checkpoint(eager=True)
+    keys = privacy.erased_keys(identity, requests)
+    if lake.exists(spark, *medallion.KEY_LINKS):
+        links = lake.read(spark, *medallion.KEY_LINKS).join(keys, "patient_key", "left_semi")
+        keys = keys.union(links.select("old_patient_key")).distinct()
+    keys = keys.checkpoint(eager=True)
     applied = requests.where(
         F.col("request_type").isin(*privacy.ERASURE_TYPES) & F.col("status").isin(*privacy.ERASURE_STATUSES)
     )
@@ -56,27 +92,14 @@ def apply_erasure(spark: SparkSession, lake: Lake, requests: DataFrame) -> DataF
     per_request = per_request.checkpoint(eager=True)
     erased = privacy.erased_identifiers(requests).select(F.sha2("_erased_id", 256).alias("patient_hash"))
     lake.insert_only_merge(erased, *medallion.ERASED_PATIENTS, key="patient_hash")
-    for table in (medallion.BRONZE_TABLE, medallion.BACKFILL_TABLE, medallion.CLEAN_TABLE, medallion.QUARANTINE_TABLE):
-        batches = lake.exists(spark, *table) and EPOCH in lake.read(spark, *table).columns
-        lake.rewrite(
-            spark,
-            *table,
-            lambda df: privacy.without_identifiers(df, requests),
-            partition_by=[EPOCH] if batches else None,
-        )
-    lake.rewrite(
-        spark,
-        *medallion.SILVER_SESSIONS_TABLE,
-        lambda df: privacy.without_keys(df, keys),
-        bucket_by=medallion.silver_bucketing(spark),
-    )
-    for table in (
-        medallion.SILVER_EVENTS_TABLE,
-        medallion.COMPLIANCE_TABLE,
-        medallion.TREND_TABLE,
-        IDENTIFIED_TREND,
-    ):
-        lake.rewrite(spark, *table, lambda df: privacy.without_keys(df, keys))
+    for table, partition_by in PATIENT_TABLES.items():
+        if lake.exists(spark, *table):
+            layout = {"bucket_by": medallion.silver_bucketing(spark)} if table == medallion.SILVER_SESSIONS_TABLE else {}
+            partition_by = [c for c in partition_by if c in lake.read(spark, *table).columns]
+            lake.rewrite(spark, *table, lambda df: without_patients(df, keys, requests), partition_by=partition_by, **layout)
+    if lake.exists(spark, *incremental.SESSION_DAYS):
+        days = incremental.device_days(lake.read(spark, *incremental.SESSION_DAYS))
+        lake.overwrite(days, *incremental.DEVICE_DAYS, partition_by=[incremental.DAY])
     _rebuild_fleet(spark, lake)
     lake.append(per_request, *ERASURE_LOG)
     lake.rewrite(spark, *medallion.IDENTITY_TABLE, lambda df: privacy.without_keys(df, keys))

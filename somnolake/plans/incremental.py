@@ -8,6 +8,8 @@ interrupted, stores and reports the same.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass, fields
 from datetime import date, timedelta
 
@@ -85,11 +87,16 @@ def apply_run(rows: DataFrame, run: date, lake: Lake, salt: str, threshold: floa
     checked = cut_lineage(annotate_sessions(rows.select(*BRONZE_COLUMNS)))
     total, clean = checked.agg(F.count(F.lit(1)), F.count_if(is_clean())).first()
     by_run = F.lit(run).cast("date")
-    lake.replace_partitions(checked.where(~is_clean()).withColumn(RUN, by_run), *REJECTED_RUNS, [RUN])
+    rejected = checked.where(~is_clean()).withColumn(RUN, by_run)
     days = {DAY: utc_date(parse_iso_timestamp("session_start_utc")), RUN: by_run}
-    lake.replace_partitions(checked.where(is_clean()).select(*BRONZE_COLUMNS).withColumns(days), *CLEAN_RUNS, [DAY, RUN])
+    accepted = checked.where(is_clean()).select(*BRONZE_COLUMNS).withColumns(days)
+    _together(
+        lambda: lake.replace_partitions(rejected, *REJECTED_RUNS, [RUN]),
+        lambda: lake.replace_partitions(accepted, *CLEAN_RUNS, [DAY, RUN]),
+    )
 
-    earlier = [r for r in reports(spark, lake) if r.run < run]
+    known = reports(spark, lake)
+    earlier = [r for r in known if r.run < run]
     landed = total + sum(r.new_rows for r in earlier)
     rejects = total - clean + sum(r.new_rejects for r in earlier)
     rate = rejects / landed if landed else 0.0
@@ -99,12 +106,17 @@ def apply_run(rows: DataFrame, run: date, lake: Lake, salt: str, threshold: floa
         passed = max((r.run for r in earlier if r.gate_passed), default=BEFORE_ALL)
         added, changed, removed = _publish(spark, lake, salt, passed, run)
         report = RunReport(*astuple(report)[:5], added, changed, removed, stored + added - removed)
-    if report not in (known := reports(spark, lake)):
-        log = [r for r in known if r.run != run] + [report]
-        lake.overwrite(spark.createDataFrame([astuple(r) for r in log], REPORT_SCHEMA).coalesce(1), *RUN_LOG)
+    if report not in known:
+        lake.replace_partitions(spark.createDataFrame([astuple(report)], REPORT_SCHEMA), *RUN_LOG, [RUN])
     return report
 
 
+def _together(*steps: Callable[[], object]) -> list:
+    """Run steps that do not build on each other at the same time; Spark shares the executors among their jobs."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [started.result() for started in [pool.submit(step) for step in steps]]
+
+
 def reports(spark: SparkSession, lake: Lake) -> list[RunReport]:
     """Reports of all runs so far in their order, one row each."""
     if not lake.exists(spark, *RUN_LOG):
@@ -122,17 +134,18 @@ def _publish(spark: SparkSession, lake: Lake, salt: str, passed: date, run: date
         return 0, 0, 0
     history = history.where(F.col(DAY).isin(touched))
     sessions = cut_lineage(_decided(history, salt))
-    difference = _compare(_decided(history.where(F.col(RUN) <= F.lit(passed)), salt), sessions)
-
     lake.replace_partitions(sessions, *SESSION_DAYS, [DAY])
-    medallion.merge_identity_map(waiting, lake, salt)
-    lake.replace_partitions(silver_events(waiting, salt, keep=[RUN]), *EVENT_RUNS, [RUN])
 
     after = sorted({d + timedelta(days=n) for d in touched for n in range(TREND_DAYS_AFTER + 1)})
     before = sorted({d - timedelta(days=n) for d in after for n in range(TREND_DAYS_AFTER + 1)})
     near = lake.read(spark, *SESSION_DAYS).where(F.col(DAY).isin(before))
-    lake.replace_partitions(_trend(near).where(F.col(DAY).isin(after)), *TREND_DAYS, [DAY])
-    lake.replace_partitions(_device_days(sessions), *DEVICE_DAYS, [DAY])
+    difference, *_ = _together(
+        lambda: _compare(_decided(history.where(F.col(RUN) <= F.lit(passed)), salt), sessions),
+        lambda: medallion.merge_identity_map(waiting, lake, salt),
+        lambda: lake.replace_partitions(silver_events(waiting, salt, keep=[RUN]), *EVENT_RUNS, [RUN]),
+        lambda: lake.replace_partitions(_trend(near).where(F.col(DAY).isin(after)), *TREND_DAYS, [DAY]),
+        lambda: lake.replace_partitions(device_days(sessions), *DEVICE_DAYS, [DAY]),
+    )
     return difference
 
 
@@ -159,7 +172,8 @@ def _trend(sessions: DataFrame) -> DataFrame:
     return means.withColumn("ahi_7night_avg", gold.round_half_up(F.col("_mean"), 2)).drop("_mean")
 
 
-def _device_days(sessions: DataFrame) -> DataFrame:
+def device_days(sessions: DataFrame) -> DataFrame:
+    """What fleet health needs of every device and day."""
     counted = lambda column: F.when(F.col("plausible"), F.col(column))
     return sessions.groupBy("device_id", DAY).agg(
         F.max(counted("session_start_utc")).alias("last_session_start_utc"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from somnolake.functions.timestamps import utc_date
 from somnolake.operators.identity import identity_map
 from somnolake.operators.quality import QualityGateError, is_clean, reject_rate_summary
-from somnolake.plans import gold
+from somnolake.plans import gold, repair
 from somnolake.plans.sessions import GATE_THRESHOLD, annotate_sessions, silver_events, silver_sessions
 from somnolake.schema import BRONZE_COLUMNS
 from somnolake.sources.tables import AUDIT, BRONZE, GOLD, QUARANTINE, RESTRICTED, SILVER, Lake
@@ -30,6 +30,7 @@ COMPLIANCE_TABLE = (GOLD, "patient_compliance_summary")
 TREND_TABLE = (GOLD, "patient_ahi_trend")
 FLEET_TABLE = (GOLD, "device_fleet_health")
 ERASED_PATIENTS = (RESTRICTED, "erased_patients")
+KEY_LINKS = (RESTRICTED, "patient_key_links")
 RETENTION_LOG = (AUDIT, "retention_log")
 
 
@@ -76,6 +77,8 @@ def quality_gate(bronze: DataFrame, lake: Lake, threshold: float = GATE_THRESHOL
 
 def merge_identity_map(clean: DataFrame, lake: Lake, salt: str, clock: str | None = None) -> None:
     """Insert patients whose pseudonym is new into the restricted map; never update."""
+    if lake.exists(clean.sparkSession, *KEY_LINKS):
+        clean = repair.with_normalized_ids(clean)
     lake.ensure_database(clean.sparkSession, RESTRICTED)
     lake.insert_only_merge(identity_map(clean, salt, created_at=clock), *IDENTITY_TABLE, key="patient_key")
 
@@ -90,10 +93,14 @@ def build_silver(spark: SparkSession, lake: Lake, salt: str) -> dict[str, int]:
 
     Silver sessions are bucketed by patient_key (as many buckets as shuffle
     partitions), the key of the patient-ordered windows that read them.
-    Sessions before the latest retention cut-off stay out.
+    Sessions before the latest retention cut-off stay out.  Once patient
+    identities were repaired, builds go on under the repaired keys.
     """
     clean = lake.read(spark, *CLEAN_TABLE)
-    sessions, events = silver_sessions(clean, salt), silver_events(clean, salt)
+    if lake.exists(spark, *KEY_LINKS):
+        sessions, events = repair.repaired_sessions(clean, salt), silver_events(repair.with_normalized_ids(clean), salt)
+    else:
+        sessions, events = silver_sessions(clean, salt), silver_events(clean, salt)
     if lake.exists(spark, *RETENTION_LOG):
         cutoff = lake.read(spark, *RETENTION_LOG).agg(F.max("cutoff_date")).first()[0]
         sessions, events = (df.where(utc_date("session_start_utc") >= F.lit(cutoff)) for df in (sessions, events))
@@ -117,6 +124,23 @@ def build_gold(spark: SparkSession, lake: Lake) -> None:
     lake.overwrite(gold.fleet_health(silver), *FLEET_TABLE)
 
 
+def repair_identities(spark: SparkSession, lake: Lake, salt: str) -> DataFrame:
+    """Store silver, gold and the identity map under repaired keys, and the links to them in the restricted database.
+
+    Everything is derived from the clean rows, so a second repair stores the
+    same.  Later builds of the lake see the links and keep the repaired keys.
+    Returns one row per patient: how many keys, sessions and minutes it had
+    before and has now.
+    """
+    clean = lake.read(spark, *CLEAN_TABLE)
+    lake.overwrite(repair.key_links(clean, salt), *KEY_LINKS)
+    lake.overwrite(identity_map(repair.with_normalized_ids(clean), salt), *IDENTITY_TABLE)
+    build_silver(spark, lake, salt)
+    build_gold(spark, lake)
+    after = lake.read(spark, *SILVER_SESSIONS_TABLE)
+    return repair.repair_report(silver_sessions(clean, salt), after, lake.read(spark, *KEY_LINKS))
+
+
 LAYER_TABLES = [
     ("bronze", BRONZE_TABLE),
     ("clean", CLEAN_TABLE),

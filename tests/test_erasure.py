@@ -1,14 +1,21 @@
 """Erasure and retention reach every stored layer."""
 
 import os
+from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from somnolake import jobs
-from somnolake.plans import medallion, privacy
-from somnolake.plans.erasure import ERASURE_LOG, IDENTIFIED_TREND, apply_erasure, apply_retention, reidentify_to_restricted
+from somnolake.functions.hashing import salted_hash
+from somnolake.plans import extracts, incremental, medallion, privacy
+from somnolake.plans.erasure import ERASURE_LOG, IDENTIFIED_TREND, PATIENT_TABLES, apply_erasure, apply_retention, reidentify_to_restricted
 from somnolake.sources.exports import ERASURE_TABLE, read_table
 from somnolake.sources.tables import Lake
+from somnolake.streaming.admission import HeldFilesError, ingest_matching_files
+from somnolake.streaming.alerts import raise_alerts
+from somnolake.streaming.bronze import backfill_bronze, store_batch
+from tests.helpers import bronze, event
 
 
 def _lake(spark, data_dir, root):
@@ -42,6 +49,51 @@ def test_erasure_removes_patients_everywhere(spark, data_root, tmp_path):
     assert lake.read(spark, *ERASURE_LOG).count() == applied
 
 
+def test_no_stored_table_keeps_an_erased_patient(spark, tmp_path):
+    # Made-up patients; "gone" asks for erasure under another spelling.
+    events = [event("e", "desaturation", spo2=70.0)]
+    first = bronze(spark, {"patient_id": "gone", "events": events}, {"patient_id": "Gone ", "ahi": -1.0}, {"patient_id": "stays", "device_id": "DEV-2", "events": events})
+    lake = Lake(str(tmp_path / "all"), prefix="all_tables_")
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "f.jsonl").write_text('{"patient_id": "GONE", "new": 1}\n{"patient_id": "stays"}\n')
+    first.coalesce(1).write.parquet(f"{tmp_path}/stream")
+    with pytest.raises(HeldFilesError):
+        ingest_matching_files(spark, f"{tmp_path}/landing", lake)
+    store_batch(first, 5, lake)
+    medallion.run_after_ingest(spark, lake, "s", threshold=1.0)
+    raise_alerts(spark.readStream.schema(first.schema).parquet(f"{tmp_path}/stream"), lake, "s")
+    incremental.apply_run(first, date(2026, 5, 4), lake, "s", threshold=1.0)
+    reidentify_to_restricted(spark, lake, "tester")
+    silver = lake.read(spark, *medallion.SILVER_SESSIONS_TABLE)
+    extracts.safe_harbor_extract(spark, lake, silver)
+    extracts.export_results(spark, lake, silver)
+    backfill_bronze(spark, f"{tmp_path}/landing", lake)
+    medallion.repair_identities(spark, lake, "s")
+
+    request = (1, " GONE", "erasure", "approved", datetime(2026, 5, 9))
+    requests = spark.createDataFrame([request], "request_id long, patient_id string, request_type string, status string, received_at_utc timestamp")
+    ids = ["gone", "Gone ", "GONE"]
+    keys = {r[0] for r in spark.createDataFrame([(i,) for i in ids], "i string").select(salted_hash("i", "s")).collect()}
+
+    def holding():
+        found = set()
+        for table in [*PATIENT_TABLES, medallion.IDENTITY_TABLE]:
+            rows = lake.read(spark, *table)
+            for column in {"patient_id", "patient_key", "old_patient_key"} & set(rows.columns):
+                if rows.where(F.col(column).isin([*ids, *keys])).count():
+                    found.add(table)
+        return found
+
+    assert holding() == {*PATIENT_TABLES, medallion.IDENTITY_TABLE}
+    apply_erasure(spark, lake, requests)
+    assert holding() == set()
+    assert incremental.fleet_now(spark, lake).count() == 1
+    backfill_bronze(spark, f"{tmp_path}/landing", lake)
+    store_batch(first, 6, lake)
+    medallion.run_after_ingest(spark, lake, "s", threshold=1.0)
+    assert holding() == set()
+
+
 def test_retention_cuts_silver_events_and_gold(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.01")
     lake = _lake(spark, d, str(tmp_path / "retain"))
