@@ -17,7 +17,10 @@ from somnolake.sources.tables import cut_lineage
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.S
 )
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: The same, with tags that end at the first >, whatever is quoted.
+LOOSE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S)
+BROKEN_TAGS = 8
+NAMES = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title iframe noscript xmp".split())
@@ -33,6 +36,10 @@ PARTS = set(
     "consent disqus menu modal nav navbar navigation newsletter notice popup promo promoted related search share sharing sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+#: Words that say nothing else beside one of those.
+FILLERS = set("area bar block bottom box container content footer form header inner item left link links list main outer page panel post right section site top wrap wrapper".split())
+#: Elements whose names may tell what they hold; headings and prose get theirs from their own text.
+CONTAINERS = set("div section fieldset figure center details summary table tbody tr td ul ol dl iframe span header".split())
 LEAST_PAGES = 5
 
 
@@ -42,19 +49,27 @@ class Page:
     def __init__(self, html: str) -> None:
         self.tags, self.names, self.parents = ["html"], [""], [0]
         self.texts: list[tuple[int, str]] = []
-        stack, at = [0], 0
-        while (m := MARKUP.search(html, at)) is not None:
+        stack, at, last, broken, opened = [0], 0, html.rfind(">") + 1, 0, Counter()
+
+        def close(depth: int) -> None:
+            opened.subtract(self.tags[e] for e in stack[depth:])
+            del stack[depth:]
+
+        # Up to the last > every tag ends somewhere, so no search runs further than the tag that it finds.
+        while (m := (MARKUP if broken < BROKEN_TAGS else LOOSE).search(html, at, last)) is not None:
             if m.start() > at:
                 self.texts.append((stack[-1], html[at : m.start()]))
             at = m.end()
-            tag = (m[2] or m[5] or "").lower()
+            groups = m.groups()
+            ending, tag, names = groups[:3] if groups[1] or len(groups) == 3 else groups[3:]
             if not tag:
+                at = len(html) if m[0].startswith("<!--") and not m[0].endswith("-->") else at
                 continue
-            if m[1] or m[4]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if self.tags[stack[depth]] == tag:
-                        del stack[depth:]
-                        break
+            tag = tag.lower()
+            broken += groups[1] is None
+            if ending:
+                if opened[tag] > 0:
+                    close(next(depth for depth in range(len(stack) - 1, 0, -1) if self.tags[stack[depth]] == tag))
             else:
                 closes = "p" if tag in BLOCKS else ""
                 if tag in ("li", "td", "tr", "dt", "dd", "option"):
@@ -62,9 +77,9 @@ class Page:
                 if closes and closes in (open_tags := [self.tags[e] for e in stack[-8:]]):
                     depth = len(stack) - 1 - open_tags[::-1].index(closes)
                     if not {"ul", "ol", "table", "dl", "article", "div"} & {self.tags[e] for e in stack[depth + 1 :]}:
-                        del stack[depth:]
+                        close(depth)
                 self.tags.append(tag)
-                self.names.append(m[3] or m[6] or "")
+                self.names.append(names)
                 self.parents.append(stack[-1])
                 if tag in BLOCKS:
                     self.texts.append((len(self.tags) - 1, ""))
@@ -73,6 +88,7 @@ class Page:
                     at = end.end() if end else len(html)
                 elif tag not in VOID:
                     stack.append(len(self.tags) - 1)
+                    opened[tag] += 1
                 elif tag == "br":
                     self.texts.append((stack[-1], " "))
         if at < len(html):
@@ -85,6 +101,14 @@ class Page:
             found.append((i > 0 and found[parent]) or chosen(i))
         return found
 
+    def holding(self, tags: tuple[str, ...]) -> list[bool]:
+        """For every element, whether one with such a tag is inside it."""
+        found = [False] * len(self.tags)
+        for i in range(len(self.tags) - 1, 0, -1):
+            if found[i] or self.tags[i] in tags:
+                found[self.parents[i]] = True
+        return found
+
     def hashes(self) -> list[int]:
         """Hash of every subtree: tags and texts in order, without attributes."""
         inside: list[list] = [[] for _ in self.tags]
@@ -104,13 +128,14 @@ class Page:
         Nor does a tag or name count that marks most of them piece by piece, as
         page builders do that call every block a widget.
         """
-        marks = [self._marks(i) for i in range(len(self.tags))]
+        article = self.within(lambda i: self.tags[i] in ("article", "main"))
+        marks = [self._marks(i, article[self.parents[i]]) for i in range(len(self.tags))]
         own = self._prose(self.within(lambda i: bool(marks[i])))
         held = own[:]
         for i in range(len(held) - 1, 0, -1):
             held[self.parents[i]] += held[i]
-        mains = {p for i, tag in enumerate(self.tags) if tag == "main" for p in self._around(i)}
-        marks = [set() if 2 * h > held[0] or i in mains else m for i, (m, h) in enumerate(zip(marks, held))]
+        mains = self.holding(("main",))
+        marks = [set() if 2 * h > held[0] or mains[i] else m for i, (m, h) in enumerate(zip(marks, held))]
         around: list[set[str]] = []
         marked: Counter[str] = Counter()
         for i, parent in enumerate(self.parents):
@@ -120,16 +145,23 @@ class Page:
         usual = {m for m, length in marked.items() if 2 * length > held[0]}
         return [bool(m - usual) for m in marks]
 
-    def _marks(self, i: int) -> set[str]:
-        """The tag or the words in an element's names that speak for another part than the article."""
+    def _marks(self, i: int, in_article: bool) -> set[str]:
+        """The tag or the words in an element's names that speak for another part than the article.
+
+        Any word of a class or role counts.  An id often repeats the heading of
+        its section, so it counts only if it holds no word of another kind.
+        """
         tag, names = self.tags[i], self.names[i]
         if tag in DROPPED:
             return {tag}
-        if tag in ("html", "body", "article", "main"):
-            return set()
-        if tag == "header":
-            return set() if any(self.tags[p] in ("article", "main") for p in self._around(i)) else {tag}
-        return {w for m in NAMES.findall(names) for w in re.split(r"[\s_-]+", "".join(m).lower()) if w in PARTS} if names else set()
+        if tag == "header" and not in_article:
+            return {tag}
+        found = set()
+        for kind, *value in NAMES.findall(names) if names and tag in CONTAINERS else ():
+            words = [w for w in re.split(r"[\s_\d-]+", "".join(value).lower()) if w]
+            if kind.lower() != "id" or all(w in PARTS or w in FILLERS for w in words):
+                found.update(w for w in words if w in PARTS)
+        return found
 
     def _prose(self, marked: list[bool]) -> list[int]:
         """Length of the paragraph text directly in each element of the article.
@@ -159,29 +191,20 @@ class Page:
                 return [length if t == longest else 0 for length, t in zip(own, top)]
         return own
 
-    def _around(self, i: int) -> Iterator[int]:
-        while i:
-            i = self.parents[i]
-            yield i
-
     def template_candidates(self) -> set[int]:
         """Subtree hashes that may belong to a site's template.
 
         Prose inside an article is content, even on sites whose pages copy each other.
         """
         article, hashes = self.within(lambda i: self.tags[i] in ("article", "main")), self.hashes()
-        holds = {p for i, tag in enumerate(self.tags) if tag in ("article", "main") for p in self._around(i)}
-        return {h for i, h in enumerate(hashes) if i and i not in holds and not (article[i] and self.tags[i] in PROSE)}
+        holds = self.holding(("article", "main"))
+        return {h for i, h in enumerate(hashes) if i and not holds[i] and not (article[i] and self.tags[i] in PROSE)}
 
     def main_text(self, template: set[int]) -> str:
         hashes = self.hashes() if template else []
         other = self.other_parts()
         gone = self.within(lambda i: other[i] or (bool(template) and hashes[i] in template and i > 0))
-        kept = [True] * len(self.tags)
-        for tag in ("article", "main"):
-            if any(t == tag and not gone[i] for i, t in enumerate(self.tags)):
-                kept = self.within(lambda i: self.tags[i] == tag)
-                break
+        kept = self._root(gone)
         block = self._blocks()
         blocks: list[list[str]] = []
         before = None
@@ -194,6 +217,24 @@ class Page:
             blocks[-1].append(unescape(text))
         return "\n".join(line for b in blocks if (line := " ".join("".join(b).split())))
 
+    def _root(self, gone: list[bool]) -> list[bool]:
+        """Which elements belong to the story: those of the article or main element that has most of the text, else all.
+
+        A title that stands in the main element before its article belongs to it.
+        """
+        if not {"article", "main"} & set(self.tags):
+            return [True] * len(self.tags)
+        length = [0] * len(self.tags)
+        for element, text in self.texts:
+            length[element] += 0 if gone[element] else len(text.strip())
+        main = self.within(lambda i: self.tags[i] == "main")
+        title = self.within(lambda i: self.tags[i] == "h1" and main[i])
+        for tag in ("article", "main"):
+            inside = self.within(lambda i: self.tags[i] == tag)
+            if 2 * sum(n for n, i in zip(length, inside) if i) > sum(length):
+                return [i or t for i, t in zip(inside, title)]
+        return [True] * len(self.tags)
+
     def _blocks(self) -> list[int]:
         """The nearest block element at or above every element."""
         found: list[int] = []
@@ -202,7 +243,7 @@ class Page:
         return found
 
 
-def main_texts(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataFrame:
+def main_texts(pages: DataFrame) -> DataFrame:
     """Extract the main text of every page from its whole HTML.
 
     Subtrees are hashed and counted over the distinct pages of each host, and of
@@ -210,8 +251,7 @@ def main_texts(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataFrame:
     on at least half of the pages of either, and on five or more, is part of the
     site's template and goes, along with elements whose tag or name marks them
     as something else than the article.  A host or section has only a few such
-    subtrees, so its list is short.  The lists are broadcast when there are at
-    most ``broadcast_hosts`` of them and joined by shuffle beyond that.
+    subtrees, so its list is short.
 
     Returns page_id, url, text and n_chars.  NULL or empty HTML gives an empty
     text; pages without a host in their URL have no template.
@@ -231,7 +271,6 @@ def main_texts(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataFrame:
     totals = often.where("part = 0").select("site", F.col("count").alias("total"))
     template = often.where("part <> 0").join(totals, "site").where(F.col("count") * 2 >= F.col("total"))
     lists = cut_lineage(template.groupBy("site").agg(F.collect_list("part").alias("template")))
-    lists = F.broadcast(lists) if lists.count() <= broadcast_hosts else lists
     of_host, of_section = (lists.select(F.col("site").alias(by), F.col("template").alias(f"{by}_template")) for by in ("host", "section"))
     template = F.concat(*[F.coalesce(f"{by}_template", F.array().cast("array<long>")) for by in ("host", "section")])
 

@@ -1,3 +1,5 @@
+import time
+
 from somnolake.llm.html_main import Page, main_texts
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p><p>no";</script></head><body>
@@ -25,6 +27,37 @@ def test_wrappers_named_like_other_parts_keep_the_article():
     assert Page("<form><table><tr><td>Plain cell</table></form>").main_text(set()) == "Plain cell"
 
 
+def test_ids_made_from_headings_keep_their_text():
+    parts = '<h2 id="social-impact">Social impact</h2><p>One.</p><section id="search-methods"><h2 id="related-work">Related work</h2><p>Two.</p></section>'
+    box = '<div id="share-box">Share</div><div id="comments"><p>Reader</p></div><div class="post-comments"><p>Reader</p></div>'
+    text = "Social impact\nOne.\nRelated work\nTwo."
+    assert Page(f"<article>{parts}<p>And the rest of the story.</p>{box}</article>").main_text(set()) == text + "\nAnd the rest of the story."
+
+
+def test_the_part_with_most_text_is_the_story():
+    story = "<p>The first half of a long story.</p><p>The second half of it.</p>"
+    text = "The first half of a long story.\nThe second half of it."
+    assert Page(f"<main><div>{story}</div><article><p>A teaser.</p></article></main>").main_text(set()) == text + "\nA teaser."
+    assert Page(f"<body><p>Hello.</p><main><h1>Title</h1><article>{story}</article></main>").main_text(set()) == "Title\n" + text
+
+
+def test_broken_pages_take_linear_time():
+    began = time.process_time()
+    for piece in ("<a ", "<a '>'", "<header>", "<main>", "<i></b>", "<!-- <a", "<p class='x", '<a ">'):
+        Page(piece * (200_000 // len(piece))).main_text(set())
+    assert time.process_time() - began < 20
+
+
+def test_subtree_counts_equal_a_plain_count(spark):
+    menu, pages = "<ul><li>Menu<li>Shop</ul>", []
+    for n in range(24):
+        often = "".join(f"<div>Part {k}</div>" for k in range(2, 6) if n % k == 0)
+        pages.append((n, f"http://a.org/{n}", f"<div>{menu}</div>{often}<div>Story {n}</div>"))
+    kept = {n: [f"Part {k}" for k in range(2, 6) if n % k == 0 and 2 * len(range(0, 24, k)) < 24] for n in range(24)}
+    found = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {n: "\n".join([*k, f"Story {n}"]) for n, k in kept.items()}
+
+
 def test_odd_markup():
     assert Page("").main_text(set()) == ""
     assert Page("just text &eacute; < 3").main_text(set()) == "just text é < 3"
@@ -46,7 +79,6 @@ def test_template_of_a_host_goes_and_repeated_prose_stays(spark):
     assert all(got[20 + n].text == f"Same story\n{n}" for n in range(8))
     assert got[40].text == "Welcome to our site\nStory 1" and got[41].text == "Welcome to our site\nStory 2"
     assert got[42].text == got[43].text == ""
-    assert [r.text for r in main_texts(df, broadcast_hosts=0).orderBy("page_id").collect()] == [got[i].text for i in sorted(got)]
     assert main_texts(df.limit(0)).count() == 0
 
 
