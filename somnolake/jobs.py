@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from somnolake.functions.clinical import round_half_up
 from somnolake.functions.timestamps import parse_iso_timestamp
 from somnolake.operators.quality import QualityGateError, reject_rate_summary
-from somnolake.plans import audit, events as ev, extracts, fleet, gold, medallion, models, privacy, therapy
+from somnolake.plans import audit, events as ev, extracts, fleet, gold, medallion, models, privacy, therapy, titration
 from somnolake.plans.sessions import (
     GATE_THRESHOLD,
     annotate_sessions,
@@ -599,6 +599,11 @@ def nonadherence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.nonadherence_risk(silver(spark, data_dir))
 
 
+def titration_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Therapy pressure per patient that keeps AHI and mask leak low, from the nights so far."""
+    return titration.recommend_pressure(silver(spark, data_dir))
+
+
 def patient_phenotype_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means phenotypes of patient therapy profiles."""
     c = clean(spark, data_dir)
