@@ -12,6 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somnolake.sources.tables import cut_lineage
+
 #: a-z are 1 to 26; letters beyond ASCII count by the last bits of their code.  0 ends a word, 255 is skipped.
 CLASS = np.full(256, 255, dtype=np.uint8)
 CLASS[[9, 10, 11, 12, 13, 32]] = 0
@@ -30,6 +32,8 @@ SENTENCE = re.compile(rb"(?<=[.!?])\s+|\n+")
 LANDMARKS = 256
 TOP_WORDS = 3
 FEWEST_TEXTS = 3
+#: Letters of the shortest words to learn from; with the mark before it, such a word has one subsequence.
+SHORTEST = 3
 SIGNIFICANT = 5.0
 
 
@@ -139,7 +143,7 @@ def sentence_words(texts: DataFrame) -> DataFrame:
                     letters, starts = letter_runs(sentence)
                     word = (letters + 96).tobytes().decode("latin-1")
                     number = xxhash.xxh64_intdigest(sentence) - (1 << 63)
-                    rows.update((word[a:b], number, source, toxic) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(word)]) if b - a > 4)
+                    rows.update((word[a:b], number, source, toxic) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(word)]) if b - a > SHORTEST)
             yield pd.DataFrame(list(rows), columns=["word", "sentence", "source", "toxic"]).astype({"sentence": "int64", "source": "int64", "toxic": "int32"})
 
     return texts.select("text", "toxic").mapInPandas(of, "word string, sentence long, source long, toxic int")
@@ -151,7 +155,8 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 8000, words: int
     The sample is drawn from ids alone and broadcast, so no text is shuffled.
 
     A word found in toxic sentences more often than chance explains is a
-    positive example, other common words are negative.  A word counts once for
+    positive example, however rare; of all others the ``words`` most common ones
+    are negative.  A word counts once for
     each text, and a sentence that several texts share counts for one of them.  Landmarks from both classes span the feature space (Nyström); a
     squared-hinge machine is solved there, then written as one weight for each
     subsequence, which gives the same scores without the landmarks.
@@ -160,11 +165,13 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 8000, words: int
     chosen = documents.join(F.broadcast(drawn), "doc_id").select("text", "toxic")
     first = sentence_words(chosen).groupBy("word", "sentence").agg(F.min(F.struct("source", "toxic")).alias("first")).select("word", "first.*")
     counts = first.distinct().groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    found = counts.where(F.col("toxic") + F.col("clean") >= FEWEST_TEXTS).orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(words).toPandas()
-    toxic, clean = found["toxic"].to_numpy("f8"), found["clean"].to_numpy("f8")
-    share = toxic.sum() / max(1.0, (toxic + clean).sum())
-    excess = (toxic - share * (toxic + clean)) / np.sqrt(np.maximum(share * (1 - share) * (toxic + clean), 1e-9))
-    positive = (excess > SIGNIFICANT) & (toxic > 2 * clean)
+    counts = cut_lineage(counts.where(F.col("toxic") + F.col("clean") >= FEWEST_TEXTS))
+    total, share = F.col("toxic") + F.col("clean"), counts.agg(F.sum("toxic") / F.sum(F.col("toxic") + F.col("clean"))).first()[0] or 0.0
+    excess = (F.col("toxic") - share * total) / F.sqrt(F.greatest(share * (1 - share) * total, F.lit(1e-9)))
+    marked = counts.withColumn("positive", (excess > SIGNIFICANT) & (F.col("toxic") > 2 * F.col("clean")))
+    common = marked.where("NOT positive").orderBy(F.desc(total), "word").limit(words)
+    found = marked.where("positive").unionByName(common).toPandas().sort_values(["toxic", "clean", "word"], ascending=False)
+    positive = found["positive"].to_numpy(bool)
     model = Model(np.zeros(1 << BITS, dtype=np.float32), np.zeros(TOP_WORDS + 1))
     if positive.any() and not positive.all():
         model.weights = _support_vector_weights(found["word"].tolist(), positive)

@@ -1,6 +1,9 @@
 import random
+from itertools import combinations
 
-from somnolake.llm.toxicity import score_documents
+import numpy as np
+
+from somnolake.llm.toxicity import BITS, DECAY, SPAN, letter_runs, score_documents, subsequence_sums
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 # Made-up insults for the test.
@@ -26,6 +29,37 @@ def test_held_out_accuracy_and_disguised_insults(spark):
     assert all(rows[900 + len(disguised) + i].predicted == 0 for i in range(len(ODD_TEXTS)))
 
 
+def test_short_insults_are_learned(spark):
+    # Made-up insults of three letters.
+    texts, toxic = [], []
+    for i in range(600):
+        words = prose(i, 8).split(" ")
+        toxic.append(int(i % 4 == 0))
+        if toxic[-1]:
+            words.insert(i % len(words), ["zug", "wep", "fyk"][i // 4 % 3])
+        texts.append(" ".join(words))
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    held = [r for r in score_documents(documents(spark, texts), labels).collect() if r.held_out]
+    assert sum(toxic[r.doc_id] for r in held) > 15
+    assert sum(r.predicted == toxic[r.doc_id] for r in held) >= 0.97 * len(held)
+
+
+def test_kernel_sums_equal_a_plain_enumeration():
+    weights = np.random.default_rng(2).normal(size=1 << BITS).astype("f4")
+    for text in ("abc", "abcd efghijkl a b c d, xyz-x", "q"):
+        letters, starts = letter_runs(text.encode())
+        sums = subsequence_sums(letters, starts, weights)
+        for word, found in zip(np.split(letters.astype(int), starts[1:]), sums):
+            total, square = 0.0, 0.0
+            for places in combinations(range(len(word)), 4):
+                if places[3] - places[0] < SPAN:
+                    a, b, c, d = (int(word[p]) for p in places)
+                    decay = DECAY ** (places[3] - places[0] + 1)
+                    code = (((a << 18) | (b << 12) | (c << 6) | d) * 2654435761) & 0xFFFFFFFF
+                    total, square = total + decay * weights[code >> (32 - BITS)], square + decay**2
+            assert abs(found - total / (square**0.5 or 1.0)) < 1e-4
+
+
 def test_nothing_to_learn_from(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert score_documents(documents(spark, []), labels).count() == 0
