@@ -14,6 +14,7 @@ from somnolake.sources.tables import lake_root
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: One text of the index: the id and a digest of the text, so rows that repeat an id stay apart.
 TEXT = ["doc", "digest"]
+SMALL_BYTES = 8_000_000
 MATCH = ["phrase", *TEXT, "start"]
 
 
@@ -25,13 +26,20 @@ def word_parts(text: Column) -> Column:
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows below the shared folder and read them back.
 
-    The planner then knows their size and broadcasts them only if it is small.
+    Later steps start from the files, also when executors are lost.
     """
     folder = f"{lake_root(rows.sparkSession)}/word-index-{uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.parquet(folder)
 
 
+def handy(rows: DataFrame) -> DataFrame:
+    """Rows to join the postings with: sent to every executor if measured to be small, else left to a shuffle."""
+    rows = stored(rows)
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in rows.columns), F.lit(0))
+    return F.broadcast(rows) if (rows.agg(F.sum(size)).first()[0] or 0) <= SMALL_BYTES else rows
+
+
 def store_postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Write where each word of ``terms`` (term) stands in every document, sorted by word in each file.
 
@@ -67,7 +75,7 @@ def rarest_first(phrases: DataFrame, counts: DataFrame) -> DataFrame:
 
 def lists_of(wanted: DataFrame, postings: DataFrame) -> DataFrame:
     """The postings of the words in ``wanted`` (term)."""
-    return postings.join(wanted.select("term").distinct(), "term", "left_semi").select("term", *TEXT, "at")
+    return postings.join(handy(wanted.select("term").distinct()), "term", "left_semi").select("term", *TEXT, "at")
 
 
 def phrase_matches(phrases: DataFrame, postings: DataFrame, counts: DataFrame) -> DataFrame:
@@ -80,13 +88,13 @@ def phrase_matches(phrases: DataFrame, postings: DataFrame, counts: DataFrame) -
     ranked = rarest_first(phrases, counts)
     rarest, second = (F.get("places", F.lit(rank)) for rank in (0, 1))
     seeds = ranked.select("phrase", rarest["term"].alias("term"), rarest["offset"].alias("offset"), second["term"].alias("next"), second["offset"].alias("ahead"))
-    starts = postings.join(seeds, "term").withColumn("start", F.col("at") - F.col("offset")).where("start >= 0")
+    starts = postings.join(handy(seeds), "term").withColumn("start", F.col("at") - F.col("offset")).where("start >= 0")
     starts = starts.select(*MATCH, F.col("next").alias("term"), (F.col("start") + F.col("ahead")).alias("at"))
     paired = starts.where("term IS NOT NULL").join(lists_of(seeds.select(F.col("next").alias("term")), postings), ["term", *TEXT, "at"], "left_semi")
     likely = stored(paired.unionByName(starts.where("term IS NULL")).select(*MATCH).distinct())
 
     others = ranked.select("phrase", F.slice("places", 3, F.greatest(F.size("places"), F.lit(1))).alias("others"))
-    texts = postings.join(likely.select(*TEXT).distinct(), TEXT, "left_semi").select("term", *TEXT, "at")
+    texts = postings.join(handy(likely.select(*TEXT).distinct()), TEXT, "left_semi").select("term", *TEXT, "at")
     likely = likely.join(others, "phrase").withColumn("size", F.size("others"))
     wanted = likely.select(*MATCH, "size", F.explode("others").alias("place"))
     wanted = wanted.select(*MATCH, "size", F.col("place.term").alias("term"), (F.col("start") + F.col("place.offset")).alias("at"))
@@ -103,7 +111,7 @@ def proximity_matches(phrases: DataFrame, postings: DataFrame, counts: DataFrame
     ranked = rarest_first(phrases.select("phrase", F.array_distinct("words").alias("words")), counts)
     others = F.transform(F.slice("places", 2, F.size("places")), lambda p: p["term"])
     seeds = ranked.select("phrase", F.get("places", F.lit(0))["term"].alias("term"), others.alias("others"))
-    anchors = stored(postings.join(seeds, "term").select("phrase", *TEXT, F.col("at").alias("anchor"), "others"))
+    anchors = stored(postings.join(handy(seeds), "term").select("phrase", *TEXT, F.col("at").alias("anchor"), "others"))
     wanted = anchors.select("phrase", *TEXT, "anchor", F.size("others").alias("size"), F.explode("others").alias("term"))
     near = F.floor(F.col("anchor") / reach)
     wanted = wanted.withColumn("stretch", F.explode(F.sequence(near - 1, near + 1)))
