@@ -422,7 +422,7 @@ def quarantine_append(spark: SparkSession, data_dir: str) -> DataFrame:
             medallion.quality_gate(b, lake)
         except QualityGateError:
             pass
-    return lake.read(spark, *medallion.QUARANTINE_TABLE)
+    return lake.read(spark, *medallion.QUARANTINE_TABLE).drop(medallion.LANDED_ON)
 
 
 def identity_map_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ PATIENT_TABLES = {
     medallion.BRONZE_TABLE: [EPOCH],
     medallion.BACKFILL_TABLE: [],
     medallion.CLEAN_TABLE: [],
-    medallion.QUARANTINE_TABLE: [],
+    medallion.QUARANTINE_TABLE: [medallion.LANDED_ON],
     medallion.SILVER_SESSIONS_TABLE: [],
     medallion.SILVER_EVENTS_TABLE: [],
     medallion.COMPLIANCE_TABLE: [],

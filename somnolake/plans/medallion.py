@@ -32,6 +32,7 @@ FLEET_TABLE = (GOLD, "device_fleet_health")
 ERASED_PATIENTS = (RESTRICTED, "erased_patients")
 KEY_LINKS = (RESTRICTED, "patient_key_links")
 RETENTION_LOG = (AUDIT, "retention_log")
+LANDED_ON = "landed_on"
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def quality_gate(bronze: DataFrame, lake: Lake, threshold: float = GATE_THRESHOL
 
     Order: (1) one aggregation over the columns the rules read gives the
     counts; (2) rejects not stored yet are appended to quarantine with their
-    verdicts; (3) above the threshold the run fails and the previous clean
+    verdicts, by landing day, so that only the days at hand are compared; (3) above the threshold the run fails and the previous clean
     table stays; (4) otherwise the clean table is overwritten.  The rate is
     cumulative over all of bronze.  Counts come from a real aggregate, not
     accumulators, so they stay exact when tasks are retried.
@@ -64,7 +65,8 @@ def quality_gate(bronze: DataFrame, lake: Lake, threshold: float = GATE_THRESHOL
         threshold=row["threshold"],
         passed=bool(row["gate_passed"]),
     )
-    lake.append_new_rows(annotated.where(~is_clean()), *QUARANTINE_TABLE)
+    rejects = annotated.where(~is_clean()).withColumn(LANDED_ON, utc_date("_ingested_at_utc"))
+    lake.append_new_rows(rejects, *QUARANTINE_TABLE, day=LANDED_ON)
     if not result.passed:
         raise QualityGateError(
             f"reject rate {result.rate:.4f} exceeds threshold {threshold:.4f} "

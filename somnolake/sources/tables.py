@@ -2,7 +2,7 @@
 
 Each replacement of a table is a new release: a Parquet folder
 ``<root>/<database>.db/<table>/release-<number>-<id>``.  The newest complete one
-is the table, also under its name in the session catalog
+is the table, also under its name in the session catalog, a view
 (``spark.table("silver.device_sessions")``).  The library never deletes older
 releases; a lifecycle rule of the storage may, once no reader uses them.
 Parquet has no transaction log, so run one pipeline per lake at a time.
@@ -15,6 +15,7 @@ from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from somnolake.operators.dedup import rows_not_in
 
@@ -70,18 +71,39 @@ class Lake:
         found = marks.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(marks)
         return max((f.getPath().getParent().toString() for f in found or []), default=None)
 
-    def register(self, spark: SparkSession, layer: str, table: str) -> None:
-        """Let the table's name show the newest release with all files added to it."""
+    def register(self, spark: SparkSession, layer: str, table: str, partition: dict[str, int] | None = None) -> None:
+        """Let the table's name show the newest release with all files added to it.
+
+        A caller that added one partition names it; otherwise all are looked up.
+        """
         self.ensure_database(spark, layer)
-        if not spark.catalog.tableExists(self.name(layer, table)):
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._quoted(layer, table)} "
-                f"USING {self.fmt} LOCATION '{self.release(spark, layer, table)}'"
-            )
+        folder = self.release(spark, layer, table)
+        stored = release_name(table, folder)
+        if spark.catalog.tableExists(self.name(layer, stored)):
+            spark.sql(f"REFRESH TABLE {self._quoted(layer, stored)}")
         else:
-            spark.sql(f"REFRESH TABLE {self._quoted(layer, table)}")
-        if any(c.isPartition for c in spark.catalog.listColumns(self.name(layer, table))):
-            spark.catalog.recoverPartitions(self.name(layer, table))
+            spark.sql(f"CREATE TABLE {self._quoted(layer, stored)} USING {self.fmt} LOCATION '{folder}'")
+            partition = None
+        if partition:
+            where = ", ".join(f"`{column}` = {value}" for column, value in partition.items())
+            spark.sql(f"ALTER TABLE {self._quoted(layer, stored)} ADD IF NOT EXISTS PARTITION ({where})")
+        elif any(c.isPartition for c in spark.catalog.listColumns(self.name(layer, stored))):
+            spark.catalog.recoverPartitions(self.name(layer, stored))
+        self._show(spark, layer, table, stored)
+
+    def _show(self, spark: SparkSession, layer: str, table: str, stored: str) -> None:
+        """Point the table's name, a view, to a release.
+
+        The catalog swaps the view's query in one step, so the name always
+        shows a complete release.  The release before stays in the catalog for
+        readers that are still at work.
+        """
+        verb = "ALTER" if spark.catalog.tableExists(self.name(layer, table)) else "CREATE"
+        spark.sql(f"{verb} VIEW {self._quoted(layer, table)} AS SELECT * FROM {self._quoted(layer, stored)}")
+        names = spark.sql(f"SHOW TABLES IN `{self.database(layer)}` LIKE '{release_name(table)}*'").collect()
+        for old in sorted(r.tableName for r in names)[:-2]:
+            # These are external tables, whose files stay.
+            spark.sql(f"DROP TABLE IF EXISTS {self._quoted(layer, old)}")
 
     def _quoted(self, layer: str, table: str) -> str:
         return f"`{self.database(layer)}`.`{table}`"
@@ -131,11 +153,9 @@ class Lake:
         else:
             writer = df.write
         folder = f"{self.path(layer, table)}/{RELEASE}-{number:08d}-{uuid4().hex[:8]}"
-        incoming = f"{table}_incoming"
-        writer.mode("overwrite").format(self.fmt).option("path", folder).saveAsTable(self.name(layer, incoming))
-        # Dropping an external table leaves its files.
-        spark.sql(f"DROP TABLE IF EXISTS {self._quoted(layer, table)}")
-        spark.sql(f"ALTER TABLE {self._quoted(layer, incoming)} RENAME TO {self._quoted(layer, table)}")
+        stored = release_name(table, folder)
+        writer.mode("overwrite").format(self.fmt).option("path", folder).saveAsTable(self.name(layer, stored))
+        self._show(spark, layer, table, stored)
 
     def rewrite(self, spark: SparkSession, layer: str, table: str, transform, **layout) -> None:
         """Replace a stored table with ``transform(current rows)``; ``layout`` as in ``overwrite``."""
@@ -148,14 +168,14 @@ class Lake:
             return spark.table(self.name(layer, table))
         return self.read(spark, layer, table)
 
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
+    def append(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> None:
         """Add rows to the newest release; creates the table if missing."""
         spark = df.sparkSession
         folder = self.release(spark, layer, table)
         if folder is None:
-            self.overwrite(df, layer, table)
+            self.overwrite(df, layer, table, partition_by=partition_by)
         else:
-            df.write.mode("append").format(self.fmt).save(folder)
+            df.write.mode("append").partitionBy(*partition_by or []).format(self.fmt).save(folder)
             self.register(spark, layer, table)
 
     def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
@@ -165,6 +185,7 @@ class Lake:
             self.overwrite(df.limit(0), layer, table, partition_by=partition_by)
         writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).format(self.fmt).save(self.release(spark, layer, table))
+        self.register(spark, layer, table)
 
     def insert_only_merge(self, source: DataFrame, layer: str, table: str, key: str) -> None:
         """Insert the source rows whose ``key`` is not in the table yet; never update.
@@ -181,16 +202,28 @@ class Lake:
             source = source.join(target.select(key), on=key, how="left_anti").select(*order)
         self.append(source, layer, table)
 
-    def append_new_rows(self, rows: DataFrame, layer: str, table: str) -> None:
+    def append_new_rows(self, rows: DataFrame, layer: str, table: str, day: str | None = None) -> None:
         """Append only the rows not already stored, as a multiset difference.
 
         A row present twice in ``rows`` and once in the table is appended once.
         No key is needed, so rows with a NULL id are handled too.  Rerunning with the same rows appends nothing.
+
+        ``day`` names a date column to partition the table by.  Equal rows have
+        equal days, so only the stored days that ``rows`` has are read.
         """
         spark = rows.sparkSession
         if self.exists(spark, layer, table):
-            rows = rows_not_in(rows, self.read(spark, layer, table))
-        self.append(rows, layer, table)
+            stored = self.read(spark, layer, table)
+            if day:
+                days = [r[0] for r in rows.select(day).distinct().collect()]
+                stored = stored.where(F.col(day).isNull() | F.col(day).isin(days))
+            rows = rows_not_in(rows, stored)
+        self.append(rows, layer, table, partition_by=[day] if day else None)
+
+
+def release_name(table: str, folder: str = "") -> str:
+    """Name in the catalog of the release stored in ``folder``; without one, what all names of releases begin with."""
+    return f"{table}_{folder.rsplit('/', 1)[-1] or RELEASE + '-'}".replace("-", "_")
 
 
 def path_has_data(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
