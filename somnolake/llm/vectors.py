@@ -99,7 +99,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, probes: int
     Equal vectors are one entry with a count.  Coarse centres and codes are
     fitted on at most SAMPLE_ROWS entries; every entry is then filed in the
     list of its closest centre and looks for partners in the lists of its
-    ``probes`` closest.  Long lists are split into blocks that meet each other
+    ``probes`` closest.  A pair found from one side only counts for both.  Long lists are split into blocks that meet each other
     pair by pair, so a large group of near copies spreads over many tasks,
     which return counts and connecting links instead of pairs.
 
@@ -140,27 +140,32 @@ def _search(entries: DataFrame, count: int, size: int, cosine: float, probes: in
 
     filed = entries.mapInPandas(file, "label int, vec array<double>, uid long, copies long, probed array<int>")
     filed = cut_lineage(filed.withColumn("list", F.get("probed", F.lit(0))))
-    visits = filed.select("label", "uid", "vec", F.explode("probed").alias("list"))
+    visits = filed.select("label", "uid", "vec", "copies", "probed", F.explode("probed").alias("list"))
     lists = cut_lineage(
         filed.groupBy("label", "list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
         .join(visits.groupBy("label", "list").agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK_ROWS)).cast("int").alias("rounds")), ["label", "list"])
     )
     spread = lambda n: F.pmod(F.xxhash64("uid"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    meeting = ["label", "list", "block", "round", "uid", "vec", "copies"]
+    meeting = ["label", "list", "block", "round", "uid", "vec", "copies", "probed"]
     held = filed.join(lists, ["label", "list"]).withColumn("block", spread("blocks")).withColumn("round", every("rounds"))
     asking = visits.join(lists, ["label", "list"]).withColumn("round", spread("rounds")).withColumn("block", every("blocks"))
-    both = held.select(*meeting).unionByName(asking.withColumn("copies", F.lit(None).cast("long")).select(*meeting))
+    both = held.select(*meeting, F.lit(False).alias("asks")).unionByName(asking.select(*meeting, F.lit(True).alias("asks")))
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        queries, held = rows[rows["copies"].isna()], rows[rows["copies"].notna()]
+        queries, held = rows[rows["asks"]], rows[~rows["asks"]]
         if queries.empty or held.empty:
             return pd.DataFrame({"uid": [], "links": [], "other": []})
-        asks, has, copies = (queries["uid"].to_numpy(), held["uid"].to_numpy(), held["copies"].to_numpy())
+        asks, has = queries["uid"].to_numpy(), held["uid"].to_numpy()
         q, e = linked_pairs(model, int(held["list"].iloc[0]), unit_rows(queries["vec"], size), unit_rows(held["vec"], size), cosine)
         q, e = q[asks[q] != has[e]], e[asks[q] != has[e]]
-        totals = np.bincount(q, weights=copies[e], minlength=len(asks)).astype("int64")
-        rows = [(u, n, u) for u, n in zip(asks.tolist(), totals.tolist()) if n]
+        totals = np.bincount(q, weights=held["copies"].to_numpy()[e], minlength=len(asks))
+        # A held entry that does not visit the list of its partner never finds the pair itself.
+        homes, probed = np.array([p[0] for p in queries["probed"]]), np.stack(held["probed"].to_numpy())
+        unseen = np.concatenate([(probed[e[i : i + 8192]] != homes[q[i : i + 8192], None]).all(axis=1) for i in range(0, len(q), 8192)] or [np.zeros(0, bool)])
+        credits = np.bincount(e[unseen], weights=queries["copies"].to_numpy()[q[unseen]], minlength=len(has))
+        counted = zip([*asks.tolist(), *has.tolist()], np.concatenate([totals, credits]).astype("int64").tolist())
+        rows = [(u, n, u) for u, n in counted if n]
         return pd.DataFrame(rows + [(a, 0, b) for a, b in _forest(asks[q].tolist(), has[e].tolist())], columns=["uid", "links", "other"])
 
     found = cut_lineage(both.groupBy(*meeting[:4]).applyInPandas(meet, "uid long, links long, other long"))

@@ -37,6 +37,20 @@ def test_recall_against_all_pairs(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_few_probes_count_each_link_on_both_sides(spark):
+    rng = np.random.default_rng(2)
+    bases = rng.normal(size=(900, 12))
+    rows = [(i, (bases[i % 900] + rng.normal(size=12) * 0.13).astype("f4").tolist(), 0) for i in range(4500)]
+    got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame([(*r, 1, 1) for r in rows], ROWS), probes=3).collect()}
+    unit = np.array([r[1] for r in rows], "f8")
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = np.array([got[i].n_links for i in range(len(rows))])
+    assert (found <= links).all() and found.sum() >= 0.95 * links.sum()
+    # Every pair counts twice.
+    assert found.sum() % 2 == 0
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], ROWS)).count() == 0
     assert near_duplicate_vectors(spark.createDataFrame([(1, None, 1, 1, 1)], ROWS)).first().component_id == 1
