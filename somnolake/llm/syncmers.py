@@ -7,8 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words in a k-mer; two of so many k-mers are anchors on average.
-ANCHOR_WORDS = 5
+#: Words in a k-mer; of about half as many k-mers one is an anchor.
+ANCHOR_WORDS = 16
+#: Bits of an anchor's hash in a fingerprint; four more hold its distance from the anchor before.
+HASH_BITS = 20
 ROWS_PER_RANGE = 512
 MAX_RANGES = 65_536
 QUANTILES = 64
@@ -20,53 +22,51 @@ def _let(value: Column, use) -> Column:
 
 
 def closed_syncmers(text: Column) -> Column:
-    """Array of (at, anchor): the k-mers of words whose smallest word hash is their first or last word's.
+    """Array of (at, anchor): the k-mers of words whose smallest pair of neighbouring words is their first or last.
 
     Whether a k-mer is chosen depends on its own words alone, so a passage has
     the same anchors wherever it stands; ``at`` is the first word's place, for
-    matching by position.  Of ``ANCHOR_WORDS - 1`` k-mers in a row one at least
-    is chosen, so every stretch of a text has anchors.
+    matching by position.  Of ``ANCHOR_WORDS - 2`` k-mers in a row one at least
+    is chosen.  The text's first and last k-mer are anchors too, so every word
+    is in one; a text of fewer words is one anchor, a text without words none.
     """
-    return _let(_word_hashes(text), _chosen)
+    chosen = _let(F.transform(F.split(text, r"\s+"), lambda w: F.hash(w)), lambda h: _let(_pairs(h), lambda p: _chosen(h, p)))
+    return F.when(text.rlike(r"\S"), chosen).otherwise(F.array().cast("array<struct<at:int,anchor:int>>"))
 
 
-def _word_hashes(text: Column) -> Column:
-    return F.transform(F.split(text, r"\s+"), lambda w: F.hash(w))
+def _pairs(hashes: Column) -> Column:
+    return F.transform(hashes, lambda h, i: F.hash(h, F.get(hashes, i + 1)))
 
 
-def _chosen(hashes: Column) -> Column:
-    anchors = F.transform(hashes, lambda a, i: F.struct(i.alias("at"), _anchor(hashes, a, i).alias("anchor")))
-    return F.filter(anchors, lambda x: x["anchor"].isNotNull())
-
-
-def _anchor(hashes: Column, first: Column, i: Column) -> Column:
-    *middle, last = [F.get(hashes, i + n) for n in range(1, ANCHOR_WORDS)]
-    return F.when(last.isNotNull() & (F.least(first, last) <= F.least(*middle)), F.hash(first, *middle, last))
+def _chosen(hashes: Column, pairs: Column) -> Column:
+    last = F.greatest(F.size(hashes) - ANCHOR_WORDS, F.lit(0))
+    smallest = lambda at: F.array_min(F.slice(pairs, at + 1, ANCHOR_WORDS - 1))
+    at_edge = lambda at: smallest(at).isin(F.get(pairs, at), F.get(pairs, at + ANCHOR_WORDS - 2))
+    places = F.filter(F.sequence(F.lit(0), last), lambda at: (at == 0) | (at == last) | at_edge(at))
+    return F.transform(places, lambda at: F.struct(at.alias("at"), F.hash(F.slice(hashes, at + 1, ANCHOR_WORDS)).alias("anchor")))
 
 
 def sketch(text: Column) -> Column:
-    """All anchors of a text with their places; texts too short for a k-mer have one anchor for all.
-
-    A text without words gives an empty array.
-    """
-    whole = lambda h: F.array(F.struct(F.lit(0).alias("at"), F.hash(h).alias("anchor")))
-    found = lambda h: _let(_chosen(h), lambda a: F.when(F.size(a) > 0, a).otherwise(whole(h)))
-    return F.when(text.rlike(r"\S"), _let(_word_hashes(text), found)).otherwise(F.array().cast("array<struct<at:int,anchor:int>>"))
+    """One number for every anchor of a text: how many words after the anchor before it starts, and its hash."""
 
+    def placed(anchors: Column) -> Column:
+        step = lambda x, i: x["at"] - F.when(i > 0, F.get(anchors, i - 1)["at"]).otherwise(0)
+        return F.transform(anchors, lambda x, i: F.shiftleft(step(x, i), HASH_BITS) + x["anchor"].bitwiseAND((1 << HASH_BITS) - 1))
 
-def as_text(anchors: Column) -> Column:
-    """Nine hex digits an anchor: one for the words since the anchor before, eight for its hash."""
+    return _let(closed_syncmers(text), placed)
 
-    def digits(x: Column, i: Column) -> Column:
-        step = x["at"] - F.when(i > 0, F.get(anchors, i - 1)["at"]).otherwise(0)
-        return F.lower(F.concat(F.hex(step), F.lpad(F.hex(x["anchor"].cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")))
 
-    return F.array_join(F.transform(anchors, digits), "")
+def as_text(entries: Column) -> Column:
+    """Four base64 characters for each number of a sketch."""
+    return F.base64(F.unhex(F.array_join(F.transform(entries, lambda e: F.lpad(F.hex(e), 6, "0")), "")))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common anchors among all distinct anchors of two texts, wherever they stand."""
-    a, b = a["anchor"], b["anchor"]
+    """Share of common numbers among all distinct ones of two sketches.
+
+    Anchors match by place: they must also be as far from the anchor before.
+    So a passage may stand anywhere, but its anchors must follow each other alike.
+    """
     return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
 
 
@@ -112,7 +112,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next.  Fingerprints hold every anchor of the text, so they
-    grow with it.  A NULL text is empty; empty texts have an empty
+    grow with it, to about a twelfth of its length.  A NULL text is empty; empty texts have an empty
     fingerprint and are alike.  Rows that repeat a doc_id follow each other in
     the order of their texts; a lone document is its own successor.
     """

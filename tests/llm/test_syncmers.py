@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from somnolake.llm.syncmers import closed_syncmers, fingerprint_documents, with_next
+from somnolake.llm.syncmers import ANCHOR_WORDS, as_text, closed_syncmers, fingerprint_documents, likeness, sketch, with_next
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -23,12 +23,38 @@ def test_edited_text_and_likeness(spark):
     assert rows[0].fingerprint == rows[1].fingerprint == rows[2].fingerprint == ""
 
 
-def test_anchors_follow_a_passage_to_another_place(spark):
-    passage = prose(7, 10)
-    df = spark.createDataFrame([(passage,), ("some other words " + passage,)], "t string")
-    here, there = [{x.anchor: x["at"] for x in r.s} for r in df.select(closed_syncmers(F.col("t")).alias("s")).collect()]
-    assert len(here) >= len(passage.split()) // 3
-    assert all(there[a] == at + 3 for a, at in here.items())
+def test_anchors_equal_a_plain_selection(spark):
+    texts = [prose(s, n) for s, n in ((1, 1), (2, 2), (3, 40), (4, 300))] + ["a b " * 40, "one", "w " * 15 + "w", "\u4e2d \u6587 " * 9]
+    hashes = "transform(split(t, '\\\\s+'), w -> hash(w))"
+    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("h", F.expr(hashes))
+    df = df.withColumn("p", F.expr("transform(h, (w, i) -> hash(w, get(h, i + 1)))"))
+    for r in df.select("h", "p", closed_syncmers(F.col("t")).alias("s")).collect():
+        last = max(len(r.h) - ANCHOR_WORDS, 0)
+        plain = []
+        for at in range(last + 1):
+            inner = r.p[at : at + ANCHOR_WORDS - 1]
+            if at in (0, last) or min(inner) in (inner[0], inner[-1]):
+                plain.append(at)
+        assert [x["at"] for x in r.s] == plain
+        assert all(b - a < ANCHOR_WORDS for a, b in zip(plain, plain[1:]))
+        assert len({x.anchor for x in r.s}) == len({tuple(r.h[at : at + ANCHOR_WORDS]) for at in plain})
+
+
+def test_anchors_match_by_place_wherever_the_passage_stands(spark):
+    passage = prose(7, 40)
+    words = passage.split()
+    df = spark.createDataFrame([(passage, "some other words " + passage, " ".join(reversed(words)))], "here string, there string, back string")
+    r = df.select(*[closed_syncmers(F.col(c)).alias(c) for c in df.columns], *[likeness(sketch(F.col("here")), sketch(F.col(c))).alias(f"like_{c}") for c in df.columns]).first()
+    there = {x.anchor: x["at"] for x in r.there}
+    # The first k-mer is an anchor only because the text begins there.
+    assert all(there[x.anchor] == x["at"] + 3 for x in r.here[1:])
+    assert (r.like_here, r.like_back) == (1.0, 0.0) and 0.85 < r.like_there < 1
+
+
+def test_fingerprints_are_short(spark):
+    df = spark.createDataFrame([(prose(s, 200),) for s in range(20)], "t string")
+    sizes = df.select(F.length("t").alias("text"), F.length(as_text(sketch(F.col("t")))).alias("print")).collect()
+    assert sum(r.print for r in sizes) < 0.1 * sum(r.text for r in sizes)
 
 
 def test_long_texts_keep_small_edits_and_shared_passages(spark):
