@@ -117,12 +117,13 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     the order of their texts; a lone document is its own successor.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = documents.select("doc_id", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+    texts = documents.select("doc_id", text.alias("text")).withColumns(
+        {"n_chars": F.char_length("text").cast("long"), "own": sketch(F.col("text"))}
+    )
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
-    pairs = with_next(texts, "doc_id", ["text"], ["text"]).withColumn("edited", edited)
-    sketches = {"own": sketch(F.col("text")), "next_own": sketch(F.col("next_text")), "changed": sketch(F.col("edited"))}
-    return pairs.withColumns(sketches).select(
+    pairs = with_next(texts, "doc_id", ["text"], ["text", "own"]).withColumn("edited", edited)
+    return pairs.withColumn("changed", sketch(F.col("edited"))).select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
