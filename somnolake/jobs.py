@@ -25,7 +25,7 @@ from somnolake.plans.sessions import (
     silver_events,
     silver_sessions,
     silver_sessions_with_clocks,
-    silver_sessions_with_events,
+    silver_sessions_with,
     split_sessions,
 )
 from somnolake.sources.exports import CONSENT_TABLE, ERASURE_TABLE, exports_as_bronze, read_exports, read_table
@@ -190,8 +190,12 @@ def payer_trial_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return therapy.payer_trial(patient_night_usage(spark, data_dir))
 
 
+def sessions_with_oxygen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver_sessions_with(clean(spark, data_dir), salt_for(spark), ev.oxygen_measures())
+
+
 def oximetry_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.oximetry_trend(silver_sessions_with_events(clean(spark, data_dir), salt_for(spark)))
+    return gold.oximetry_trend(sessions_with_oxygen(spark, data_dir))
 
 
 def adherence_rolling_30day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,12 +278,12 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def desaturation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.desaturation_summary(silver_sessions_with_events(clean(spark, data_dir), salt_for(spark)))
+    return ev.desaturation_summary(sessions_with_oxygen(spark, data_dir))
 
 
 def nightly_oximetry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per silver session: desaturation time, hypoxic minutes below 88% and lowest SpO2."""
-    return ev.nightly_oximetry_profile(silver_sessions_with_events(clean(spark, data_dir), salt_for(spark)))
+    return ev.nightly_oximetry_profile(sessions_with_oxygen(spark, data_dir))
 
 
 def event_rate_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,15 +104,17 @@ def running_max_before(
     return d.withColumn(out, F.greatest(F.col(out), F.col("__carry"))).drop(b, "__carry")
 
 
-def with_trailing_rows(df: DataFrame, order: Column, span: int, block: int) -> DataFrame:
-    """Deal rows into blocks of the order value, each with the rows that trailing frames at its start reach.
+def with_trailing_rows(df: DataFrame, order: Column, span: int, block: int, ahead: int = 0) -> DataFrame:
+    """Deal rows into blocks of the order value, each with the rows that frames at its edges reach.
 
     Adds ``_block`` and ``_copy``.  A window partitioned by (key, ``_block``)
-    over a range of at most ``span`` then sees what one over the whole key
-    would, in tasks of bounded length; keep its rows where ``_copy`` is 0.
-    Only the last ``span`` of each block is copied into the next.
+    over a range from ``span`` before to ``ahead`` after a row then sees what
+    one over the whole key would, in tasks of bounded length; keep its rows
+    where ``_copy`` is 0.  Only rows that close to an edge are copied.
     """
     at = F.floor(order / F.lit(block))
-    reaches_next = order - at * block >= F.lit(block - span)
-    blocks = F.when(reaches_next, F.array(at, at + 1)).otherwise(F.array(at))
-    return df.select("*", F.posexplode(blocks).alias("_copy", "_block"))
+    place = order - at * block
+    blocks = [at, F.when(place >= F.lit(block - span), at + 1)]
+    if ahead:
+        blocks.append(F.when(place < F.lit(ahead), at - 1))
+    return df.select("*", F.posexplode(F.array_compact(F.array(*blocks))).alias("_copy", "_block"))

@@ -158,15 +158,19 @@ def orphan_events(clean: DataFrame) -> DataFrame:
 
     One aggregation per record over the dedup outcomes: no copy of the record
     was kept; 'implausible' when a copy won its key, else 'replaced'.
-    event_rows counts the flattened rows, placeholders and copies included.
+    event_rows counts the flattened rows, placeholders and copies included,
+    before the dedup, so that the events are not shuffled.
     """
-    o = dedup_outcomes(clean).where(F.col("record_id").isNotNull())
+    flat_rows = F.greatest(F.coalesce(F.size("events"), F.lit(0)), F.lit(1))
+    # In a struct the count takes no part in choosing among tied deliveries.
+    counted = clean.withColumn("_flat", F.struct(flat_rows.alias("rows"))).drop("events")
+    o = dedup_outcomes(counted).where(F.col("record_id").isNotNull())
     per_record = o.groupBy("record_id").agg(
         F.max((F.col("outcome") == "kept").cast("int")).alias("_kept"),
         F.max((F.col("outcome") == "filtered").cast("int")).alias("_won"),
         F.min("device_id").alias("device_id"),
         F.min("session_start_utc").alias("session_start_utc"),
-        F.sum(F.greatest(F.coalesce(F.size("events"), F.lit(0)), F.lit(1))).cast("bigint").alias("event_rows"),
+        F.sum("_flat.rows").cast("bigint").alias("event_rows"),
     )
     return per_record.where(F.col("_kept") == 0).select(
         "record_id",

@@ -138,21 +138,40 @@ def duplicate_event_ids(exports: DataFrame) -> DataFrame:
     )
 
 
-def desaturation_summary(silver_with_events: DataFrame) -> DataFrame:
-    """Per silver session: events, desaturation events, lowest SpO2 among them, rate per hour.
+HYPOXIC_SPO2_PCT = 88.0
+
 
-    Computed from the session's own nested events before they are dropped, so
-    no join back to the clean table is needed.
+def oxygen_measures(below_pct: float = HYPOXIC_SPO2_PCT) -> dict[str, Column]:
+    """Oxygen measures of a record, from its nested events.
+
+    hypoxic_minutes counts the desaturation events whose lowest SpO2 is below
+    ``below_pct``.  Missing, NaN and negative durations add nothing.
     """
     desat = F.filter("events", lambda e: normalized_type(e["event_type"]) == F.lit("desaturation"))
-    n_desat = F.coalesce(F.size(desat), F.lit(0))
-    return silver_with_events.select(
+    low = F.filter(desat, lambda e: e["spo2_min_pct"] < F.lit(below_pct))
+
+    def seconds(events: Column) -> Column:
+        lasted = F.transform(events, lambda e: F.greatest(F.nanvl(F.coalesce(e["duration_seconds"], F.lit(0.0)), F.lit(0.0)), F.lit(0.0)))
+        return F.coalesce(F.aggregate(lasted, F.lit(0.0), lambda total, s: total + s), F.lit(0.0))
+
+    return {
+        "events_total": F.coalesce(F.size("events"), F.lit(0)).cast("int"),
+        "desat_events": F.coalesce(F.size(desat), F.lit(0)).cast("int"),
+        "desat_seconds": seconds(desat),
+        "hypoxic_minutes": seconds(low) / 60.0,
+        "lowest_event_spo2": F.array_min(F.transform(desat, lambda e: e["spo2_min_pct"])),
+    }
+
+
+def desaturation_summary(sessions: DataFrame) -> DataFrame:
+    """Per silver session with its ``oxygen_measures``: events, desaturation events, lowest SpO2 among them, rate per hour."""
+    return sessions.select(
         "record_id",
         "patient_key",
-        F.coalesce(F.size("events"), F.lit(0)).cast("int").alias("events_total"),
-        n_desat.cast("int").alias("desat_events"),
-        F.array_min(F.transform(desat, lambda e: e["spo2_min_pct"])).alias("lowest_event_spo2"),
-        event_rate(n_desat, "duration_minutes").alias("desat_per_hour"),
+        "events_total",
+        "desat_events",
+        "lowest_event_spo2",
+        event_rate(F.col("desat_events"), "duration_minutes").alias("desat_per_hour"),
     )
 
 
@@ -169,33 +188,19 @@ def event_rate_index(exports: DataFrame) -> DataFrame:
     )
 
 
-HYPOXIC_SPO2_PCT = 88.0
-
+def nightly_oximetry_profile(sessions: DataFrame) -> DataFrame:
+    """Per silver session with its ``oxygen_measures``: the burden of its desaturation events.
 
-def nightly_oximetry_profile(silver_with_events: DataFrame, below_pct: float = HYPOXIC_SPO2_PCT) -> DataFrame:
-    """Per silver session: oxygen-desaturation burden from the session's own nested events.
-
-    Computed per row with array functions (no explode, no shuffle).
-    desat_seconds sums the durations of desaturation events (NULL durations
-    count as 0); hypoxic_minutes sums, in minutes, those whose lowest SpO2 is
-    below ``below_pct``; desat_time_share = desat_seconds over the session's
-    reported minutes in seconds.
+    desat_time_share = desat_seconds over the session's reported minutes in seconds.
     """
-    desat = F.filter("events", lambda e: normalized_type(e["event_type"]) == F.lit("desaturation"))
-    low = F.filter(desat, lambda e: e["spo2_min_pct"] < F.lit(below_pct))
-
-    def seconds(arr):
-        return F.aggregate(arr, F.lit(0.0), lambda acc, e: acc + F.coalesce(e["duration_seconds"], F.lit(0.0)))
-
-    desat_s = F.coalesce(seconds(desat), F.lit(0.0))
-    return silver_with_events.select(
+    return sessions.select(
         "record_id",
         "patient_key",
         "device_id",
         "session_start_utc",
-        F.coalesce(F.size(desat), F.lit(0)).cast("int").alias("desat_events"),
-        desat_s.alias("desat_seconds"),
-        (F.coalesce(seconds(low), F.lit(0.0)) / 60.0).alias("hypoxic_minutes"),
-        F.array_min(F.transform(desat, lambda e: e["spo2_min_pct"])).alias("lowest_event_spo2"),
-        (desat_s / (F.col("duration_minutes").cast("double") * 60.0)).alias("desat_time_share"),
+        "desat_events",
+        "desat_seconds",
+        "hypoxic_minutes",
+        "lowest_event_spo2",
+        (F.col("desat_seconds") / (F.col("duration_minutes").cast("double") * 60.0)).alias("desat_time_share"),
     )

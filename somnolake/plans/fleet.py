@@ -162,14 +162,12 @@ def multi_device_patients(silver: DataFrame) -> DataFrame:
         F.min("session_start_utc").alias("first_session_utc"),
         F.max("session_start_utc").alias("last_session_utc"),
         F.count(F.lit(1)).alias("sessions"),
+        F.lit(1).alias("_one"),
     )
-    w_all = Window.partitionBy("patient_key")
-    w = Window.partitionBy("patient_key").orderBy("first_session_utc", "device_id")
-    return (
-        pairs.withColumn("_devices", F.count(F.lit(1)).over(w_all))
-        .where(F.col("_devices") >= 2)
-        .withColumn("device_rank", F.row_number().over(w).cast("int"))
-        .drop("_devices")
+    several = pairs.groupBy("patient_key").agg(F.count(F.lit(1)).alias("_devices")).where("_devices >= 2")
+    ranked = running_sum(pairs, ["patient_key"], ["first_session_utc", "device_id"], "_one", utc_date("first_session_utc"), "_rank")
+    return ranked.join(several, "patient_key", "left_semi").select(
+        "patient_key", "device_id", "first_session_utc", "last_session_utc", "sessions", F.col("_rank").cast("int").alias("device_rank")
     )
 
 

@@ -31,7 +31,7 @@ def salt_rotation(df: DataFrame, old_salt: str, new_salt: str, id_column: str =
     )
 
 
-def _covering(silver: DataFrame, consents: DataFrame, salt: str, scopes: list[str]) -> DataFrame:
+def _covering(silver: DataFrame, consents: DataFrame, salt: str, scopes: list[str], how: str = "inner") -> DataFrame:
     """Silver rows joined to the consents of the given scopes that cover their start.
 
     Equi-join on the pseudonym, then the device and time conditions.  A
@@ -53,7 +53,7 @@ def _covering(silver: DataFrame, consents: DataFrame, salt: str, scopes: list[st
         & (F.col("_granted") <= start)
         & (F.col("_revoked").isNull() | (F.col("_revoked") > start))
     )
-    return silver.join(c, cond, "inner")
+    return silver.join(c, cond, how)
 
 
 def research_consent_sessions(silver: DataFrame, consents: DataFrame, salt: str) -> DataFrame:
@@ -76,19 +76,19 @@ def research_consent_sessions(silver: DataFrame, consents: DataFrame, salt: str)
 
 def consent_coverage(silver: DataFrame, consents: DataFrame, salt: str) -> DataFrame:
     """Per silver patient: sessions, those covered by clinical / research consent, uncovered."""
-    j = _covering(silver, consents, salt, ["clinical", "research"])
-    flags = j.groupBy("patient_key", "device_id", "session_start_utc").agg(
-        F.max((F.col("_scope") == "clinical").cast("int")).alias("_clin"),
-        F.max((F.col("_scope") == "research").cast("int")).alias("_res"),
-    )
-    per_session = silver.select("patient_key", "device_id", "session_start_utc").join(
-        flags, ["patient_key", "device_id", "session_start_utc"], "left"
-    )
-    return per_session.groupBy("patient_key").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_if(F.col("_clin") == 1).alias("clinical_covered"),
-        F.count_if(F.col("_res") == 1).alias("research_covered"),
-        F.count_if(F.coalesce(F.col("_clin"), F.lit(0)) == 0).alias("uncovered"),
+    sessions = silver.select("patient_key", "device_id", "session_start_utc")
+    covered = {scope: F.coalesce(F.bool_or(F.col("_scope") == scope), F.lit(False)) for scope in ("clinical", "research")}
+    return (
+        _covering(sessions, consents, salt, list(covered), how="left")
+        .groupBy(*sessions.columns)
+        .agg(*[flag.alias(scope) for scope, flag in covered.items()])
+        .groupBy("patient_key")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if("clinical").alias("clinical_covered"),
+            F.count_if("research").alias("research_covered"),
+            F.count_if(~F.col("clinical")).alias("uncovered"),
+        )
     )
 
 

@@ -1,8 +1,9 @@
 """Therapy reports over silver sessions: nightly use, adherence, AHI trends.
 
 All functions take silver session rows (``silver_sessions`` output) and are
-pure DataFrame plans.  Windows are partitioned by patient, whose history is
-bounded by the therapy span, never by a device or a date alone.
+pure DataFrame plans.  One identifier (an empty or a default one) may stand for
+very many patients, so windows by patient alone run over nights or weeks, whose
+number the calendar bounds; sequences of sessions are also split by time.
 """
 
 from __future__ import annotations
@@ -13,16 +14,23 @@ from pyspark.sql import functions as F
 from somnolake.functions.clinical import AHI_BAND_LABELS, severity_band
 from somnolake.functions.timestamps import hours_between, utc_date, week_start
 from somnolake.functions.timezones import local_wall_clock
+from somnolake.operators.sequences import previous_values, running_sum, with_trailing_rows
 
 COMPLIANT_MINUTES = 240
 ADHERENCE_WINDOW_NIGHTS = 30
 ADHERENT_NIGHTS = 21  # 70% of 30 nights
+SESSION_ORDER = ["session_start_utc", "device_id", "record_id"]
+SESSIONS_PER_BLOCK = 4096
 
 
 def _dated(silver: DataFrame) -> DataFrame:
     return silver.withColumn("session_date", utc_date("session_start_utc"))
 
 
+def _month() -> Column:
+    return F.trunc(utc_date("session_start_utc"), "month")
+
+
 def patient_night_usage(silver: DataFrame, threshold_minutes: int = COMPLIANT_MINUTES) -> DataFrame:
     """One row per patient and UTC night: sessions, summed minutes, compliant flag."""
     return (
@@ -102,17 +110,15 @@ def weekly_cohort_compliance(silver: DataFrame, threshold_minutes: int = COMPLIA
 
 def ahi_night_over_night(silver: DataFrame) -> DataFrame:
     """Each session with the patient's previous session's AHI and the change."""
-    w = Window.partitionBy("patient_key").orderBy("session_start_utc", "device_id", "record_id")
-    prev_ahi = F.lag("ahi").over(w)
-    prev_start = F.lag("session_start_utc").over(w)
-    return silver.select(
+    sessions = silver.select("patient_key", *SESSION_ORDER, "ahi")
+    return previous_values(sessions, ["patient_key"], SESSION_ORDER, ["ahi", "session_start_utc"], _month()).select(
         "patient_key",
         "device_id",
         "session_start_utc",
         "ahi",
-        prev_ahi.alias("prev_ahi"),
-        (F.col("ahi") - prev_ahi).alias("ahi_change"),
-        hours_between(F.col("session_start_utc"), prev_start).alias("hours_since_prev"),
+        "prev_ahi",
+        (F.col("ahi") - F.col("prev_ahi")).alias("ahi_change"),
+        hours_between(F.col("session_start_utc"), F.col("prev_session_start_utc")).alias("hours_since_prev"),
     )
 
 
@@ -160,35 +166,40 @@ def therapy_gaps(silver: DataFrame, min_nights: int = 3) -> DataFrame:
 
 def patient_therapy_summary(silver: DataFrame, threshold_minutes: int = COMPLIANT_MINUTES) -> DataFrame:
     """One row per patient: span, nights used, compliant nights, first/last-week AHI, devices."""
-    s = _dated(silver)
-    w = Window.partitionBy("patient_key")
-    s = s.withColumns(
-        {"_first": F.min("session_date").over(w), "_last": F.max("session_date").over(w)}
+    nights = (
+        _dated(silver)
+        .groupBy("patient_key", "session_date")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum(F.col("duration_minutes").cast("bigint")).alias("total_minutes"),
+            F.sum("ahi").alias("_ahi"),
+            F.count("ahi").alias("_rated"),
+        )
     )
-    first_week = F.when(F.col("session_date") <= F.date_add("_first", 6), F.col("ahi"))
-    last_week = F.when(F.col("session_date") >= F.date_sub("_last", 6), F.col("ahi"))
-    per_patient = s.groupBy("patient_key").agg(
+    w = Window.partitionBy("patient_key")
+    nights = nights.withColumns({"_first": F.min("session_date").over(w), "_last": F.max("session_date").over(w)})
+
+    def mean_ahi(in_week: Column) -> Column:
+        return F.sum(F.when(in_week, F.col("_ahi"))) / F.nullif(F.sum(F.when(in_week, F.col("_rated"))), F.lit(0))
+
+    per_patient = nights.groupBy("patient_key").agg(
         F.min("session_date").alias("first_date"),
         F.max("session_date").alias("last_date"),
-        F.countDistinct("session_date").alias("nights_used"),
-        F.count(F.lit(1)).alias("sessions"),
-        F.avg(first_week).alias("mean_ahi_first_week"),
-        F.avg(last_week).alias("mean_ahi_last_week"),
-        F.countDistinct("device_id").alias("devices"),
+        F.count(F.lit(1)).alias("nights_used"),
+        F.sum("sessions").alias("sessions"),
+        F.count_if(F.col("total_minutes") >= threshold_minutes).alias("compliant_nights"),
+        mean_ahi(F.col("session_date") <= F.date_add("_first", 6)).alias("mean_ahi_first_week"),
+        mean_ahi(F.col("session_date") >= F.date_sub("_last", 6)).alias("mean_ahi_last_week"),
     )
-    compliant = (
-        patient_night_usage(silver, threshold_minutes)
-        .groupBy("patient_key")
-        .agg(F.count_if(F.col("total_minutes") >= threshold_minutes).alias("compliant_nights"))
-    )
-    return per_patient.join(compliant, "patient_key", "left").select(
+    devices = silver.groupBy("patient_key").agg(F.countDistinct("device_id").alias("devices"))
+    return per_patient.join(devices, "patient_key").select(
         "patient_key",
         "first_date",
         "last_date",
         (F.datediff("last_date", "first_date") + 1).cast("int").alias("span_nights"),
         "nights_used",
         "sessions",
-        F.coalesce("compliant_nights", F.lit(0)).cast("bigint").alias("compliant_nights"),
+        "compliant_nights",
         "mean_ahi_first_week",
         "mean_ahi_last_week",
         "devices",
@@ -329,10 +340,15 @@ def mask_change_effect(silver: DataFrame, sessions: int = 7) -> DataFrame:
     and record); a change is a session whose mask differs from the previous
     one.  "Before" is the up to ``sessions`` sessions preceding the change,
     "after" the change session and up to ``sessions`` - 1 following it, all
-    with non-NaN AHI or non-NULL leak counted by the means.
+    with non-NaN AHI or non-NULL leak counted by the means.  Sessions are
+    numbered per patient, then judged in blocks of numbers.
     """
-    s = silver.where(F.col("mask_type").isNotNull())
-    w = Window.partitionBy("patient_key").orderBy("session_start_utc", "device_id", "record_id")
+    s = silver.where(F.col("mask_type").isNotNull()).select(
+        "patient_key", *SESSION_ORDER, "mask_type", "ahi", "leak_rate_avg_lpm", F.lit(1).alias("_one")
+    )
+    s = running_sum(s, ["patient_key"], SESSION_ORDER, "_one", _month(), "_number")
+    s = with_trailing_rows(s, F.col("_number"), sessions, SESSIONS_PER_BLOCK, ahead=sessions - 1)
+    w = Window.partitionBy("patient_key", "_block").orderBy("_number")
     before = w.rowsBetween(-sessions, -1)
     after = w.rowsBetween(0, sessions - 1)
     ahi_ok = F.when(~F.isnan("ahi"), F.col("ahi"))
@@ -347,7 +363,7 @@ def mask_change_effect(silver: DataFrame, sessions: int = 7) -> DataFrame:
             "sessions_after": F.count(F.lit(1)).over(after),
         }
     )
-    return s.where(F.col("from_mask").isNotNull() & (F.col("from_mask") != F.col("mask_type"))).select(
+    return s.where((F.col("_copy") == 0) & (F.col("from_mask") != F.col("mask_type"))).select(
         "patient_key",
         F.col("session_start_utc").alias("change_start_utc"),
         "from_mask",

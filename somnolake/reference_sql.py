@@ -626,11 +626,11 @@ NIGHTLY_OXIMETRY_PROFILE_SQL = _HEAD + _RANKED + f"""
           list_filter(events, lambda e: lower({_trim('e.event_type')}) = 'desaturation') AS d
         FROM ranked WHERE _rn = 1 AND _plausible)
 SELECT record_id, patient_key, device_id, session_start_utc, CAST(coalesce(len(d), 0) AS INTEGER) AS desat_events,
-  coalesce(list_sum(list_transform(d, lambda e: coalesce(e.duration_seconds, 0.0))), 0.0) AS desat_seconds,
-  coalesce(list_sum(list_transform(list_filter(d, lambda e: e.spo2_min_pct < 88), lambda e: coalesce(e.duration_seconds, 0.0))), 0.0) / 60.0
+  coalesce(list_sum(list_transform(d, lambda e: CASE WHEN e.duration_seconds > 0 AND NOT isnan(e.duration_seconds) THEN e.duration_seconds ELSE 0.0 END)), 0.0) AS desat_seconds,
+  coalesce(list_sum(list_transform(list_filter(d, lambda e: e.spo2_min_pct < 88), lambda e: CASE WHEN e.duration_seconds > 0 AND NOT isnan(e.duration_seconds) THEN e.duration_seconds ELSE 0.0 END)), 0.0) / 60.0
     AS hypoxic_minutes,
   list_min(list_transform(d, lambda e: e.spo2_min_pct)) AS lowest_event_spo2,
-  coalesce(list_sum(list_transform(d, lambda e: coalesce(e.duration_seconds, 0.0))), 0.0) / (duration_minutes * 60.0) AS desat_time_share
+  coalesce(list_sum(list_transform(d, lambda e: CASE WHEN e.duration_seconds > 0 AND NOT isnan(e.duration_seconds) THEN e.duration_seconds ELSE 0.0 END)), 0.0) / (duration_minutes * 60.0) AS desat_time_share
 FROM s"""
 
 OXIMETRY_TREND_SQL = f"""{_LAYERS.replace('patient_id, events)', 'patient_id)')},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from somnolake.functions.timestamps import utc_date
 from somnolake.operators.graph import bipartite_components
-from somnolake.operators.sequences import previous_values, running_max_before, running_sum
+from somnolake.operators.sequences import previous_values, running_max_before, running_sum, with_trailing_rows
 from somnolake.plans import fleet
 
 
@@ -48,6 +48,18 @@ def test_two_level_operators_equal_plain_windows(spark):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
+def test_blocks_see_rows_on_both_sides_of_their_edges(spark):
+    rows = spark.range(1, 101).select(F.col("id").alias("n"), (F.col("id") * 37 % 11).alias("value"))
+    whole, blocked = Window.orderBy("n"), Window.partitionBy("_block").orderBy("n")
+
+    def sums(w):
+        return F.sum("value").over(w.rowsBetween(-7, -1)).alias("before"), F.sum("value").over(w.rowsBetween(0, 6)).alias("after")
+
+    dealt = with_trailing_rows(rows, F.col("n"), 7, 10, ahead=6)
+    got = dealt.select("n", "_copy", *sums(blocked)).where("_copy = 0").drop("_copy")
+    assert sorted(got.collect()) == sorted(rows.select("n", *sums(whole)).collect())
+
+
 def test_components_equal_union_find(spark):
     rnd = random.Random(5)
     edges = [(f"p{rnd.randint(1, 40)}", f"d{rnd.randint(1, 30):02d}") for _ in range(45)]
