@@ -96,11 +96,17 @@ def ahi_forecast(silver_with_trend: DataFrame) -> DataFrame:
 
 
 def nonadherence_examples(silver: DataFrame, horizon: int = 30) -> DataFrame:
-    """Per patient and date: recent use features and whether the next 30 nights fall below 70%."""
+    """Per patient and date up to the last night: recent use, and good nights among those that follow.
+
+    Nights after the last one count as unused up to the end of the data, so
+    that patients who stop therapy are examples too.
+    """
     usage = therapy.patient_night_usage(silver)
-    daily = therapy.adherence_rolling(usage)
+    daily = therapy.adherence_rolling(usage, to_data_end=True)
     minutes = usage.select("patient_key", F.col("session_date").alias("as_of_date"), "total_minutes")
-    d = daily.join(minutes, ["patient_key", "as_of_date"], "left").fillna({"total_minutes": 0})
+    d = daily.join(minutes, ["patient_key", "as_of_date"], "left")
+    last_night = F.max(F.when(F.col("total_minutes").isNotNull(), F.col("as_of_date")))
+    d = d.withColumn("_last_night", last_night.over(Window.partitionBy("patient_key"))).fillna({"total_minutes": 0})
     day = F.unix_date("as_of_date")
     w = Window.partitionBy("patient_key").orderBy(day)
     used = (F.col("total_minutes") >= therapy.COMPLIANT_MINUTES).cast("int")
@@ -114,7 +120,8 @@ def nonadherence_examples(silver: DataFrame, horizon: int = 30) -> DataFrame:
         (F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, 0)) / 30.0).alias("months_on_therapy"),
         F.sum("_used").over(w.rangeBetween(1, horizon)).alias("_next_used"),
         F.count(F.lit(1)).over(w.rangeBetween(1, horizon)).alias("_next_days"),
-    )
+        "_last_night",
+    ).where("as_of_date <= _last_night").drop("_last_night")
 
 
 NONADHERENCE_FEATURES = ["ratio_30", "ratio_7", "hours_14", "months_on_therapy"]

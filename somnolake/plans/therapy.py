@@ -49,8 +49,9 @@ def adherence_rolling(
     window_nights: int = ADHERENCE_WINDOW_NIGHTS,
     min_nights: int = ADHERENT_NIGHTS,
     threshold_minutes: int = COMPLIANT_MINUTES,
+    to_data_end: bool = False,
 ) -> DataFrame:
-    """Rolling adherence on every date from a patient's first to last night.
+    """Rolling adherence on every date from a patient's first to last night, or to the last night of all patients.
 
     A date spine per patient (``sequence`` over the patient's own span) is
     merged with the used nights, then a range window counts the >= 4 h nights
@@ -61,9 +62,11 @@ def adherence_rolling(
         F.col("session_date").alias("as_of_date"),
         (F.col("total_minutes") >= threshold_minutes).cast("int").alias("used_4h"),
     )
+    last = flagged.agg(F.max("as_of_date")).scalar() if to_data_end else F.col("hi")
     spine = (
         flagged.groupBy("patient_key")
         .agg(F.min("as_of_date").alias("lo"), F.max("as_of_date").alias("hi"))
+        .withColumn("hi", last)
         .select("patient_key", F.explode(F.sequence("lo", "hi")).alias("as_of_date"), F.lit(0).alias("used_4h"))
     )
     nights = flagged.unionByName(spine).groupBy("patient_key", "as_of_date").agg(F.max("used_4h").alias("used_4h"))

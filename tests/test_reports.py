@@ -193,3 +193,14 @@ def test_unsupervised_and_risk_models_cover_every_patient(spark, sf):
 def test_nonadherence_model_ranks_held_out_patients(spark, data_root):
     auc = models.nonadherence_holdout_auc(jobs.silver(spark, os.path.join(data_root, "sf0.1")))
     assert auc > 0.6
+
+
+def test_patients_who_stop_therapy_are_examples_up_to_their_last_night(spark):
+    nights = [("stopped", d) for d in range(40)] + [("steady", d) for d in range(100)]
+    silver = spark.createDataFrame(nights, "patient_key string, d int").select(
+        "patient_key", F.expr("timestamp'2026-01-01 22:00:00' + make_dt_interval(d)").alias("session_start_utc"), F.lit(400).alias("duration_minutes")
+    )
+    examples = models.nonadherence_examples(silver)
+    complete = {p: {r.as_of_date: r._next_used for r in examples.where("_next_days = 30").collect() if r.patient_key == p} for p in ("stopped", "steady")}
+    assert len(complete["stopped"]) == 40 and complete["stopped"][max(complete["stopped"])] == 0
+    assert len(complete["steady"]) == 70 and set(complete["steady"].values()) == {30}
