@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, one stored stage after another."""
+"""From raw documents to packed training sequences, one stored stage after another.
+
+Every stage takes NULL, empty and very long texts, repeated rows, further
+columns and tables without rows; an empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
@@ -12,25 +16,35 @@ from somnolake.sources.tables import lake_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the toxicity model rejects."""
+    """Leave out documents that the toxicity model rejects; texts that are NULL or empty stay."""
     return toxicity.without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group; rows repeated in full become one."""
+    """Keep the document with the smallest doc_id of each group.
+
+    Texts without words, NULL among them, are one group.  Rows that repeat a
+    doc_id and its text become one.
+    """
     groups = simhash.near_duplicate_groups(docs, shingle=3, radius=2)
     copies = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shorten documents by the passages that an earlier document has; every document stays."""
+    """Shorten documents by the passages that an earlier document has.
+
+    Every document stays, if need be with an empty text; NULL stays NULL.
+    """
     shorter = sentence_spans.remove_repeats(docs)
     return shorter.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every piece of every document in sequences of 1024 tokens."""
+    """Place of every piece of every document in sequences of 1024 tokens.
+
+    A text that is NULL or empty is its end token alone.
+    """
     return packing.pack_documents(docs, length=1024)
 
 
