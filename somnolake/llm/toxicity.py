@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ DECAY = 0.6
 #: Places of the second to fourth letter of a subsequence, counted from the first.
 GAPS = [(i, j, k) for k in range(3, SPAN) for j in range(2, k) for i in range(1, j)]
 SLICE_BYTES = 2_000_000
-SENTENCE = re.compile(rb"(?<=[.!?])\s+|\n+")
 LANDMARKS = 256
 TOP_WORDS = 3
 FEWEST_TEXTS = 3
@@ -37,6 +35,17 @@ SHORTEST = 3
 SIGNIFICANT = 5.0
 
 
+def slices(raw: bytes) -> Iterator[bytes]:
+    """The whole text in parts of bounded size, cut between words."""
+    at = 0
+    while at < len(raw):
+        end = at + SLICE_BYTES
+        if end < len(raw):
+            end = max(raw.rfind(b" ", at, end), raw.rfind(b"\n", at, end)) + 1 or end
+        yield raw[at:end]
+        at = end
+
+
 def letter_runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Letters of a text, and where each word starts among them.
 
@@ -115,23 +124,19 @@ class Model:
 
     def highest(self, text: str | None) -> np.ndarray:
         """The highest word scores of the whole text, then a 1; -1 stands for words that it lacks."""
-        raw, at, best = (text or "").encode("utf-8", "replace"), 0, np.full(TOP_WORDS, -1.0)
-        while at < len(raw):
-            end = at + SLICE_BYTES
-            if end < len(raw):
-                end = max(raw.rfind(b" ", at, end), raw.rfind(b"\n", at, end)) + 1 or end
-            letters, starts = letter_runs(raw[at:end])
+        best = np.full(TOP_WORDS, -1.0)
+        for part in slices((text or "").encode("utf-8", "replace")):
+            letters, starts = letter_runs(part)
             if len(starts):
                 best = np.partition(np.r_[best, subsequence_sums(letters, starts, self.weights)], -TOP_WORDS)[-TOP_WORDS:]
-            at = end
         return np.r_[np.sort(best), 1.0]
 
     def probability(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.highest(text) @ self.line, -50, 50))))
 
 
-def sentence_words(texts: DataFrame) -> DataFrame:
-    """(word, sentence, text, toxic): the distinct words of every sentence, which carries its text's label."""
+def word_contexts(texts: DataFrame) -> DataFrame:
+    """(word, context, source, toxic): every word once for each pair of neighbours it has in a text."""
 
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -139,31 +144,35 @@ def sentence_words(texts: DataFrame) -> DataFrame:
             for text, toxic in zip(frame["text"], frame["toxic"]):
                 whole = (text or "").encode("utf-8", "replace")
                 source = xxhash.xxh64_intdigest(whole) - (1 << 63)
-                for sentence in SENTENCE.split(whole):
-                    letters, starts = letter_runs(sentence)
-                    word = (letters + 96).tobytes().decode("latin-1")
-                    number = xxhash.xxh64_intdigest(sentence) - (1 << 63)
-                    rows.update((word[a:b], number, source, toxic) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(word)]) if b - a > SHORTEST)
-            yield pd.DataFrame(list(rows), columns=["word", "sentence", "source", "toxic"]).astype({"sentence": "int64", "source": "int64", "toxic": "int32"})
+                for part in slices(whole):
+                    letters, starts = letter_runs(part)
+                    run, at = (letters + 96).tobytes().decode("latin-1"), starts.tolist()
+                    words = ["", *(run[a:b] for a, b in zip(at, [*at[1:], len(run)])), ""]
+                    for before, word, after in zip(words, words[1:], words[2:]):
+                        if len(word) > SHORTEST:
+                            rows.add((word, xxhash.xxh64_intdigest(before + after) - (1 << 63), source, toxic))
+            yield pd.DataFrame(list(rows), columns=["word", "context", "source", "toxic"]).astype({"context": "int64", "source": "int64", "toxic": "int32"})
 
-    return texts.select("text", "toxic").mapInPandas(of, "word string, sentence long, source long, toxic int")
+    return texts.select("text", "toxic").mapInPandas(of, "word string, context long, source long, toxic int")
 
 
 def fit(documents: DataFrame, labels: DataFrame, sample: int = 8000, words: int = 40_000) -> Model:
-    """Train on the sentences of at most ``sample`` documents with a label (doc_id, toxic 0 or 1).
+    """Train on the words of at most ``sample`` documents with a label (doc_id, toxic 0 or 1).
 
     The sample is drawn from ids alone and broadcast, so no text is shuffled.
 
     A word found in toxic sentences more often than chance explains is a
     positive example, however rare; of all others the ``words`` most common ones
     are negative.  A word counts once for
-    each text, and a sentence that several texts share counts for one of them.  Landmarks from both classes span the feature space (Nyström); a
+    each text, and where several texts have it between the same neighbours, for
+    one of them.  So near copies of a toxic text, which differ in a few words,
+    do not make its harmless words look toxic.  Landmarks from both classes span the feature space (Nyström); a
     squared-hinge machine is solved there, then written as one weight for each
     subsequence, which gives the same scores without the landmarks.
     """
     drawn = documents.select("doc_id").join(labels, "doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample)
     chosen = documents.join(F.broadcast(drawn), "doc_id").select("text", "toxic")
-    first = sentence_words(chosen).groupBy("word", "sentence").agg(F.min(F.struct("source", "toxic")).alias("first")).select("word", "first.*")
+    first = word_contexts(chosen).groupBy("word", "context").agg(F.min(F.struct("source", "toxic")).alias("first")).select("word", "first.*")
     counts = first.distinct().groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     counts = cut_lineage(counts.where(F.col("toxic") + F.col("clean") >= FEWEST_TEXTS))
     total, share = F.col("toxic") + F.col("clean"), counts.agg(F.sum("toxic") / F.sum(F.col("toxic") + F.col("clean"))).first()[0] or 0.0

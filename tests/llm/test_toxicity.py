@@ -44,6 +44,29 @@ def test_short_insults_are_learned(spark):
     assert sum(r.predicted == toxic[r.doc_id] for r in held) >= 0.97 * len(held)
 
 
+def test_near_copies_do_not_make_harmless_words_toxic(spark):
+    # Made-up insults in invented prose; every fourth text of the first 600 is toxic.
+    rng, texts, toxic = random.Random(8), [], []
+    for i in range(600):
+        words = prose(i, 12).split(" ")
+        toxic.append(int(i % 4 == 0))
+        if toxic[-1]:
+            words.insert(rng.randrange(len(words)), rng.choice(INSULTS))
+        texts.append(" ".join(words))
+    # Near copies of toxic texts, with another word in every sentence.
+    for i in range(0, 160, 4):
+        for copy in range(10):
+            sentences = [s.split(" ") for s in texts[i].split(". ")]
+            for words in sentences:
+                words.insert(rng.randrange(len(words) + 1), f"{rng.choice('bdmnrst')}{rng.choice('aeiou')}")
+            texts.append(". ".join(" ".join(words) for words in sentences))
+            toxic.append(1)
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    held = [r for r in score_documents(documents(spark, texts), labels).collect() if r.held_out and r.doc_id < 600]
+    assert sum(toxic[r.doc_id] for r in held) > 15
+    assert sum(r.predicted == toxic[r.doc_id] for r in held) >= 0.97 * len(held)
+
+
 def test_kernel_sums_equal_a_plain_enumeration():
     weights = np.random.default_rng(2).normal(size=1 << BITS).astype("f4")
     for text in ("abc", "abcd efghijkl a b c d, xyz-x", "q"):
