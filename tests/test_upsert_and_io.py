@@ -11,7 +11,7 @@ from somnolake.plans.sessions import silver_sessions
 from somnolake.sources.jsonl import read_jsonl_batch
 from somnolake.sources.tables import Lake
 from somnolake.streaming.bronze import backfill_bronze, ingest_bronze
-from somnolake.streaming.upsert import SilverUpsert
+from somnolake.streaming.upsert import SilverUpsert, fold_by_landing_day
 
 from .conftest import rows_of
 from .helpers import BASE, bronze
@@ -43,6 +43,18 @@ def test_upsert_equals_full_rebuild_after_every_batch(spark, tmp_path):
     assert {r.record_id for r in up.silver(spark).collect()} == {"a2", "c1"}
 
 
+def test_a_backlog_is_decided_in_one_go_as_after_every_batch(spark, tmp_path):
+    up = SilverUpsert(Lake(str(tmp_path / "lake"), prefix="backlog_"), SALT)
+    recompute, calls = up.recompute, []
+    up.recompute = lambda *args: calls.append(args) or recompute(*args)
+    first, second, third = _arrivals(spark)
+    backlog = first.unionByName(second).unionByName(third)
+    assert rows_of(fold_by_landing_day(backlog, up)) == rows_of(silver_sessions(backlog, SALT))
+    assert len(calls) == 1
+    for day, seen in [("2026-05-02", first), ("2026-05-03", first.unionByName(second)), ("2026-05-09", backlog)]:
+        assert rows_of(up.silver(spark, through_batch=day)) == rows_of(silver_sessions(seen, SALT))
+
+
 def test_identity_merge_is_insert_only(spark, tmp_path):
     lake = Lake(str(tmp_path / "lake"), prefix="id_")
     first = spark.createDataFrame([("p1",), ("p2",)], "patient_id string")
