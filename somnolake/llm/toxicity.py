@@ -33,6 +33,7 @@ FEWEST_TEXTS = 3
 #: Letters of the shortest words to learn from; with the mark before it, such a word has one subsequence.
 SHORTEST = 3
 SIGNIFICANT = 5.0
+WORDS_AT_ONCE = 1000
 
 
 def slices(raw: bytes) -> Iterator[bytes]:
@@ -65,12 +66,12 @@ def letter_runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(letters, starts, WORD_START), starts + np.arange(len(starts))
 
 
-def subsequence_sums(letters: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def subsequence_sums(letters: np.ndarray, starts: np.ndarray, weights: np.ndarray, place: np.ndarray | None = None) -> np.ndarray:
     """For every word, the decayed weights of all its subsequences of four letters within SPAN.
 
     Scaled by the size of the word's own subsequence vector, so long words do
     not score higher than short ones.  ``weights`` has a number or a row of
-    numbers for each subsequence.
+    numbers for each subsequence; with ``place``, it holds them where that says.
     """
     size = np.diff(np.r_[starts, len(letters)])
     left = np.repeat(np.r_[starts[1:], len(letters)], size) - np.arange(len(letters))
@@ -79,7 +80,8 @@ def subsequence_sums(letters: np.ndarray, starts: np.ndarray, weights: np.ndarra
         n = len(letter) - k
         if n > 0:
             code = ((letter[:n] << 18) | (letter[i : i + n] << 12) | (letter[j : j + n] << 6) | letter[k:]) * np.uint32(2654435761)
-            found = weights[code >> np.uint32(32 - BITS)]
+            code >>= np.uint32(32 - BITS)
+            found = weights[code if place is None else place[code]]
             found *= np.float32(DECAY ** (k + 1))
             found[left[:n] <= k] = 0
             total[:n] += found
@@ -105,14 +107,31 @@ def subsequence_vector(word: str) -> np.ndarray:
     return vector / word_norm(np.array([len(word)]))
 
 
-def kernel_rows(words: list[str], table: np.ndarray) -> np.ndarray:
-    """Products of many words' subsequence vectors with the columns of a table."""
-    rows = []
-    for i in range(0, len(words), 1000):
-        part = words[i : i + 1000]
+def subsequence_table(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The words' subsequence vectors as columns, without the entries that all of them lack, and the numbers of the others."""
+    entries, values = [], []
+    for word in words:
+        vector = subsequence_vector(word)
+        entries.append(np.flatnonzero(vector))
+        values.append(vector[entries[-1]])
+    used = np.unique(np.concatenate(entries))
+    table = np.zeros((len(used), len(words)), dtype=np.float32)
+    for column, (found, value) in enumerate(zip(entries, values)):
+        table[np.searchsorted(used, found), column] = value
+    return table, used
+
+
+def kernel_rows(words: list[str], table: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Products of many words' subsequence vectors with the columns of a table that has the ``used`` entries only."""
+    place = np.full(1 << BITS, len(used))
+    place[used] = np.arange(len(used))
+    table = np.concatenate([table, np.zeros_like(table[:1])])
+    rows = np.empty((len(words), table.shape[1]), dtype=np.float32)
+    for i in range(0, len(words), WORDS_AT_ONCE):
+        part = words[i : i + WORDS_AT_ONCE]
         letters = np.frombuffer("".join(part).encode("latin-1"), dtype=np.uint8) - 96
-        rows.append(subsequence_sums(letters, np.cumsum([0, *map(len, part[:-1])]), table))
-    return np.concatenate(rows)
+        rows[i : i + len(part)] = subsequence_sums(letters, np.cumsum([0, *map(len, part[:-1])]), table, place)
+    return rows
 
 
 @dataclass
@@ -190,21 +209,27 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 8000, words: int
 
 def _support_vector_weights(words: list[str], positive: np.ndarray, penalty: float = 1e-6, rounds: int = 12) -> np.ndarray:
     yes, no = np.flatnonzero(positive)[: LANDMARKS // 2], np.flatnonzero(~positive)
-    insults = np.stack([subsequence_vector(words[i]) for i in yes])
-    alike = kernel_rows([words[i] for i in no], np.ascontiguousarray(insults.T)).max(axis=1)
+    alike = kernel_rows([words[i] for i in no], *subsequence_table([words[i] for i in yes])).max(axis=1)
     marks = [*yes, *no[np.argsort(-alike)[: LANDMARKS - len(yes)]]]
-    basis = np.stack([subsequence_vector(words[i]) for i in marks])
-    values, vectors = np.linalg.eigh((basis @ basis.T).astype("f8"))
+    basis, used = subsequence_table([words[i] for i in marks])
+    values, vectors = np.linalg.eigh((basis.T @ basis).astype("f8"))
     keep = values > 1e-4 * values.max()
-    table = (basis.T @ (vectors[:, keep] / np.sqrt(values[keep]))).astype("f4")
-    x = np.column_stack([kernel_rows(words, table), np.ones(len(words), dtype="f4")])
+    table = (basis @ (vectors[:, keep] / np.sqrt(values[keep]))).astype("f4")
+    x = kernel_rows(words, table, used)
     y, weight = np.where(positive, 1.0, -1.0), np.where(positive, 0.5 / positive.sum(), 0.5 / (~positive).sum())
-    solution = np.zeros(x.shape[1])
+    solution = np.zeros(x.shape[1] + 1)
     for _ in range(rounds):
-        active = y * (x @ solution) < 1
-        xa = x[active] * weight[active, None]
-        solution = np.linalg.solve(xa.T @ x[active] + penalty * np.eye(len(solution)), xa.T @ y[active])
-    return table @ solution[:-1].astype("f4")
+        square, target = penalty * np.eye(len(solution)), np.zeros(len(solution))
+        for i in range(0, len(x), WORDS_AT_ONCE):
+            part, side = np.pad(x[i : i + WORDS_AT_ONCE].astype("f8"), ((0, 0), (0, 1)), constant_values=1), y[i : i + WORDS_AT_ONCE]
+            active = side * (part @ solution) < 1
+            weighted = part[active] * weight[i : i + WORDS_AT_ONCE][active, None]
+            square += weighted.T @ part[active]
+            target += weighted.T @ side[active]
+        solution = np.linalg.solve(square, target)
+    weights = np.zeros(1 << BITS, dtype=np.float32)
+    weights[used] = table @ solution[:-1].astype("f4")
+    return weights
 
 
 def _calibrate(model: Model, labelled: DataFrame) -> None:

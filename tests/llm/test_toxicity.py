@@ -1,9 +1,10 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 
-from somnolake.llm.toxicity import BITS, DECAY, SPAN, letter_runs, score_documents, subsequence_sums
+from somnolake.llm.toxicity import BITS, DECAY, SPAN, _support_vector_weights, letter_runs, score_documents, subsequence_sums
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 # Made-up insults for the test.
@@ -83,6 +84,24 @@ def test_kernel_sums_equal_a_plain_enumeration():
             assert abs(found - total / (square**0.5 or 1.0)) < 1e-4
 
 
+def test_training_takes_little_memory():
+    # Made-up words; the toxic ones share a stem.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(5, 10))) for _ in range(6000)]
+    words[:200] = ["gromb" + word[:4] for word in words[:200]]
+    positive = np.arange(len(words)) < 200
+    tracemalloc.start()
+    weights = _support_vector_weights(words, positive)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    letters, starts = letter_runs(" ".join(words).encode())
+    # Words of a text begin with a mark, whose subsequences were not trained here.
+    letters, starts = np.delete(letters, starts), starts - np.arange(len(starts))
+    found = subsequence_sums(letters, starts, weights)
+    assert found[positive].min() > found[~positive].max()
+    assert peak < 100e6
+
+
 def test_nothing_to_learn_from(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert score_documents(documents(spark, []), labels).count() == 0
