@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from somnolake import jobs
 from somnolake.operators.identity import identity_map
 from somnolake.plans.sessions import silver_sessions
 from somnolake.sources.jsonl import read_jsonl_batch
@@ -186,3 +187,17 @@ def test_stream_quality_split_equals_batch_split_and_restarts_cleanly(spark, tmp
 
 def _ids(df, fields):
     return sorted((r.record_id or "") for r in df.select(*fields).collect())
+
+
+def test_many_small_files_are_listed_by_few_tasks(spark, tmp_path):
+    jobs.configure(spark)
+    for i in range(100):
+        (tmp_path / f"{i}.txt").write_text("a line\n")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("many-files", "read many small files")
+    try:
+        assert spark.read.text([str(p) for p in tmp_path.iterdir()]).count() == 100
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in tracker.getJobIdsForGroup("many-files") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
