@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,9 @@ FEWEST_TEXTS = 3
 SHORTEST = 3
 SIGNIFICANT = 5.0
 WORDS_AT_ONCE = 1000
+#: Near copies agree in over this share of the bins of their sketches.
+SKETCH_BINS = 64
+ALIKE = 0.2
 
 
 def slices(raw: bytes) -> Iterator[bytes]:
@@ -154,6 +158,52 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.highest(text) @ self.line, -50, 50))))
 
 
+def words_of(part: bytes) -> list[str]:
+    """The words of a part of a text, spelled as the model sees them."""
+    letters, starts = letter_runs(part)
+    run, at = (letters + 96).tobytes().decode("latin-1"), starts.tolist()
+    return [run[a:b] for a, b in zip(at, [*at[1:], len(run)])]
+
+
+def text_number(whole: bytes) -> int:
+    return xxhash.xxh64_intdigest(whole) - (1 << 63)
+
+
+def sketch(whole: bytes) -> np.ndarray:
+    """The smallest hash in each bin of a text's pairs of neighbouring words; 0 in empty bins."""
+    pairs = {xxhash.xxh64_intdigest(a + b) for part in slices(whole) for a, b in pairwise(words_of(part))}
+    hashes, smallest = np.fromiter(pairs, dtype=np.uint64), np.full(SKETCH_BINS, 1 << 32, dtype=np.uint64)
+    np.minimum.at(smallest, (hashes % SKETCH_BINS).astype(int), hashes >> np.uint64(32))
+    return np.where(smallest < 1 << 32, smallest % 65535 + 1, 0).astype(np.uint16)
+
+
+def copy_groups(sketches: np.ndarray) -> np.ndarray:
+    """For each text (a row), the number of the first text that it is a near copy of, or its own."""
+    bins, filled = np.ascontiguousarray(sketches.T), (sketches > 0).sum(axis=1)
+    group = np.full(len(sketches), -1)
+    for i in range(len(sketches)):
+        if group[i] < 0:
+            own = bins[bins[:, i] > 0]
+            same = (own == own[:, i : i + 1]).sum(axis=0, dtype=np.uint8)
+            group[(group < 0) & (same > ALIKE * np.maximum(filled, filled[i]))] = i
+            group[i] = i
+    return group
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """(source, copied): the number of every text and of the group of near copies that it is in."""
+
+    @F.pandas_udf("source long, sketch binary")
+    def sketches(texts: pd.Series) -> pd.DataFrame:
+        whole = [(t or "").encode("utf-8", "replace") for t in texts]
+        return pd.DataFrame({"source": [text_number(t) for t in whole], "sketch": [sketch(t).tobytes() for t in whole]})
+
+    found = texts.select(sketches("text").alias("s")).select("s.*").toPandas().drop_duplicates("source").sort_values("source")
+    rows = np.frombuffer(b"".join(found["sketch"]), dtype=np.uint16).reshape(-1, SKETCH_BINS)
+    groups = pd.DataFrame({"source": found["source"].astype("int64"), "copied": copy_groups(rows).astype("int64")})
+    return texts.sparkSession.createDataFrame(groups, "source long, copied long")
+
+
 def word_contexts(texts: DataFrame) -> DataFrame:
     """(word, context, source, toxic): every word once for each pair of neighbours it has in a text."""
 
@@ -162,11 +212,9 @@ def word_contexts(texts: DataFrame) -> DataFrame:
             rows = set()
             for text, toxic in zip(frame["text"], frame["toxic"]):
                 whole = (text or "").encode("utf-8", "replace")
-                source = xxhash.xxh64_intdigest(whole) - (1 << 63)
+                source = text_number(whole)
                 for part in slices(whole):
-                    letters, starts = letter_runs(part)
-                    run, at = (letters + 96).tobytes().decode("latin-1"), starts.tolist()
-                    words = ["", *(run[a:b] for a, b in zip(at, [*at[1:], len(run)])), ""]
+                    words = ["", *words_of(part), ""]
                     for before, word, after in zip(words, words[1:], words[2:]):
                         if len(word) > SHORTEST:
                             rows.add((word, xxhash.xxh64_intdigest(before + after) - (1 << 63), source, toxic))
@@ -183,15 +231,16 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 8000, words: int
     A word found in toxic sentences more often than chance explains is a
     positive example, however rare; of all others the ``words`` most common ones
     are negative.  A word counts once for
-    each text, and where several texts have it between the same neighbours, for
-    one of them.  So near copies of a toxic text, which differ in a few words,
-    do not make its harmless words look toxic.  Landmarks from both classes span the feature space (Nyström); a
+    each group of near copies, and where several texts have it between the same
+    neighbours, for one of them.  So near copies of a toxic text do not make its
+    harmless words look toxic.  Landmarks from both classes span the feature space (Nyström); a
     squared-hinge machine is solved there, then written as one weight for each
     subsequence, which gives the same scores without the landmarks.
     """
     drawn = documents.select("doc_id").join(labels, "doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample)
     chosen = documents.join(F.broadcast(drawn), "doc_id").select("text", "toxic")
     first = word_contexts(chosen).groupBy("word", "context").agg(F.min(F.struct("source", "toxic")).alias("first")).select("word", "first.*")
+    first = first.join(F.broadcast(near_copies(chosen)), "source").select("word", "copied", "toxic")
     counts = first.distinct().groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     counts = cut_lineage(counts.where(F.col("toxic") + F.col("clean") >= FEWEST_TEXTS))
     total, share = F.col("toxic") + F.col("clean"), counts.agg(F.sum("toxic") / F.sum(F.col("toxic") + F.col("clean"))).first()[0] or 0.0

@@ -68,6 +68,27 @@ def test_near_copies_do_not_make_harmless_words_toxic(spark):
     assert sum(r.predicted == toxic[r.doc_id] for r in held) >= 0.97 * len(held)
 
 
+def test_copies_with_replaced_words_count_once(spark):
+    # Made-up insults among made-up words; every tenth text of the first 3000 is toxic.
+    rng, texts, toxic = random.Random(9), [], []
+    rare = ["".join(rng.choices("bdfgklmnprstaeiou", k=8)) for _ in range(30_000)]
+    for i in range(3000):
+        words = rng.choices(rare, k=40)
+        toxic.append(int(i % 10 == 0))
+        if toxic[-1]:
+            words[rng.randrange(40)] = rng.choice(INSULTS)
+        texts.append(" ".join(words))
+    # Copies of toxic texts in which every tenth word is another one.
+    for i in range(0, 80, 10):
+        for _ in range(80):
+            texts.append(" ".join(rng.choice(rare) if rng.random() < 0.1 and w not in INSULTS else w for w in texts[i].split(" ")))
+            toxic.append(1)
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    held = [r for r in score_documents(documents(spark, texts), labels).collect() if r.held_out and r.doc_id < 3000]
+    assert sum(toxic[r.doc_id] for r in held) > 30
+    assert sum(r.predicted == toxic[r.doc_id] for r in held) >= 0.99 * len(held)
+
+
 def test_kernel_sums_equal_a_plain_enumeration():
     weights = np.random.default_rng(2).normal(size=1 << BITS).astype("f4")
     for text in ("abc", "abcd efghijkl a b c d, xyz-x", "q"):
