@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from zlib import crc32
 
@@ -49,12 +49,45 @@ def first_fit_decreasing(sizes: list[int], capacity: int) -> tuple[np.ndarray, n
     return bins, offsets
 
 
+class LibraryEncoder(byte_bpe.TextEncoder):
+    """Text encoder whose distinct stretches are encoded by the tiktoken library, each when it first occurs."""
+
+    def __init__(self, bpe: byte_bpe.ByteBPE) -> None:
+        library = tiktoken.Encoding("packing", pat_str=byte_bpe.WORDS.pattern, mergeable_ranks=bpe.ids, special_tokens={})
+        super().__init__(lambda stretch: byte_bpe.packed(library.encode_ordinary(stretch)), bpe.special)
+        self.after_space = AfterSpace(self.encode)
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        known = self.after_space
+        for text in texts:
+            if len(known) > byte_bpe.CACHED_STRETCHES:
+                known.clear()
+            ids = []
+            for i, part in enumerate(self.cut.split(text or "")):
+                if i % 2:
+                    ids.append(self.special[part])
+                else:
+                    stretches = iter(self._stretches(part))
+                    ids.append(self.encode(next(stretches)))
+                    ids += map(known.__getitem__, stretches)
+            yield b"".join(ids)
+
+
+class AfterSpace(dict):
+    """Packed ids of stretches that follow a space, encoded on first use."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, stretch: str) -> bytes:
+        ids = self[stretch] = self.encode(" " + stretch)
+        return ids
+
+
 @lru_cache(maxsize=1)
-def library_encoder(tokenizer: str | None) -> byte_bpe.TextEncoder:
-    """Text encoder whose distinct stretches are encoded by the tiktoken library."""
-    bpe, _ = byte_bpe.load(tokenizer)
-    library = tiktoken.Encoding("packing", pat_str=byte_bpe.WORDS.pattern, mergeable_ranks=bpe.ids, special_tokens={})
-    return byte_bpe.TextEncoder(lambda new: {s: byte_bpe.packed(library.encode_ordinary(s)) for s in new}, bpe.special)
+def library_encoder(tokenizer: str | None) -> LibraryEncoder:
+    return LibraryEncoder(byte_bpe.load(tokenizer)[0])
 
 
 def token_pieces(documents: DataFrame, length: int, tokenizer: str | None) -> DataFrame:

@@ -6,7 +6,7 @@ from zlib import crc32
 import numpy as np
 from tokenizers import Tokenizer
 
-from somnolake.llm.packing import first_fit_decreasing, pack_documents
+from somnolake.llm.packing import first_fit_decreasing, library_encoder, pack_documents
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -54,6 +54,13 @@ def test_every_id_lies_in_one_piece(spark):
     assert total >= 0.97 * 256 * (len(of_sequence) - 1)
 
 
+def test_texts_are_split_and_encoded_one_at_a_time():
+    texts = iter([prose(1, 5), prose(2, 5), None])
+    encoded = library_encoder(None).encode_all(texts)
+    assert next(encoded) and next(texts) == prose(2, 5)
+    assert list(encoded) == [b""]
+
+
 def test_no_rows_and_repeated_rows(spark):
     assert pack_documents(documents(spark, [])).count() == 0
     rows = pack_documents(documents(spark, ["a b", "a b", None], ids=[3, 3, None])).collect()
