@@ -30,10 +30,11 @@ from somnolake.plans.sessions import (
     silver_events,
 )
 from somnolake.schema import BRONZE_COLUMNS, DEVICE_SESSION_SCHEMA, INGESTED_AT, SILVER_SESSION_COLUMNS
-from somnolake.sources.tables import AUDIT, BRONZE, GOLD, QUARANTINE, SILVER, Lake, cut_lineage
+from somnolake.sources.tables import AUDIT, BRONZE, GOLD, QUARANTINE, SILVER, Lake, cut_lineage, store_by
 
 DAY = "session_day"
 RUN = "run"
+WEEK = "landed_week"
 CLEAN_RUNS = (BRONZE, "device_sessions_clean_by_day")
 REJECTED_RUNS = (QUARANTINE, "device_sessions_rejected_by_run")
 SESSION_DAYS = (SILVER, "device_sessions_by_day")
@@ -216,9 +217,13 @@ def fleet_now(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def weekly_runs(bronze: DataFrame, lake: Lake, salt: str, threshold: float = GATE_THRESHOLD) -> DataFrame:
-    """Apply one run for each UTC week in which rows landed, and return their reports."""
-    spark, week = bronze.sparkSession, week_start(utc_date(INGESTED_AT))
-    for (monday,) in bronze.select(week).distinct().orderBy(week).collect():
-        apply_run(bronze.where(week == F.lit(monday)), monday, lake, salt, threshold)
+    """Apply one run for each UTC week in which rows landed, and return their reports.
+
+    The rows are stored by week first, so a run reads its own week only.
+    """
+    spark = bronze.sparkSession
+    landed = store_by(bronze.withColumn(WEEK, week_start(utc_date(INGESTED_AT))), WEEK)
+    for (monday,) in landed.select(WEEK).distinct().orderBy(WEEK).collect():
+        apply_run(landed.where(F.col(WEEK) == F.lit(monday)), monday, lake, salt, threshold)
     columns = [F.col(RUN).alias("week_start"), *(f.name for f in fields(RunReport)[1:])]
     return lake.read(spark, *RUN_LOG).select(*columns) if lake.exists(spark, *RUN_LOG) else spark.createDataFrame([], REPORT_SCHEMA).select(*columns)

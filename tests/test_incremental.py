@@ -77,3 +77,14 @@ def test_rows_of_another_schema_are_refused(spark):
     rows = bronze(spark, night(0)).withColumn("duration_minutes", F.col("duration_minutes").cast("string"))
     with pytest.raises(ValueError, match="duration_minutes"):
         incremental.apply_run(rows, MONDAY, run_lake(spark, "incremental_schema"), "s")
+
+
+def test_a_weekly_run_reads_only_its_week(spark, monkeypatch):
+    rows = bronze(spark, *[night(n) for n in range(3)])
+    later = F.lit("2026-06-01T00:00:00Z").cast("timestamp")
+    landed, plans = rows.unionByName(bronze(spark, night(9)).withColumn(INGESTED_AT, later)), []
+    keep = lambda week, monday, *_: plans.append((week.count(), week._jdf.queryExecution().executedPlan().toString()))
+    monkeypatch.setattr(incremental, "apply_run", keep)
+    incremental.weekly_runs(landed, run_lake(spark, "incremental_weeks"), "s")
+    assert [n for n, _ in plans] == [3, 1]
+    assert all("PartitionFilters: [isnotnull(landed_week" in plan for _, plan in plans)
