@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -138,26 +138,51 @@ def kernel_rows(words: list[str], table: np.ndarray, used: np.ndarray) -> np.nda
     return rows
 
 
+def word_numbers(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit number for every word, the same wherever the word stands."""
+    size = np.diff(np.r_[starts, len(letters)])
+    powers = np.cumprod(np.full(size.max(), 0x9E3779B97F4A7C15, dtype=np.uint64))
+    return np.add.reduceat(letters * powers[np.arange(len(letters)) - np.repeat(starts, size)], starts)
+
+
 @dataclass
 class Model:
-    """Weights of all subsequences, and of a text's highest word scores in its log odds."""
+    """Weights of all subsequences, the learned insults, and what a text's highest values of both add to its log odds.
+
+    The subsequences find insults in spellings that were not learned.  Where
+    many insults are built like harmless words, subsequences alone cannot part
+    them; the numbers of the learned ones (ascending) and the log odds of each do.
+    """
 
     weights: np.ndarray
     line: np.ndarray
+    insults: np.ndarray
+    odds: np.ndarray
 
     def highest(self, text: str | None) -> np.ndarray:
-        """The highest word scores of the whole text, then a 1; -1 stands for words that it lacks."""
-        best = np.full(TOP_WORDS, -1.0)
+        """The highest word scores of the whole text (-1 for words that it lacks), the highest log odds of its insults (0 without any), and a 1."""
+        best, known = np.full(TOP_WORDS, -1.0), 0.0
         for part in slices((text or "").encode("utf-8", "replace")):
             letters, starts = letter_runs(part)
             if len(starts):
                 best = np.partition(np.r_[best, subsequence_sums(letters, starts, self.weights)], -TOP_WORDS)[-TOP_WORDS:]
-        return np.r_[np.sort(best), 1.0]
+                known = self.odds[np.isin(self.insults, word_numbers(letters, starts))].max(initial=known)
+        return np.r_[np.sort(best), known, 1.0]
 
     def probability(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.highest(text) @ self.line, -50, 50))))
 
 
+def insult_odds(words: list[str], toxic: pd.Series, clean: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The words' numbers in ascending order, and the log odds that a text with the word is toxic."""
+    if not words:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0)
+    letters = np.frombuffer("".join(words).encode("latin-1"), dtype=np.uint8) - 96
+    numbers = word_numbers(letters, np.cumsum([0, *map(len, words[:-1])]))
+    order = np.argsort(numbers)
+    return numbers[order], np.log((toxic.to_numpy("f8") + 0.5) / (clean.to_numpy("f8") + 0.5))[order]
+
+
 def words_of(part: bytes) -> list[str]:
     """The words of a part of a text, spelled as the model sees them."""
     letters, starts = letter_runs(part)
@@ -235,7 +260,8 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 8000, words: int
     neighbours, for one of them.  So near copies of a toxic text do not make its
     harmless words look toxic.  Landmarks from both classes span the feature space (Nyström); a
     squared-hinge machine is solved there, then written as one weight for each
-    subsequence, which gives the same scores without the landmarks.
+    subsequence, which gives the same scores without the landmarks.  The positive
+    examples are also kept as whole words, with their odds.
     """
     drawn = documents.select("doc_id").join(labels, "doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample)
     chosen = documents.join(F.broadcast(drawn), "doc_id").select("text", "toxic")
@@ -249,7 +275,8 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 8000, words: int
     common = marked.where("NOT positive").orderBy(F.desc(total), "word").limit(words)
     found = marked.where("positive").unionByName(common).toPandas().sort_values(["toxic", "clean", "word"], ascending=False)
     positive = found["positive"].to_numpy(bool)
-    model = Model(np.zeros(1 << BITS, dtype=np.float32), np.zeros(TOP_WORDS + 1))
+    insults = found[positive]
+    model = Model(np.zeros(1 << BITS, dtype=np.float32), np.zeros(TOP_WORDS + 2), *insult_odds(insults["word"].tolist(), insults["toxic"], insults["clean"]))
     if positive.any() and not positive.all():
         model.weights = _support_vector_weights(found["word"].tolist(), positive)
     _calibrate(model, chosen)
@@ -282,7 +309,7 @@ def _support_vector_weights(words: list[str], positive: np.ndarray, penalty: flo
 
 
 def _calibrate(model: Model, labelled: DataFrame) -> None:
-    """Logistic regression of the labels on the highest word scores."""
+    """Logistic regression of the labels on the highest word scores and odds."""
     highest = F.pandas_udf(lambda texts: pd.Series([model.highest(t) for t in texts]), "array<double>")
     scores = labelled.select(highest("text").alias("x"), "toxic").toPandas()
     if scores["toxic"].nunique() == 2:
@@ -291,12 +318,24 @@ def _calibrate(model: Model, labelled: DataFrame) -> None:
         model.line[-1] = 1.0 if scores["toxic"].eq(1).any() else -1.0
 
 
+def shorter_step(loss: Callable[[np.ndarray], float], start: np.ndarray, goal: np.ndarray) -> np.ndarray:
+    """The goal, or a point halfway back and so on, that has a lower loss than the start; the start if none has."""
+    most = loss(start) * (1 - 1e-6)
+    points = (start + (goal - start) * 0.5**halvings for halvings in range(20))
+    return next((point for point in points if loss(point) < most), start)
+
+
 def logistic_line(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    def loss(line: np.ndarray) -> float:
+        return np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ line)).sum() + 5e-3 * line @ line
+
     line = np.zeros(x.shape[1])
-    for _ in range(30):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
         slope = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(line))
-        line -= np.linalg.solve(slope, x.T @ (p - y) + 1e-2 * line)
+        before, line = line, shorter_step(loss, line, line - np.linalg.solve(slope, x.T @ (p - y) + 1e-2 * line))
+        if line is before:
+            break
     return line
 
 

@@ -89,6 +89,24 @@ def test_copies_with_replaced_words_count_once(spark):
     assert sum(r.predicted == toxic[r.doc_id] for r in held) >= 0.99 * len(held)
 
 
+def test_many_insults_built_like_harmless_words(spark):
+    # Made-up words of three syllables; 160 of them are insults, and every tenth text is toxic.
+    rng, texts, toxic = random.Random(11), [], []
+    syllables = ["th", "he", "in", "er", "an", "re", "on", "at", "en", "nd", "ti", "es", "or", "ea", "ing", "tion", "ed", "ou", "ha", "nt"]
+    words = sorted({a + b + c for a in syllables for b in syllables for c in syllables})
+    rng.shuffle(words)
+    insults, harmless = words[:160], words[160:]
+    for i in range(4000):
+        toxic.append(int(i % 10 == 0))
+        text = rng.choices(harmless, k=30) + rng.choices(insults, k=4 * toxic[-1])
+        texts.append(" ".join(rng.sample(text, len(text))))
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    held = [r for r in score_documents(documents(spark, texts), labels).collect() if r.held_out]
+    found = [r.predicted for r in held if toxic[r.doc_id]]
+    assert len(found) > 50 and sum(found) >= 0.95 * len(found)
+    assert sum(r.predicted == toxic[r.doc_id] for r in held) >= 0.98 * len(held)
+
+
 def test_kernel_sums_equal_a_plain_enumeration():
     weights = np.random.default_rng(2).normal(size=1 << BITS).astype("f4")
     for text in ("abc", "abcd efghijkl a b c d, xyz-x", "q"):
