@@ -309,11 +309,13 @@ def _support_vector_weights(words: list[str], positive: np.ndarray, penalty: flo
 
 
 def _calibrate(model: Model, labelled: DataFrame) -> None:
-    """Logistic regression of the labels on the highest word scores and odds."""
+    """Logistic regression of the labels on the highest word scores, then of what these leave open on the odds."""
     highest = F.pandas_udf(lambda texts: pd.Series([model.highest(t) for t in texts]), "array<double>")
     scores = labelled.select(highest("text").alias("x"), "toxic").toPandas()
     if scores["toxic"].nunique() == 2:
-        model.line = logistic_line(np.stack(scores["x"]), scores["toxic"].to_numpy("f8"))
+        x, toxic = np.stack(scores["x"]), scores["toxic"].to_numpy("f8")
+        model.line = logistic_line(x * (np.arange(x.shape[1]) != TOP_WORDS), toxic)
+        model.line[TOP_WORDS:] += logistic_line(x[:, TOP_WORDS:], toxic, x @ model.line)
     else:
         model.line[-1] = 1.0 if scores["toxic"].eq(1).any() else -1.0
 
@@ -325,13 +327,13 @@ def shorter_step(loss: Callable[[np.ndarray], float], start: np.ndarray, goal: n
     return next((point for point in points if loss(point) < most), start)
 
 
-def logistic_line(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def logistic_line(x: np.ndarray, y: np.ndarray, given: np.ndarray | float = 0.0) -> np.ndarray:
     def loss(line: np.ndarray) -> float:
-        return np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ line)).sum() + 5e-3 * line @ line
+        return np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ line + given)).sum() + 5e-3 * line @ line
 
     line = np.zeros(x.shape[1])
     for _ in range(100):
-        p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(x @ line + given, -30, 30)))
         slope = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(line))
         before, line = line, shorter_step(loss, line, line - np.linalg.solve(slope, x.T @ (p - y) + 1e-2 * line))
         if line is before:
